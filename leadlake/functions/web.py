@@ -48,10 +48,16 @@ def on_platform_host(url: Column | str, deny: tuple[str, ...] = PLATFORM_HOSTS)
 
 
 def is_real_website(c: Column | str, deny: tuple[str, ...] = NOT_A_WEBSITE) -> Column:
-    """True when the stored value looks like a business's own site."""
-    c = col_of(c)
-    low = F.lower(utrim(c))
-    bad = c.isNull() | c.isin(*NO_WEBSITE_VALUES) | (F.length(low) < 5)
+    """True when the stored value looks like a business's own site.
+
+    The value is trimmed first; blanks, ``None``/``none``/``N/A``, values under
+    five characters and any URL containing a denied substring are not sites.
+    Substring matching is deliberate, so any host ending in ``x.com`` counts
+    as a social link.
+    """
+    t = utrim(col_of(c))
+    low = F.lower(t)
+    bad = t.isNull() | t.isin(*NO_WEBSITE_VALUES) | (F.length(low) < 5)
     for d in deny:
         bad = bad | low.contains(d)
     return ~F.coalesce(bad, F.lit(True))
