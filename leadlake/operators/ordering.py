@@ -27,17 +27,23 @@ MAX_PARTITIONS = 1_000_000
 def keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """The first row (smallest ``order``) per non-NULL key; rows with any NULL key part all survive.
 
-    ``order`` must be a total order (end with a unique column).  The minimum
-    is taken over a struct of the order and the whole row, which Spark
-    aggregates partially before the shuffle.
+    ``order`` must be a total order (end with a unique column).  One
+    aggregation does both: rows are grouped by the key plus a salt that is
+    NULL for keyed rows and the row's own unique order for keyless rows, so
+    every keyless row is a group of its own.  The minimum is taken over a
+    struct of the order and the whole row, which Spark combines on the map
+    side before the shuffle, so a key holding a third of all rows costs one
+    row per task, and the input is read only once.
     """
     keyed = F.lit(True)
     for k in keys:
         keyed = keyed & F.col(k).isNotNull()
     cols = df.columns
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], F.struct(*cols).alias("_row"))
-    winners = df.where(keyed).groupBy(*keys).agg(F.min(packed).alias("_m")).select("_m._row.*")
-    return winners.unionByName(df.where(~keyed))
+    ordered = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
+    salted = df.withColumn("_salt", F.when(~keyed, ordered))
+    packed = F.struct(ordered.alias("_ord"), F.struct(*cols).alias("_row"))
+    winners = salted.groupBy(*keys, "_salt").agg(F.min(packed).alias("_m"))
+    return winners.select("_m._row.*")
 
 
 def sorted_checkpoint(df: DataFrame, order: list[Column]) -> DataFrame:
@@ -63,21 +69,23 @@ def sequence_rows(df: DataFrame, order: list[Column], name: str, start: int = 1)
     return joined.select(*cols, rank.cast("long").alias(name))
 
 
-def running_max_before(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
-    """Add ``name`` = the largest ``value`` among rows strictly earlier in ``order`` (NULL for none).
+def running_max_before(df: DataFrame, keys: list[str], order: list[Column], value: str, name: str) -> DataFrame:
+    """Add ``name`` = the largest ``value`` among earlier rows (in ``order``) with the same ``keys``.
 
-    Each sorted partition computes its own running maximum; the maxima of
-    earlier partitions arrive through a one-row-per-partition broadcast.
+    The rows are sorted by ``keys`` then ``order`` into checkpointed range
+    partitions; each partition computes its own running maximum, and the
+    maxima of earlier partitions of the same key arrive through a broadcast
+    holding one row per (partition, key).
     """
-    ordered = sorted_checkpoint(df, order)
+    ordered = sorted_checkpoint(df, [F.col(k) for k in keys] + order)
     cols = ordered.columns
     with_part = ordered.withColumn("_p", F.spark_partition_id())
-    maxima = with_part.groupBy("_p").agg(F.max(value).alias("_pmax"))
-    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    carried = maxima.select("_p", F.max("_pmax").over(before).alias("_carry"))
-    inside = Window.partitionBy("_p").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    maxima = with_part.groupBy("_p", *keys).agg(F.max(value).alias("_pmax"))
+    before = Window.partitionBy(*keys).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    carried = maxima.select("_p", *keys, F.max("_pmax").over(before).alias("_carry"))
+    inside = Window.partitionBy("_p", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = with_part.withColumn("_local", F.max(value).over(inside))
-    joined = local.join(F.broadcast(carried), "_p")
+    joined = local.join(F.broadcast(carried), ["_p", *keys])
     return joined.select(*cols, F.greatest("_local", "_carry").alias(name))
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from leadlake.functions.emails import validate_email
 from leadlake.functions.phones import DialRule, normalize_phone
-from leadlake.functions.text import is_blank, is_missing
+from leadlake.functions.text import is_blank, is_missing, utrim
+from leadlake.operators.ordering import keep_first, running_max_before
 from leadlake.sources.tables import RAW_COLUMNS
 
 
@@ -132,3 +133,33 @@ def daily_yield(raw: DataFrame, survivors: DataFrame) -> DataFrame:
     joined = raw_days.join(kept, (raw_days.feed == kept.feed) & raw_days.day.eqNullSafe(kept.day), "left")
     return joined.select(raw_days.feed, raw_days.day, F.col("raw_rows").cast("long"),
                          F.coalesce(kept.clean_rows, F.lit(0)).cast("long").alias("clean_rows"))
+
+
+def dedup_task_names(listings: DataFrame) -> DataFrame:
+    """Map listings: the first row (smallest row_id) per task (city, keyword) and trimmed, lowercased name."""
+    keyed = listings.select("row_id", "city", "search_keyword", F.lower(utrim("business_name")).alias("name_key"))
+    named = keyed.where(~is_blank("name_key"))
+    return keep_first(named, ["city", "search_keyword", "name_key"], [F.col("row_id")])
+
+
+HOUR_MICROS = 3_600_000_000
+DAY_MICROS = 24 * HOUR_MICROS
+
+
+def late_rows_report(raw: DataFrame) -> DataFrame:
+    """Per feed, rows bucketed by how far their capture time lags behind the
+    latest capture time of the rows that arrived before them."""
+    timed = raw.select("feed", "row_id", F.unix_micros(F.try_to_timestamp(F.col("scraped_at"))).alias("t"))
+    with_max = running_max_before(timed, ["feed"], [F.col("row_id")], "t", "_prior")
+    lag = F.greatest(F.col("_prior") - F.col("t"), F.lit(0))
+    bucket = (
+        F.when(F.col("t").isNull(), F.lit("bad_time"))
+        .when(F.col("_prior").isNull() | (lag == 0), F.lit("on_time"))
+        .when(lag < HOUR_MICROS, F.lit("under_1h"))
+        .when(lag <= DAY_MICROS, F.lit("1h_to_24h"))
+        .otherwise(F.lit("over_24h"))
+    )
+    lagged = with_max.select("feed", bucket.alias("bucket"),
+                             F.when(F.col("t").isNotNull(), F.coalesce(lag, F.lit(0))).alias("_lag"))
+    return lagged.groupBy("feed", "bucket").agg(
+        F.count(F.lit(1)).alias("rows"), (F.max("_lag") / 1_000_000).cast("long").alias("max_lag_s"))

@@ -28,8 +28,9 @@ def read_raw_leads(spark: SparkSession, base: str) -> DataFrame:
 
 
 def union_feeds(spark: SparkSession, base: str) -> DataFrame:
-    """The three feeds united by column name, without the feed rank."""
-    return raw_leads(spark, base).drop("feed_rank")
+    """The three feeds united by column name: feed, row id and the contact columns."""
+    return raw_leads(spark, base).select("feed", "row_id", "business_name", "phone", "email", "website",
+                                         "google_maps_url", "city")
 
 
 def normalize_phones(spark: SparkSession, base: str, region: str = DEFAULT_REGION) -> DataFrame:
@@ -58,7 +59,8 @@ def require_contact(spark: SparkSession, base: str) -> DataFrame:
 
 def finalize_leads(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Reachable rows stamped with status and run date, standard columns first."""
-    return C.finalize_leads(C.require_contact(normalized(spark, base)), run_date)
+    stamped = C.finalize_leads(C.require_contact(normalized(spark, base)), run_date)
+    return stamped.select("feed", "row_id", "business_name", "city", "phone", "email", "date_added", "status")
 
 
 def dedup_phone(spark: SparkSession, base: str) -> DataFrame:
@@ -106,7 +108,7 @@ def write_clean(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE
     """Write the clean snapshot (replacing any earlier one) and read it back."""
     out = out or work_dir(spark, "clean-snapshot")
     leads = clean_lead_table(spark, base, run_date)
-    return sinks.write_clean(leads, out, fmt).select("lead_rank", *CLEAN_COLUMNS)
+    return sinks.write_clean(leads, out, fmt).select("lead_rank", "business_name", "phone", "email", "status")
 
 
 def cleaning_funnel(spark: SparkSession, base: str) -> DataFrame:
@@ -145,3 +147,25 @@ def approx_city_reach(spark: SparkSession, base: str) -> DataFrame:
 def daily_yield(spark: SparkSession, base: str) -> DataFrame:
     raw = raw_leads(spark, base)
     return R.daily_yield(raw, C.cleaned_survivors(raw, plan_rules(spark, base), DEFAULT_RUN_DATE))
+
+
+def dedup_task_names(spark: SparkSession, base: str) -> DataFrame:
+    """First listing per trimmed, lowercased name within one map search task."""
+    return R.dedup_task_names(table(spark, base, "map_listings"))
+
+
+def late_rows_report(spark: SparkSession, base: str) -> DataFrame:
+    """How many rows of each feed arrived late, and by how much, to size the streaming lateness allowance."""
+    return R.late_rows_report(raw_leads(spark, base))
+
+
+# SQL statement of the feed union, over the stored tables registered as views.
+UNION_FEEDS_SQL = """
+SELECT 'map' AS feed, row_id, business_name, phone, CAST(NULL AS VARCHAR) AS email, website, google_maps_url, city
+FROM map_listings
+UNION ALL
+SELECT 'search', row_id, business_name, phone, email, website, CAST(NULL AS VARCHAR), city FROM search_leads
+UNION ALL
+SELECT 'directory', row_id, business_name, phone, CAST(NULL AS VARCHAR), website, CAST(NULL AS VARCHAR), city
+FROM directory_leads
+"""

@@ -52,3 +52,39 @@ def lead_yield_by_task(spark: SparkSession, base: str, run_date: str = DEFAULT_R
     raw = raw_leads(spark, base)
     survivors = C.cleaned_survivors(raw, plan_rules(spark, base), run_date)
     return V.lead_yield_by_task(raw, survivors, V.expand_targets(targets(spark, base)))
+
+
+# SQL statements of what some of these jobs return, over the stored tables
+# registered as views under their names; tests compare the jobs with them.
+EXPAND_TARGETS_SQL = """
+WITH kw AS (
+    SELECT city, keywords[i] AS keyword, CAST(i - 1 AS INTEGER) AS keyword_pos
+    FROM city_targets, range(1, len(keywords) + 1) AS t(i)
+), tasks AS (
+    SELECT p.prefix || ':' || city || ':' || keyword AS task_key, p.prefix, city, keyword,
+           min(keyword_pos) AS keyword_pos
+    FROM kw, (VALUES ('gmaps'), ('justdial'), ('gsearch')) AS p(prefix)
+    GROUP BY ALL
+)
+SELECT task_key, prefix, city, keyword, keyword_pos FROM tasks
+UNION ALL
+SELECT DISTINCT 'gsearch_smm:' || city, 'gsearch_smm', city, CAST(NULL AS VARCHAR), CAST(NULL AS INTEGER)
+FROM city_targets
+"""
+
+PENDING_TASKS_SQL = f"""
+WITH expected AS ({EXPAND_TARGETS_SQL})
+SELECT task_key, prefix, city, keyword FROM expected
+WHERE task_key NOT IN (SELECT task_key FROM task_ledger WHERE task_key IS NOT NULL)
+"""
+
+RECORD_COMPLETED_SQL = """
+SELECT task_key, max(completed_at) AS completed_at FROM task_ledger
+WHERE task_key <> '__last_run__' GROUP BY task_key
+UNION ALL
+SELECT '__last_run__', max(completed_at) FROM task_ledger WHERE task_key <> '__last_run__'
+"""
+
+RESET_GSEARCH_SQL = """
+SELECT task_key, completed_at FROM task_ledger WHERE NOT starts_with(task_key, 'gsearch')
+"""

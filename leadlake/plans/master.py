@@ -41,7 +41,7 @@ def sync_master(spark: SparkSession, base: str, run_id: str = "run0001", run_dat
     added = M.sync_rows(numbered)
     sinks.append_master(old, added, f"{out}/master", run_id)
     M.sync_report(old, clean, added).write.mode("overwrite").parquet(f"{out}/report")
-    return added
+    return added.select("feed", "row_id", "master_seq", *M.SYNC_COLUMNS[:13])
 
 
 def sync_report(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -75,3 +75,7 @@ def master_status_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def master_duplicate_phones(spark: SparkSession, base: str) -> DataFrame:
     return M.master_duplicate_phones(master(spark, base), plan_rules(spark, base))
+
+
+# SQL statement of the status scan, over the stored tables registered as views.
+READ_NEW_LEADS_SQL = "SELECT * FROM master_leads WHERE status = 'New'"

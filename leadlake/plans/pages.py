@@ -115,6 +115,13 @@ def deep_leads(spark: SparkSession, base: str) -> DataFrame:
 
 # --- collection jobs -------------------------------------------------------
 
+MAP_FEED_COLUMNS = ("page_id", "business_name", "category", "phone", "website", "google_maps_url", "address",
+                    "rating", "city", "source", "search_keyword", "scraped_at")
+DIRECTORY_FEED_COLUMNS = ("page_id", "card_index", "business_name", "category", "city", "phone", "website",
+                          "address", "rating", "source", "search_keyword", "scraped_at")
+SEARCH_FEED_COLUMNS = ("page_id", "hit_index", "lead_index", "business_name", "city", "email", "phone", "website",
+                       "source", "search_query", "is_linkedin", "scraped_at")
+
 def map_rows(parsed: DataFrame) -> DataFrame:
     """Map-feed rows from place pages, before the per-task name dedup."""
     places = PG.extract_places(parsed, extra=("task_key", "city", "keyword", "captured_at"))
@@ -186,7 +193,7 @@ def collect_map_leads(spark: SparkSession, base: str, run_id: str = "run0001", o
     rows = dedup_map_rows(map_rows(parsed)).drop("task_key", "captured_at")
     sinks.append_raw(rows.withColumn("run_id", F.lit(run_id)), f"{out}/map_feed")
     _record(spark, base, parsed, out, run_id)
-    return spark.read.parquet(f"{out}/map_feed").where(F.col("run_id") == run_id).drop("run_id")
+    return spark.read.parquet(f"{out}/map_feed").where(F.col("run_id") == run_id).select(*MAP_FEED_COLUMNS)
 
 
 def collect_directory_leads(spark: SparkSession, base: str, run_id: str = "run0001",
@@ -197,7 +204,8 @@ def collect_directory_leads(spark: SparkSession, base: str, run_id: str = "run00
     rows = directory_rows(parsed, glyph_map(spark, base))
     sinks.append_raw(rows.withColumn("run_id", F.lit(run_id)), f"{out}/directory_feed")
     _record(spark, base, parsed, out, run_id)
-    return spark.read.parquet(f"{out}/directory_feed").where(F.col("run_id") == run_id).drop("run_id")
+    return spark.read.parquet(f"{out}/directory_feed").where(F.col("run_id") == run_id).select(
+        *DIRECTORY_FEED_COLUMNS)
 
 
 def collect_search_leads(spark: SparkSession, base: str, run_id: str = "run0001", out: str | None = None) -> DataFrame:
@@ -207,7 +215,7 @@ def collect_search_leads(spark: SparkSession, base: str, run_id: str = "run0001"
     rows = search_rows(serps, flagged(spark, base, "site"))
     sinks.append_raw(rows.withColumn("run_id", F.lit(run_id)), f"{out}/search_feed")
     _record(spark, base, serps, out, run_id)
-    return spark.read.parquet(f"{out}/search_feed").where(F.col("run_id") == run_id).drop("run_id")
+    return spark.read.parquet(f"{out}/search_feed").where(F.col("run_id") == run_id).select(*SEARCH_FEED_COLUMNS)
 
 
 def record_progress(spark: SparkSession, base: str, version: str = "run0001", out: str | None = None) -> DataFrame:
