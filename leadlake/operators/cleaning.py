@@ -122,10 +122,34 @@ def finalize_leads(df: DataFrame, run_date: str | _dt.date) -> DataFrame:
     return stamped.select(*lead, *standard, *rest)
 
 
-def cleaned_survivors(raw: DataFrame, rules: list[DialRule], run_date: str, default_region: str = "IN") -> DataFrame:
-    """Survivors of the whole cleaning job, stamped, without their final rank."""
-    normalized = normalize_contacts(raw, rules, default_region)
-    return finalize_leads(dedup_cascade(require_contact(normalized)), run_date)
+# Columns the cascade itself needs: the load order and the three keys.
+CASCADE_COLUMNS = ("feed", "feed_rank", "row_id", "business_name", "city", "phone", "email")
+
+
+def reachable_keys(raw: DataFrame, rules: list[DialRule], carry: tuple[str, ...] = (),
+                   default_region: str = "IN") -> DataFrame:
+    """Reachable rows with only the cascade columns and ``carry``, contacts normalized."""
+    wanted = [c for c in dict.fromkeys(CASCADE_COLUMNS + tuple(carry) + ("website", "google_maps_url"))
+              if c in raw.columns]
+    reach = require_contact(normalize_contacts(raw.select(*wanted), rules, default_region))
+    return reach.select(*[c for c in dict.fromkeys(CASCADE_COLUMNS + tuple(carry)) if c in reach.columns])
+
+
+def cleaned_survivors(raw: DataFrame, rules: list[DialRule], run_date: str, default_region: str = "IN",
+                      carry: tuple[str, ...] | None = None) -> DataFrame:
+    """Survivors of the whole cleaning job, stamped, without their final rank.
+
+    The cascade moves only its key columns plus ``carry`` through its three
+    shuffles.  With ``carry=None`` every other column is joined back once at
+    the end, on the unique ``(feed, row_id)`` key, so the join cannot skew.
+    """
+    if carry is not None:
+        return finalize_leads(dedup_cascade(reachable_keys(raw, rules, carry, default_region)), run_date)
+    survivors = dedup_cascade(reachable_keys(raw, rules, (), default_region))
+    others = [c for c in raw.columns if c not in CASCADE_COLUMNS]
+    rest = raw.select("feed", "row_id", *[blank_to_null(c).alias(c) if c in RAW_COLUMNS else F.col(c)
+                                          for c in others])
+    return finalize_leads(survivors.join(rest, ["feed", "row_id"]), run_date)
 
 
 def clean_leads(raw: DataFrame, rules: list[DialRule], run_date: str, default_region: str = "IN") -> DataFrame:
@@ -143,14 +167,15 @@ def cleaning_funnel(raw: DataFrame, rules: list[DialRule], default_region: str =
     ``removed`` is the previous filtering stage's count minus this one
     (contact compares with raw; the two validity counts remove nothing).
     """
-    normalized = normalize_contacts(raw, rules, default_region)
+    normalized = normalize_contacts(
+        raw.select(*[c for c in CASCADE_COLUMNS + ("website", "google_maps_url") if c in raw.columns]),
+        rules, default_region)
     by_feed = [F.count_if(F.col("feed") == f).alias(f"{f}_rows") for f in ("map", "search", "directory")]
 
-    def stage(df: DataFrame, name: str, cond: Column | None = None) -> DataFrame:
-        src = df if cond is None else df.where(cond)
-        return src.agg(F.count(F.lit(1)).alias("rows"), *by_feed).select(F.lit(name).alias("stage"), "*")
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("rows"), *by_feed).select(F.lit(name).alias("stage"), "*")
 
-    reachable = require_contact(normalized)
+    reachable = require_contact(normalized).select(*CASCADE_COLUMNS)
     after_phone = dedup_phone(reachable)
     after_email = dedup_email(after_phone)
     after_name = dedup_name_city(after_email)

@@ -151,12 +151,18 @@ def raw_task_key() -> Column:
     )
 
 
-def lead_yield_by_task(raw: DataFrame, survivors: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Raw rows and surviving clean leads per collection task, and whether the task is expected."""
-    raw_counts = raw.select(raw_task_key().alias("task_key")).where(F.col("task_key").isNotNull()) \
-        .groupBy("task_key").agg(F.count(F.lit(1)).alias("raw_rows"))
-    kept = survivors.select(raw_task_key().alias("task_key")).where(F.col("task_key").isNotNull()) \
-        .groupBy("task_key").agg(F.count(F.lit(1)).alias("clean_rows"))
+def lead_yield_by_task(raw: DataFrame, clean_survivors, tasks: DataFrame) -> DataFrame:
+    """Raw rows and surviving clean leads per collection task, and whether the task is expected.
+
+    ``clean_survivors`` maps a raw table (which then carries its ``task_key``
+    column) to its cleaning survivors, so a survivor's task is the one its raw
+    row was collected for.
+    """
+    keyed = raw.withColumn("task_key", raw_task_key())
+    raw_counts = keyed.where(F.col("task_key").isNotNull()).groupBy("task_key") \
+        .agg(F.count(F.lit(1)).alias("raw_rows"))
+    kept = clean_survivors(keyed).where(F.col("task_key").isNotNull()).groupBy("task_key") \
+        .agg(F.count(F.lit(1)).alias("clean_rows"))
     expected = tasks.select("task_key", F.lit(True).alias("expected"))
     out = raw_counts.join(kept, "task_key", "left").join(expected, "task_key", "left")
     return out.select("task_key", F.col("raw_rows").cast("long"),

@@ -65,27 +65,29 @@ def finalize_leads(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_D
 
 def dedup_phone(spark: SparkSession, base: str) -> DataFrame:
     """First dedup pass with its output order as ``pass_rank``."""
-    survivors = C.dedup_phone(C.require_contact(normalized(spark, base)))
-    ranked = sequence_rows(survivors, C.email_pass_order(), "pass_rank")
+    keys = C.reachable_keys(raw_leads(spark, base), plan_rules(spark, base))
+    ranked = sequence_rows(C.dedup_phone(keys), C.email_pass_order(), "pass_rank")
     return ranked.select("feed", "row_id", "phone", "pass_rank")
 
 
 def dedup_email(spark: SparkSession, base: str) -> DataFrame:
     """Second dedup pass with its output order as ``pass_rank``."""
-    survivors = C.dedup_email(C.dedup_phone(C.require_contact(normalized(spark, base))))
-    ranked = sequence_rows(survivors, C.name_pass_order(), "pass_rank")
+    keys = C.reachable_keys(raw_leads(spark, base), plan_rules(spark, base))
+    ranked = sequence_rows(C.dedup_email(C.dedup_phone(keys)), C.name_pass_order(), "pass_rank")
     return ranked.select("feed", "row_id", "email", "pass_rank")
 
 
 def dedup_name_city(spark: SparkSession, base: str) -> DataFrame:
     """Third dedup pass; its order is the final lead order."""
-    survivors = C.dedup_cascade(C.require_contact(normalized(spark, base)))
-    ranked = sequence_rows(survivors, C.output_order(), "lead_rank")
+    keys = C.reachable_keys(raw_leads(spark, base), plan_rules(spark, base))
+    ranked = sequence_rows(C.dedup_cascade(keys), C.output_order(), "lead_rank")
     return ranked.select("feed", "row_id", "business_name", "city", "lead_rank")
 
 
-def survivors(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    return C.cleaned_survivors(raw_leads(spark, base), plan_rules(spark, base), run_date)
+def survivors(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE,
+              carry: tuple[str, ...] | None = ()) -> DataFrame:
+    """Cleaning survivors carrying only the cascade columns and ``carry`` (``None``: every column)."""
+    return C.cleaned_survivors(raw_leads(spark, base), plan_rules(spark, base), run_date, carry=carry)
 
 
 def clean_lead_table(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -116,7 +118,7 @@ def cleaning_funnel(spark: SparkSession, base: str) -> DataFrame:
 
 
 def contact_completeness(spark: SparkSession, base: str) -> DataFrame:
-    return R.contact_completeness(survivors(spark, base))
+    return R.contact_completeness(survivors(spark, base, carry=("website", "google_maps_url")))
 
 
 def city_reach(spark: SparkSession, base: str) -> DataFrame:
@@ -129,7 +131,7 @@ def leads_by_city(spark: SparkSession, base: str) -> DataFrame:
 
 
 def leads_by_source(spark: SparkSession, base: str) -> DataFrame:
-    return R.leads_by_source(survivors(spark, base))
+    return R.leads_by_source(survivors(spark, base, carry=("source",)))
 
 
 def quality_report(spark: SparkSession, base: str) -> DataFrame:
@@ -146,7 +148,8 @@ def approx_city_reach(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_yield(spark: SparkSession, base: str) -> DataFrame:
     raw = raw_leads(spark, base)
-    return R.daily_yield(raw, C.cleaned_survivors(raw, plan_rules(spark, base), DEFAULT_RUN_DATE))
+    return R.daily_yield(raw, C.cleaned_survivors(raw, plan_rules(spark, base), DEFAULT_RUN_DATE,
+                                                  carry=("scraped_at",)))
 
 
 def dedup_task_names(spark: SparkSession, base: str) -> DataFrame:

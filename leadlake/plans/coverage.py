@@ -49,9 +49,12 @@ def coverage_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lead_yield_by_task(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    raw = raw_leads(spark, base)
-    survivors = C.cleaned_survivors(raw, plan_rules(spark, base), run_date)
-    return V.lead_yield_by_task(raw, survivors, V.expand_targets(targets(spark, base)))
+    rules = plan_rules(spark, base)
+
+    def survivors(keyed: DataFrame) -> DataFrame:
+        return C.cleaned_survivors(keyed, rules, run_date, carry=("task_key",))
+
+    return V.lead_yield_by_task(raw_leads(spark, base), survivors, V.expand_targets(targets(spark, base)))
 
 
 # SQL statements of what some of these jobs return, over the stored tables
