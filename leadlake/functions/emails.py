@@ -34,7 +34,7 @@ FOUND_DENY_SUBSTRINGS = ("noreply", "no-reply", "donotreply", "yourname", "user@
 
 def clean_email_text(c: Column | str) -> Column:
     """Trimmed, lowercased, without trailing dots."""
-    return F.regexp_replace(F.lower(utrim(col_of(c))), r"\.+$", "")
+    return F.rtrim(F.lower(utrim(col_of(c))), F.lit("."))
 
 
 def validate_email(c: Column | str, deny: tuple[str, ...] = CLEANING_DENY_SUBSTRINGS) -> Column:
@@ -57,5 +57,5 @@ def plausible_found_email(e: Column) -> Column:
 def find_emails(text: Column | str) -> Column:
     """Distinct plausible addresses in ``text``, lowercased, in order of first occurrence."""
     found = F.regexp_extract_all(F.coalesce(col_of(text), F.lit("")), F.lit(EMAIL_PATTERN), 0)
-    cleaned = F.transform(found, lambda m: F.regexp_replace(F.lower(m), r"\.+$", ""))
+    cleaned = F.transform(found, lambda m: F.rtrim(F.lower(m), F.lit(".")))
     return F.array_distinct(F.filter(cleaned, plausible_found_email))

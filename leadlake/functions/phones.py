@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.functions.text import WS, col_of
+from leadlake.functions.text import WHITE_SPACE_CHARS, WS, col_of
 
 
 @dataclass(frozen=True)
@@ -48,8 +48,9 @@ def dial_rules(plan: DataFrame) -> list[DialRule]:
     return [DialRule(r[0] or "", r[1] or "", r[2] or "", r[3] or "") for r in rows]
 
 
-# Separators removed before a stored phone is interpreted.
-PHONE_SEPARATORS = rf"[{WS}\-().]"
+# Separators removed before a stored phone is interpreted (deleted with
+# ``translate``, which is far cheaper than a regular expression).
+PHONE_SEPARATORS = WHITE_SPACE_CHARS + "-()."
 
 
 def _intl_pattern(rules: list[DialRule]) -> tuple[str, str] | None:
@@ -109,7 +110,7 @@ def normalize_phone(c: Column | str, rules: list[DialRule], default_region: str
     All rules are folded into two anchored regular expressions, so each row
     costs a handful of regex evaluations whatever the size of the plan.
     """
-    s = F.regexp_replace(col_of(c), PHONE_SEPARATORS, "")
+    s = F.translate(col_of(c), PHONE_SEPARATORS, "")
     rest = F.regexp_replace(s, r"^(?:\+|00)", "")
     intl = s.rlike(r"^(?:\+|00)")
     none = F.lit(None).cast("string")
@@ -130,7 +131,7 @@ def normalize_phone(c: Column | str, rules: list[DialRule], default_region: str
 # after the fifth.  There are no word boundaries.
 MOBILE_PATTERN = rf"(?:\+91[\-{WS}]?)?(?:0)?[6-9][0-9]{{4}}[\-{WS}]?[0-9]{{5}}"
 MOBILE_PATTERN_BOUNDED = rf"(?<![0-9])(?:\+91[\-{WS}]?)?(?:0)?[6-9][0-9]{{4}}[\-{WS}]?[0-9]{{5}}(?![0-9])"
-FOUND_PHONE_SEPARATORS = rf"[{WS}\-()]"
+FOUND_PHONE_SEPARATORS = WHITE_SPACE_CHARS + "-()"
 
 
 def find_phones(text: Column | str, bounded: bool = False) -> Column:
@@ -142,14 +143,14 @@ def find_phones(text: Column | str, bounded: bool = False) -> Column:
     """
     pattern = MOBILE_PATTERN_BOUNDED if bounded else MOBILE_PATTERN
     found = F.regexp_extract_all(F.coalesce(col_of(text), F.lit("")), F.lit(pattern), 0)
-    cleaned = F.transform(found, lambda m: F.regexp_replace(m, FOUND_PHONE_SEPARATORS, ""))
+    cleaned = F.transform(found, lambda m: F.translate(m, FOUND_PHONE_SEPARATORS, ""))
     return F.array_distinct(F.filter(cleaned, lambda p: F.length(p) >= 10))
 
 
 def first_phone(text: Column | str) -> Column:
     """The first phone pattern in ``text`` with separators removed, or NULL."""
     m = F.regexp_extract(F.coalesce(col_of(text), F.lit("")), MOBILE_PATTERN, 0)
-    return F.when(m != "", F.regexp_replace(m, FOUND_PHONE_SEPARATORS, ""))
+    return F.when(m != "", F.translate(m, FOUND_PHONE_SEPARATORS, ""))
 
 
 def dial_key(phone: Column | str) -> Column:

@@ -13,6 +13,12 @@ WS = r"\p{IsWhite_Space}"
 # JavaScript's String.prototype.trim also removes the byte-order mark.
 JS_WS = r"\p{IsWhite_Space}\x{FEFF}"
 
+# The Unicode White_Space characters, for trimming by character set (no regex).
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009"
+    "\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
 
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -20,21 +26,21 @@ def col_of(c: Column | str) -> Column:
 
 def utrim(c: Column | str) -> Column:
     """Trim Unicode whitespace from both ends."""
-    return F.regexp_replace(col_of(c), rf"^[{WS}]+|[{WS}]+$", "")
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def js_trim(c: Column | str) -> Column:
-    return F.regexp_replace(col_of(c), rf"^[{JS_WS}]+|[{JS_WS}]+$", "")
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE_CHARS + "\ufeff"))
 
 
 def js_rtrim(c: Column | str) -> Column:
-    return F.regexp_replace(col_of(c), rf"[{JS_WS}]+$", "")
+    return F.rtrim(col_of(c), F.lit(WHITE_SPACE_CHARS + "\ufeff"))
 
 
 def is_blank(c: Column | str) -> Column:
     """NULL or only whitespace."""
     c = col_of(c)
-    return c.isNull() | c.rlike(rf"^[{WS}]*$")
+    return c.isNull() | (utrim(c) == "")
 
 
 def blank_to_null(c: Column | str) -> Column:

@@ -175,7 +175,7 @@ def resolve_card_phone(cards: DataFrame, glyph_map: Column) -> DataFrame:
     """A phone per card: glyph digits, else the first tel link, else the first phone in the text."""
     digits = glyph_digits(glyph_map)
     found = F.regexp_extract(F.coalesce("text", F.lit("")), MOBILE_PATTERN, 0)
-    text_phone = F.when(found != "", F.regexp_replace(found, FOUND_PHONE_SEPARATORS, ""))
+    text_phone = F.when(found != "", F.translate(found, FOUND_PHONE_SEPARATORS, ""))
     with_parts = cards.withColumns({"_g": digits, "_t": text_phone})
     return with_parts.select(
         "*",
