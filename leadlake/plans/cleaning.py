@@ -8,6 +8,8 @@ folder.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,3 +174,145 @@ UNION ALL
 SELECT 'directory', row_id, business_name, phone, CAST(NULL AS VARCHAR), website, CAST(NULL AS VARCHAR), city
 FROM directory_leads
 """
+
+
+# SQL statements (DuckDB dialect) of what the cleaning jobs return, written
+# independently of the DataFrame code as checks of it.  They share the WITH
+# clause of the cleaning stages and read the feeds and the numbering plan
+# registered as views under their own names.
+CLEANING_STAGES_SQL = (Path(__file__).parent / "cleaning_stages.sql").read_text()
+
+READ_RAW_LEADS_SQL = CLEANING_STAGES_SQL + """
+SELECT feed, feed_rank, row_id, business_name, category, city, phone, email, website, google_maps_url, address,
+       rating, source, search_keyword, search_query, is_linkedin, scraped_at
+FROM raw
+"""
+
+NORMALIZE_PHONES_SQL = CLEANING_STAGES_SQL + "SELECT feed, row_id, phone_raw, phone FROM normalized"
+
+VALIDATE_EMAILS_SQL = CLEANING_STAGES_SQL + "SELECT row_id, email_raw, email FROM normalized WHERE feed = 'search'"
+
+REQUIRE_CONTACT_SQL = CLEANING_STAGES_SQL + """
+SELECT feed, row_id, phone IS NOT NULL, email IS NOT NULL, website IS NOT NULL, google_maps_url IS NOT NULL
+FROM reachable
+"""
+
+FINALIZE_LEADS_SQL = CLEANING_STAGES_SQL + """
+SELECT feed, row_id, business_name, city, phone, email, '2027-01-01', 'New' FROM reachable
+"""
+
+DEDUP_PHONE_SQL = CLEANING_STAGES_SQL + """
+SELECT feed, row_id, phone, row_number() OVER (ORDER BY phone IS NULL, feed_rank, row_id) FROM after_phone
+"""
+
+DEDUP_EMAIL_SQL = CLEANING_STAGES_SQL + """
+SELECT feed, row_id, email, row_number() OVER (ORDER BY email IS NULL, phone IS NULL, feed_rank, row_id)
+FROM after_email
+"""
+
+CLEAN_LEADS_SQL = CLEANING_STAGES_SQL + """
+SELECT feed, row_id,
+       row_number() OVER (ORDER BY business_name IS NULL OR city IS NULL, email IS NULL, phone IS NULL,
+                                   feed_rank, row_id) AS lead_rank,
+       business_name, category, city, phone, email, website, google_maps_url, address, rating, source,
+       '2027-01-01' AS date_added, 'New' AS status, search_keyword, scraped_at, search_query, is_linkedin
+FROM after_name
+"""
+
+DEDUP_NAME_CITY_SQL = f"SELECT feed, row_id, business_name, city, lead_rank FROM ({CLEAN_LEADS_SQL})"
+
+CITY_REACH_SQL = f"""
+SELECT city, count(*), count(phone), count(email), count_if(phone IS NOT NULL OR email IS NOT NULL)
+FROM ({CLEAN_LEADS_SQL}) GROUP BY city
+"""
+
+LEADS_BY_CITY_SQL = f"""
+SELECT city, count(*) AS leads, row_number() OVER (ORDER BY count(*) DESC, city)
+FROM ({CLEAN_LEADS_SQL}) WHERE city IS NOT NULL GROUP BY city
+"""
+
+LEADS_BY_SOURCE_SQL = f"""
+SELECT source, count(*) AS leads, row_number() OVER (ORDER BY count(*) DESC, source)
+FROM ({CLEAN_LEADS_SQL}) WHERE source IS NOT NULL GROUP BY source
+"""
+
+CONTACT_COMPLETENESS_SQL = f"""
+SELECT count(*), count(phone), count(email), count(website), count(google_maps_url) FROM ({CLEAN_LEADS_SQL})
+"""
+
+CLEANING_FUNNEL_SQL = CLEANING_STAGES_SQL + """,
+stages AS (
+    SELECT 'raw' AS stage, 0 AS pos, feed FROM normalized
+    UNION ALL SELECT 'valid_phone', 1, feed FROM normalized WHERE phone IS NOT NULL
+    UNION ALL SELECT 'valid_email', 2, feed FROM normalized WHERE email IS NOT NULL
+    UNION ALL SELECT 'contact', 3, feed FROM reachable
+    UNION ALL SELECT 'after_phone', 4, feed FROM after_phone
+    UNION ALL SELECT 'after_email', 5, feed FROM after_email
+    UNION ALL SELECT 'after_name', 6, feed FROM after_name
+),
+counts AS (
+    SELECT s.stage, s.pos, count(x.feed) AS rows, count_if(x.feed = 'map') AS map_rows,
+           count_if(x.feed = 'search') AS search_rows, count_if(x.feed = 'directory') AS directory_rows
+    FROM (VALUES ('raw', 0), ('valid_phone', 1), ('valid_email', 2), ('contact', 3), ('after_phone', 4),
+                 ('after_email', 5), ('after_name', 6)) s(stage, pos)
+    LEFT JOIN stages x ON x.stage = s.stage
+    GROUP BY s.stage, s.pos
+)
+SELECT c.stage, c.rows,
+       CASE WHEN c.pos < 3 THEN 0 ELSE p.rows - c.rows END,
+       c.map_rows, c.search_rows, c.directory_rows
+FROM counts c LEFT JOIN counts p ON p.pos = CASE WHEN c.pos = 3 THEN 0 ELSE c.pos - 1 END
+"""
+
+DUPLICATE_PRESSURE_SQL = CLEANING_STAGES_SQL + """
+SELECT row_number() OVER (ORDER BY count(*) DESC, phone), phone, count(*), count(DISTINCT feed),
+       count(DISTINCT name_raw)
+FROM normalized WHERE phone IS NOT NULL
+GROUP BY phone
+ORDER BY count(*) DESC, phone
+LIMIT 20
+"""
+
+DAILY_YIELD_SQL = CLEANING_STAGES_SQL + """,
+raw_days AS (
+    SELECT feed, try_strptime(substr(scraped_at, 1, 10), '%Y-%m-%d')::DATE AS day, count(*) AS raw_rows
+    FROM raw GROUP BY ALL
+),
+clean_days AS (
+    SELECT feed, try_strptime(substr(scraped_at, 1, 10), '%Y-%m-%d')::DATE AS day, count(*) AS clean_rows
+    FROM after_name GROUP BY ALL
+)
+SELECT r.feed, r.day, r.raw_rows, coalesce(c.clean_rows, 0)
+FROM raw_days r LEFT JOIN clean_days c ON c.feed = r.feed AND c.day IS NOT DISTINCT FROM r.day
+"""
+
+QUALITY_REPORT_SQL = CLEANING_STAGES_SQL + r""",
+trimmed AS (
+    SELECT feed, phone, email,
+           lower(regexp_replace(phone_raw, '^[\t\n\x{0b}\f\r\x{85}\p{Z}]+|[\t\n\x{0b}\f\r\x{85}\p{Z}]+$', '', 'g')) AS p,
+           lower(regexp_replace(email_raw, '^[\t\n\x{0b}\f\r\x{85}\p{Z}]+|[\t\n\x{0b}\f\r\x{85}\p{Z}]+$', '', 'g')) AS e,
+           lower(regexp_replace(name_raw, '^[\t\n\x{0b}\f\r\x{85}\p{Z}]+|[\t\n\x{0b}\f\r\x{85}\p{Z}]+$', '', 'g')) AS n,
+           lower(regexp_replace(city, '^[\t\n\x{0b}\f\r\x{85}\p{Z}]+|[\t\n\x{0b}\f\r\x{85}\p{Z}]+$', '', 'g')) AS c
+    FROM normalized
+),
+flags AS (
+    SELECT feed,
+           coalesce(p NOT IN ('', 'n/a', 'none', 'null', 'nan'), false) AS pp,
+           coalesce(e NOT IN ('', 'n/a', 'none', 'null', 'nan'), false) AS ep,
+           phone IS NULL AS pn, email IS NULL AS en,
+           coalesce(n IN ('', 'n/a', 'none', 'null', 'nan'), true) AS nm,
+           coalesce(c IN ('', 'n/a', 'none', 'null', 'nan'), true) AS cm
+    FROM trimmed
+),
+repeats AS (
+    SELECT feed, sum(n - 1) AS exact_repeats FROM (
+        SELECT feed, count(*) AS n FROM raw
+        GROUP BY feed, business_name, category, city, phone, email, website, google_maps_url, address, rating,
+                 source, search_keyword, search_query, is_linkedin, scraped_at
+    ) GROUP BY feed
+)
+SELECT f.feed, count(*), count_if(pp), count_if(pp AND pn), count_if(ep), count_if(ep AND en), count_if(nm),
+       count_if(cm), coalesce(any_value(r.exact_repeats), 0)
+FROM flags f LEFT JOIN repeats r ON r.feed = f.feed
+GROUP BY f.feed
+"""

@@ -6,7 +6,12 @@ serve as independent checks of the DataFrame jobs.
 
 from __future__ import annotations
 
-from leadlake.plans.cleaning import UNION_FEEDS_SQL
+from leadlake.plans.cleaning import (
+    CITY_REACH_SQL, CLEAN_LEADS_SQL, CLEANING_FUNNEL_SQL, CONTACT_COMPLETENESS_SQL, DAILY_YIELD_SQL, DEDUP_EMAIL_SQL,
+    DEDUP_NAME_CITY_SQL, DEDUP_PHONE_SQL, DUPLICATE_PRESSURE_SQL, FINALIZE_LEADS_SQL, LEADS_BY_CITY_SQL,
+    LEADS_BY_SOURCE_SQL, NORMALIZE_PHONES_SQL, QUALITY_REPORT_SQL, READ_RAW_LEADS_SQL, REQUIRE_CONTACT_SQL,
+    UNION_FEEDS_SQL, VALIDATE_EMAILS_SQL,
+)
 from leadlake.plans.coverage import EXPAND_TARGETS_SQL, PENDING_TASKS_SQL, RECORD_COMPLETED_SQL, RESET_GSEARCH_SQL
 from leadlake.plans.master import READ_NEW_LEADS_SQL
 
@@ -19,4 +24,21 @@ def oracle_queries() -> dict[str, str]:
         "reset_ledger": RESET_GSEARCH_SQL,
         "read_leads": READ_NEW_LEADS_SQL,
         "union_feeds": UNION_FEEDS_SQL,
+        "read_raw_leads": READ_RAW_LEADS_SQL,
+        "normalize_phones": NORMALIZE_PHONES_SQL,
+        "validate_emails": VALIDATE_EMAILS_SQL,
+        "require_contact": REQUIRE_CONTACT_SQL,
+        "finalize_leads": FINALIZE_LEADS_SQL,
+        "dedup_phone": DEDUP_PHONE_SQL,
+        "dedup_email": DEDUP_EMAIL_SQL,
+        "dedup_name_city": DEDUP_NAME_CITY_SQL,
+        "clean_leads": CLEAN_LEADS_SQL,
+        "city_reach": CITY_REACH_SQL,
+        "leads_by_city": LEADS_BY_CITY_SQL,
+        "leads_by_source": LEADS_BY_SOURCE_SQL,
+        "contact_completeness": CONTACT_COMPLETENESS_SQL,
+        "cleaning_funnel": CLEANING_FUNNEL_SQL,
+        "duplicate_pressure": DUPLICATE_PRESSURE_SQL,
+        "daily_yield": DAILY_YIELD_SQL,
+        "quality_report": QUALITY_REPORT_SQL,
     }
