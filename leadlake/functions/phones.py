@@ -108,21 +108,31 @@ def normalize_phone(c: Column | str, rules: list[DialRule], default_region: str
       patterns.
 
     All rules are folded into two anchored regular expressions, so each row
-    costs a handful of regex evaluations whatever the size of the plan.
+    costs a handful of regex evaluations whatever the size of the plan.  Each
+    expression is evaluated once: a match is rewritten to ``#`` plus the
+    number, and since an accepted input is all digits, the result differs
+    from the input exactly when the pattern matched.
     """
     s = F.translate(col_of(c), PHONE_SEPARATORS, "")
-    rest = F.regexp_replace(s, r"^(?:\+|00)", "")
     intl = s.rlike(r"^(?:\+|00)")
     none = F.lit(None).cast("string")
 
     ip = _intl_pattern(rules)
-    intl_value = none if ip is None else F.when(
-        rest.rlike(ip[0]), F.concat(F.lit("+"), F.regexp_replace(rest, ip[0], ip[1])))
+    if ip is None:
+        intl_value = none
+    else:
+        rest = F.regexp_replace(s, r"^(?:\+|00)", "")
+        rewritten = F.regexp_replace(rest, ip[0], "#" + ip[1])
+        intl_value = F.when(rewritten != rest, F.concat(F.lit("+"), F.substring(rewritten, 2, 1 << 30)))
 
     home = [r for r in rules if r.region == default_region]
     np_ = _national_pattern(rules, default_region)
-    national_value = none if np_ is None else F.when(
-        s.rlike(np_[0]), F.concat(F.lit("+" + home[0].country_code), F.regexp_replace(s, np_[0], np_[1])))
+    if np_ is None:
+        national_value = none
+    else:
+        rewritten = F.regexp_replace(s, np_[0], "#" + np_[1])
+        national_value = F.when(rewritten != s,
+                                F.concat(F.lit("+" + home[0].country_code), F.substring(rewritten, 2, 1 << 30)))
     return F.when(intl, intl_value).otherwise(national_value)
 
 

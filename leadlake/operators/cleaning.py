@@ -81,9 +81,12 @@ def contact_flags(df: DataFrame) -> list[Column]:
 
 
 def has_contact() -> Column:
+    """Any way to reach the business.  The cheap tests come first: Spark
+    evaluates the filter before the projection that computes the normalized
+    phone and email, and stops at the first true term."""
     return (
-        F.col("phone").isNotNull() | F.col("email").isNotNull()
-        | ~is_blank("website") | ~is_blank("google_maps_url")
+        ~is_blank("google_maps_url") | ~is_blank("website")
+        | F.col("email").isNotNull() | F.col("phone").isNotNull()
     )
 
 

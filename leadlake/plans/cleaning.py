@@ -103,7 +103,7 @@ def clean_leads(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE
     rules = plan_rules(spark, base)
     leads = C.clean_leads(raw, rules, run_date)
     snapshot = sinks.write_clean(leads, f"{out}/snapshot")
-    C.cleaning_funnel(raw, rules).write.mode("overwrite").parquet(f"{out}/funnel")
+    sinks.write_next(C.cleaning_funnel(raw, rules), f"{out}/funnel", "run")
     return snapshot.select("feed", "row_id", "lead_rank", *CLEAN_COLUMNS)
 
 

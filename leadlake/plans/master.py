@@ -40,7 +40,7 @@ def sync_master(spark: SparkSession, base: str, run_id: str = "run0001", run_dat
     numbered = M.number_new_leads(M.new_leads(clean, old), old)
     added = M.sync_rows(numbered)
     sinks.append_master(old, added, f"{out}/master", run_id)
-    M.sync_report(old, clean, added).write.mode("overwrite").parquet(f"{out}/report")
+    sinks.write_version(M.sync_report(old, clean, added), f"{out}/report", run_id)
     return added.select("feed", "row_id", "master_seq", *M.SYNC_COLUMNS[:13])
 
 

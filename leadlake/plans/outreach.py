@@ -17,7 +17,7 @@ from leadlake.functions.text import utrim
 from leadlake.operators import drafts as D
 from leadlake.operators import outreach as O
 from leadlake.plans.inputs import master
-from leadlake.session import is_complete, work_dir
+from leadlake.session import work_dir
 from leadlake.sources import sinks
 from leadlake.sources.tables import table
 
@@ -132,9 +132,9 @@ def run_cycle(master_df: DataFrame, responses: DataFrame, cycle_id: str, outbox_
     its responses out of the response table without shuffling that table.
     """
     spark = master_df.sparkSession
-    outbox = sinks.version_path(outbox_root, "cycle_id", cycle_id)
-    after = sinks.version_path(master_root, "version", cycle_id)
-    if is_complete(spark, outbox) and is_complete(spark, after):
+    outbox = sinks.finished_version(spark, outbox_root, cycle_id, key="cycle_id")
+    after = sinks.finished_version(spark, master_root, cycle_id)
+    if outbox and after:
         return spark.read.parquet(outbox), spark.read.parquet(after)
 
     queue = O.outreach_queue(O.queue_items(master_df), n, cap)
@@ -151,13 +151,11 @@ def run_cycle(master_df: DataFrame, responses: DataFrame, cycle_id: str, outbox_
     drafts_df = repaired.select(
         "master_seq", "queue_rank", "request_id", "clean_phone", message.alias("message"),
     ).withColumn("wa_link", D.chat_link("clean_phone", "message")).withColumn("cycle_id", F.lit(cycle_id))
-    sinks.write_version(drafts_df, outbox_root, cycle_id, key="cycle_id")
-    written = spark.read.parquet(outbox)
+    written = spark.read.parquet(sinks.write_version(drafts_df, outbox_root, cycle_id, key="cycle_id"))
 
     marks = written.join(master_df.select("master_seq", "phone"), "master_seq").select(utrim("phone").alias("phone"))
     updated = O.mark_contacted(master_df, marks).drop("changed")
-    sinks.write_version(updated, master_root, cycle_id)
-    return written, spark.read.parquet(after)
+    return written, spark.read.parquet(sinks.write_version(updated, master_root, cycle_id))
 
 
 def outreach_cycle(spark: SparkSession, base: str, cycle_id: str = "cyc0001", out: str | None = None) -> DataFrame:

@@ -181,9 +181,9 @@ def done_tasks(parsed: DataFrame) -> DataFrame:
         "task_key", F.col("captured_at").cast("timestamp_ntz").alias("completed_at"))
 
 
-def _record(spark: SparkSession, base: str, parsed: DataFrame, out: str, version: str) -> None:
+def _record(spark: SparkSession, base: str, parsed: DataFrame, out: str, version: str) -> str:
     ledger = table(spark, base, "task_ledger").select("task_key", F.col("completed_at").cast("timestamp_ntz"))
-    sinks.write_version(record_completed(ledger.unionByName(done_tasks(parsed))), f"{out}/ledger", version)
+    return sinks.write_version(record_completed(ledger.unionByName(done_tasks(parsed))), f"{out}/ledger", version)
 
 
 def collect_map_leads(spark: SparkSession, base: str, run_id: str = "run0001", out: str | None = None) -> DataFrame:
@@ -221,8 +221,7 @@ def collect_search_leads(spark: SparkSession, base: str, run_id: str = "run0001"
 def record_progress(spark: SparkSession, base: str, version: str = "run0001", out: str | None = None) -> DataFrame:
     """New ledger version: old ledger plus tasks of usable pages, latest completion per task."""
     out = out or work_dir(spark, "progress")
-    _record(spark, base, flagged(spark, base), out, version)
-    return spark.read.parquet(sinks.version_path(f"{out}/ledger", "version", version))
+    return spark.read.parquet(_record(spark, base, flagged(spark, base), out, version))
 
 
 def extraction_report(spark: SparkSession, base: str) -> DataFrame:

@@ -10,12 +10,13 @@ reads, and re-running a job with the same version name is a no-op.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadlake.session import is_complete, list_dirs
+from leadlake.session import is_complete, list_dirs, path_exists
 
 
 def append_raw(df: DataFrame, root: str, fmt: str = "parquet") -> None:
@@ -36,9 +37,40 @@ def read_raw(spark: SparkSession, root: str, schema: T.StructType | None = None,
     return spark.read.parquet(root)
 
 
-def _version_names(spark: SparkSession, root: str, key: str) -> list[str]:
-    pat = re.compile(rf"^{key}=(.+)$")
-    return [n for n in list_dirs(spark, root) if pat.match(n) and is_complete(spark, f"{root}/{n}")]
+# A version folder is ``<key>=<value>``.  A write never replaces a folder: if
+# an earlier attempt at the same version stopped half way, the new attempt
+# goes beside it as ``<key>=<value>~<attempt>``, and readers take the first
+# attempt that finished.  Unfinished attempts are left for the operator.
+_ATTEMPT_SEP = "~"
+
+
+def _attempts(spark: SparkSession, root: str, key: str) -> dict[str, list[str]]:
+    """Version value -> names of its folders (every attempt, finished or not), sorted."""
+    pat = re.compile(rf"^{re.escape(key)}=([^{_ATTEMPT_SEP}]+)(?:{_ATTEMPT_SEP}.+)?$")
+    out: dict[str, list[str]] = {}
+    for n in list_dirs(spark, root):
+        m = pat.match(n)
+        if m:
+            out.setdefault(m.group(1), []).append(n)
+    return out
+
+
+def finished_version(spark: SparkSession, root: str, value: str | int, key: str = "version") -> str | None:
+    """Path of the finished folder of one version, or None when no attempt at it finished."""
+    for name in _attempts(spark, root, key).get(str(value), []):
+        if is_complete(spark, f"{root.rstrip('/')}/{name}"):
+            return f"{root.rstrip('/')}/{name}"
+    return None
+
+
+def finished_versions(spark: SparkSession, root: str, key: str = "version") -> list[tuple[str, str]]:
+    """``(value, path)`` of every finished version under ``root``, by value."""
+    out = []
+    for value in sorted(_attempts(spark, root, key)):
+        path = finished_version(spark, root, value, key)
+        if path:
+            out.append((value, path))
+    return out
 
 
 def version_path(root: str, key: str, value: str | int) -> str:
@@ -46,24 +78,39 @@ def version_path(root: str, key: str, value: str | int) -> str:
 
 
 def latest_version(spark: SparkSession, root: str, key: str = "version") -> str | None:
-    """Path of the newest complete version under ``root`` (versions sort as zero-padded text)."""
-    names = _version_names(spark, root, key)
-    return f"{root.rstrip('/')}/{names[-1]}" if names else None
+    """Path of the newest finished version under ``root`` (versions sort as zero-padded text)."""
+    done = finished_versions(spark, root, key)
+    return done[-1][1] if done else None
 
 
 def write_version(df: DataFrame, root: str, value: str | int, key: str = "version", fmt: str = "parquet") -> str:
-    """Write ``df`` as version ``value`` unless that version already finished; return its path."""
+    """Write ``df`` as version ``value`` unless that version already finished; return its path.
+
+    Nothing is overwritten or removed: an unfinished earlier attempt stays
+    where it is and this attempt gets a folder of its own.
+    """
     spark = df.sparkSession
+    done = finished_version(spark, root, value, key)
+    if done:
+        return done
     path = version_path(root, key, value)
-    if not is_complete(spark, path):
-        writer = df.write.mode("overwrite")
-        if fmt == "csv":
-            writer.option("header", True).csv(path)
-        else:
-            writer.parquet(path)
+    if path_exists(spark, path):
+        path = f"{path}{_ATTEMPT_SEP}{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists")
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    else:
+        writer.parquet(path)
     return path
 
 
+def write_next(df: DataFrame, root: str, key: str, fmt: str = "parquet") -> str:
+    """Write ``df`` as the next numbered version under ``root``; return its path."""
+    spark = df.sparkSession
+    numbers = [int(v) for v in _attempts(spark, root, key) if v.isdigit()]
+    return write_version(df, root, f"{max(numbers, default=0) + 1:06d}", key=key, fmt=fmt)
+
+
 def _read_snapshot(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
     if fmt == "csv":
         df = spark.read.option("header", True).option("multiLine", True).option("escape", '"').schema(schema).csv(path)
@@ -80,11 +127,8 @@ def write_clean(df: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
     only the newest finished one, so the switch is atomic and the snapshot
     being read is never overwritten.
     """
-    spark = df.sparkSession
-    names = _version_names(spark, root, "snapshot")
-    nxt = (int(names[-1].split("=", 1)[1]) + 1) if names else 1
-    path = write_version(df, root, f"{nxt:06d}", key="snapshot", fmt=fmt)
-    return _read_snapshot(spark, path, fmt, df.schema)
+    path = write_next(df, root, "snapshot", fmt)
+    return _read_snapshot(df.sparkSession, path, fmt, df.schema)
 
 
 def read_clean(spark: SparkSession, root: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
@@ -114,9 +158,5 @@ def append_master(master: DataFrame, new_rows: DataFrame, root: str, run_id: str
 
     Idempotent per ``run_id``: a finished version for it is returned as is.
     """
-    spark = master.sparkSession
-    path = version_path(root, "version", run_id)
-    if not is_complete(spark, path):
-        combined = master.unionByName(align_to(new_rows, master.schema))
-        write_version(combined, root, run_id)
-    return spark.read.parquet(path)
+    combined = master.unionByName(align_to(new_rows, master.schema))
+    return master.sparkSession.read.parquet(write_version(combined, root, run_id))

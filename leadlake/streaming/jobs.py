@@ -20,7 +20,6 @@ from leadlake.functions.text import is_blank, utrim
 from leadlake.operators import cleaning as C
 from leadlake.operators import master as M
 from leadlake.operators import outreach as O
-from leadlake.session import is_complete, list_dirs
 from leadlake.sources import sinks
 from leadlake.sources.tables import FEEDS, RAW_COLUMNS
 
@@ -35,9 +34,8 @@ def file_stream(spark: SparkSession, folder: str, pattern: str, schema: T.Struct
 
 
 def batch_folders(spark: SparkSession, root: str, key: str = "batch_id") -> list[str]:
-    """Finished per-batch folders under ``root``."""
-    return [f"{root}/{n}" for n in list_dirs(spark, root)
-            if n.startswith(key + "=") and is_complete(spark, f"{root}/{n}")]
+    """Finished per-batch folders under ``root``, one per batch id."""
+    return [path for _, path in sinks.finished_versions(spark, root, key)]
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -48,8 +46,14 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(*folders)
 
 
-def batch_path(root: str, batch_id: int) -> str:
-    return sinks.version_path(root, "batch_id", f"{batch_id:012d}")
+def batch_done(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """The finished folder of one batch under ``root``, or None."""
+    return sinks.finished_version(spark, root, f"{batch_id:012d}", key="batch_id")
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
+    """Store one batch's rows under ``root`` unless that batch already finished; return the folder."""
+    return sinks.write_version(df, root, f"{batch_id:012d}", key="batch_id")
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -85,12 +89,11 @@ def stream_first_seen(listings: DataFrame, out: str, delay: str = "24 hours") ->
     schema = T.StructType([T.StructField(c, T.StringType()) for c in ("city", "search_keyword", "name_key")])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        target = batch_path(sink, batch_id)
-        if is_complete(spark, target):
+        if batch_done(spark, sink, batch_id):
             return
         seen = read_batches(spark, sink, schema)
         fresh = batch.select("city", "search_keyword", "name_key").dropDuplicates()
-        fresh.join(seen, fresh.columns, "left_anti").write.mode("overwrite").parquet(target)
+        write_batch(fresh.join(seen, fresh.columns, "left_anti"), sink, batch_id)
 
     run_available(first_seen_keys(listings, delay), handle, f"{out}/checkpoint")
     return read_batches(spark, sink, schema)
@@ -135,12 +138,9 @@ def stream_ingest(streams: dict[str, DataFrame], master: DataFrame, rules: list[
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:012d}"
-        done = sinks.version_path(appended_root, "batch_id", version)
-        if is_complete(spark, done):
+        if batch_done(spark, appended_root, batch_id):
             return
-        stored = batch_path(history_root, batch_id)
-        if not is_complete(spark, stored):
-            batch.write.mode("overwrite").parquet(stored)
+        write_batch(batch, history_root, batch_id)
         history = read_batches(spark, history_root, history_schema)
         current_path = sinks.latest_version(spark, master_root)
         current = spark.read.parquet(current_path) if current_path else master
@@ -148,7 +148,7 @@ def stream_ingest(streams: dict[str, DataFrame], master: DataFrame, rules: list[
         fresh = M.new_leads(clean, current, use_fallback_key=True)
         added = M.sync_rows(M.number_new_leads(fresh, current))
         sinks.append_master(current, added, master_root, version)
-        added.write.mode("overwrite").parquet(done)
+        write_batch(added, appended_root, batch_id)
 
     run_available(united, handle, f"{out}/checkpoint")
     return read_batches(spark, appended_root, appended_schema)
@@ -167,7 +167,7 @@ def stream_status_merge(marks: DataFrame, master: DataFrame, out: str) -> DataFr
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:012d}"
-        if is_complete(spark, sinks.version_path(master_root, "version", version)):
+        if sinks.finished_version(spark, master_root, version):
             return
         current_path = sinks.latest_version(spark, master_root)
         current = spark.read.parquet(current_path) if current_path else master
@@ -192,9 +192,7 @@ def stream_coverage(ledger: DataFrame, tasks: DataFrame, out: str) -> DataFrame:
     schema = T.StructType([T.StructField("task_key", T.StringType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        target = batch_path(keys_root, batch_id)
-        if not is_complete(spark, target):
-            batch.select("task_key").write.mode("overwrite").parquet(target)
+        write_batch(batch.select("task_key"), keys_root, batch_id)
 
     run_available(ledger.select("task_key").dropDuplicates(["task_key"]), handle, f"{out}/checkpoint")
     seen = read_batches(spark, keys_root, schema).distinct()

@@ -16,8 +16,7 @@ from pyspark.sql import types as T
 
 from leadlake.operators import pages as PG
 from leadlake.operators import search as S
-from leadlake.session import is_complete
-from leadlake.streaming.jobs import batch_path, read_batches, run_available
+from leadlake.streaming.jobs import batch_done, read_batches, run_available, write_batch
 
 LEAD_SCHEMA = T.StructType([
     T.StructField("feed", T.StringType()), T.StructField("page_id", T.LongType()),
@@ -56,13 +55,9 @@ def stream_page_leads(pages: DataFrame, glyph_map: Column, out: str) -> DataFram
     parsed_schema = parsed_stream.schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        target = batch_path(leads_root, batch_id)
-        if is_complete(spark, target):
+        if batch_done(spark, leads_root, batch_id):
             return
-        stored = batch_path(parsed_root, batch_id)
-        if not is_complete(spark, stored):
-            batch.write.mode("overwrite").parquet(stored)
-        mine = spark.read.parquet(stored)
+        mine = spark.read.parquet(write_batch(batch, parsed_root, batch_id))
         everything = read_batches(spark, parsed_root, parsed_schema)
         own = page_leads(mine, glyph_map)
         visits = page_leads(everything.where(F.col("kind") == "serp"), glyph_map,
@@ -71,9 +66,9 @@ def stream_page_leads(pages: DataFrame, glyph_map: Column, out: str) -> DataFram
         keys = ["feed", "page_id", "position"]
         new_visits = visits.where(F.col("feed") == "search").join(own.select(keys), keys, "left_anti") \
             .join(before.select(keys), keys, "left_anti")
-        own.unionByName(new_visits).write.mode("overwrite").parquet(target)
-        mine.where(F.col("parse_error").isNotNull()).select("page_id", "kind", "url", "parse_error") \
-            .write.mode("overwrite").parquet(batch_path(errors_root, batch_id))
+        write_batch(mine.where(F.col("parse_error").isNotNull()).select("page_id", "kind", "url", "parse_error"),
+                    errors_root, batch_id)
+        write_batch(own.unionByName(new_visits), leads_root, batch_id)
 
     run_available(parsed_stream, handle, f"{out}/checkpoint")
     return read_batches(spark, leads_root, LEAD_SCHEMA)
