@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlake.operators import master as M
 from leadlake.operators import outreach as O
-from leadlake.plans.cleaning import clean_lead_table
+from leadlake.plans.cleaning import CLEAN_LEADS_SQL, clean_lead_table
 from leadlake.plans.inputs import DEFAULT_RUN_DATE, master, plan_rules
 from leadlake.session import work_dir
 from leadlake.sources import sinks
@@ -77,5 +77,60 @@ def master_duplicate_phones(spark: SparkSession, base: str) -> DataFrame:
     return M.master_duplicate_phones(master(spark, base), plan_rules(spark, base))
 
 
-# SQL statement of the status scan, over the stored tables registered as views.
+
+# SQL statements (DuckDB dialect) of what the master jobs return, written
+# independently of the DataFrame code as checks of it.  They read the stored
+# tables registered as views under their own names; ``_TRIM`` trims Unicode
+# whitespace from both ends.
 READ_NEW_LEADS_SQL = "SELECT * FROM master_leads WHERE status = 'New'"
+
+_TRIM = r"'^[\t\n\x{0b}\f\r\x{85}\p{Z}]+|[\t\n\x{0b}\f\r\x{85}\p{Z}]+$', '', 'g'"
+
+MASTER_STATUS_SUMMARY_SQL = f"""
+SELECT coalesce(nullif(lower(regexp_replace(status, {_TRIM})), ''), 'unknown') AS status_key, count(*),
+       count(DISTINCT nullif(regexp_replace(phone, {_TRIM}), ''))
+FROM master_leads GROUP BY 1
+"""
+
+NEW_CLEAN_LEADS_SQL = f"""
+WITH phones AS (
+    SELECT DISTINCT regexp_replace(phone, {_TRIM}) AS k FROM master_leads
+), emails AS (
+    SELECT DISTINCT lower(regexp_replace(email, {_TRIM})) AS k FROM master_leads
+)
+SELECT * FROM ({CLEAN_LEADS_SQL}) c
+WHERE coalesce(regexp_replace(c.phone, {_TRIM}), '') NOT IN (SELECT k FROM phones WHERE k <> '')
+  AND coalesce(lower(regexp_replace(c.email, {_TRIM})), '') NOT IN (SELECT k FROM emails WHERE k <> '')
+"""
+
+NEW_LEADS_SQL = f"SELECT feed, row_id, phone, email FROM ({NEW_CLEAN_LEADS_SQL})"
+
+SYNC_MASTER_SQL = f"""
+SELECT feed, row_id,
+       (SELECT max(master_seq) FROM master_leads) + row_number() OVER (ORDER BY lead_rank) AS master_seq,
+       business_name, category, city, phone, email, website, google_maps_url, address, rating, source, date_added,
+       status, search_keyword
+FROM ({NEW_CLEAN_LEADS_SQL})
+"""
+
+SYNC_REPORT_SQL = f"""
+SELECT h.n, a.n, c.n - a.n, h.n + a.n
+FROM (SELECT count(*) AS n FROM master_leads) h,
+     (SELECT count(*) AS n FROM ({NEW_LEADS_SQL})) a,
+     (SELECT count(*) AS n FROM ({CLEAN_LEADS_SQL})) c
+"""
+
+MARK_CONTACTED_SQL = f"""
+WITH marks AS (
+    SELECT DISTINCT regexp_replace(phone, {_TRIM}) AS p FROM outreach_marks
+), flagged AS (
+    SELECT master_seq, status,
+           coalesce(regexp_replace(phone, {_TRIM}) IN (SELECT p FROM marks WHERE p <> ''), false)
+           AND NOT coalesce(lower(regexp_replace(status, {_TRIM})) IN ('replied', 'converted', 'not_interested'),
+                            false) AS hit
+    FROM master_leads
+)
+SELECT master_seq, CASE WHEN hit THEN 'contacted' ELSE status END,
+       hit AND status IS DISTINCT FROM 'contacted'
+FROM flagged
+"""

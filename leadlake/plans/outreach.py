@@ -9,6 +9,8 @@ and master version are reused, never written twice.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,3 +182,31 @@ def drain_outreach(spark: SparkSession, base: str, cycles: int = 4, out: str | N
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+# SQL statements (DuckDB dialect) of what the queue jobs return, written
+# independently of the DataFrame code as checks of it: the shared WITH clause
+# of the queue stages, then one SELECT per job.
+QUEUE_STAGES_SQL = (Path(__file__).parent / "queue_stages.sql").read_text()
+
+ELIGIBLE_LEADS_SQL = QUEUE_STAGES_SQL + "SELECT master_seq, phone FROM eligible"
+
+DIAL_KEYS_SQL = QUEUE_STAGES_SQL + "SELECT master_seq, clean_phone FROM dialable"
+
+DEDUP_DIAL_KEY_SQL = QUEUE_STAGES_SQL + "SELECT master_seq, clean_phone FROM first_per_key"
+
+QUEUE_ITEMS_SQL = QUEUE_STAGES_SQL + "SELECT * FROM queue"
+
+OUTREACH_QUEUE_SQL = QUEUE_STAGES_SQL + """
+SELECT row_number() OVER (ORDER BY master_seq), master_seq, business_name, category, city, has_website, rating,
+       clean_phone
+FROM queue ORDER BY master_seq LIMIT 10
+"""
+
+ASSIGN_BATCHES_SQL = QUEUE_STAGES_SQL + """
+SELECT master_seq, rank, (rank - 1) // 10,
+       TIMESTAMP '2027-01-01 00:00:00' + to_hours(CAST(((rank - 1) // 10) * 6 AS BIGINT))
+FROM (SELECT master_seq, row_number() OVER (ORDER BY master_seq) AS rank FROM queue)
+"""
+
+CLASSIFY_WEBSITES_SQL = (Path(__file__).parent / "classify_websites.sql").read_text()

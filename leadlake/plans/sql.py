@@ -13,7 +13,13 @@ from leadlake.plans.cleaning import (
     UNION_FEEDS_SQL, VALIDATE_EMAILS_SQL,
 )
 from leadlake.plans.coverage import EXPAND_TARGETS_SQL, PENDING_TASKS_SQL, RECORD_COMPLETED_SQL, RESET_GSEARCH_SQL
-from leadlake.plans.master import READ_NEW_LEADS_SQL
+from leadlake.plans.master import (
+    MARK_CONTACTED_SQL, MASTER_STATUS_SUMMARY_SQL, NEW_LEADS_SQL, READ_NEW_LEADS_SQL, SYNC_MASTER_SQL, SYNC_REPORT_SQL,
+)
+from leadlake.plans.outreach import (
+    ASSIGN_BATCHES_SQL, CLASSIFY_WEBSITES_SQL, DEDUP_DIAL_KEY_SQL, DIAL_KEYS_SQL, ELIGIBLE_LEADS_SQL,
+    OUTREACH_QUEUE_SQL, QUEUE_ITEMS_SQL,
+)
 
 
 def oracle_queries() -> dict[str, str]:
@@ -41,4 +47,16 @@ def oracle_queries() -> dict[str, str]:
         "duplicate_pressure": DUPLICATE_PRESSURE_SQL,
         "daily_yield": DAILY_YIELD_SQL,
         "quality_report": QUALITY_REPORT_SQL,
+        "master_status_summary": MASTER_STATUS_SUMMARY_SQL,
+        "new_leads": NEW_LEADS_SQL,
+        "sync_master": SYNC_MASTER_SQL,
+        "sync_report": SYNC_REPORT_SQL,
+        "mark_contacted": MARK_CONTACTED_SQL,
+        "eligible_leads": ELIGIBLE_LEADS_SQL,
+        "dial_keys": DIAL_KEYS_SQL,
+        "dedup_dial_key": DEDUP_DIAL_KEY_SQL,
+        "classify_websites": CLASSIFY_WEBSITES_SQL,
+        "queue_items": QUEUE_ITEMS_SQL,
+        "outreach_queue": OUTREACH_QUEUE_SQL,
+        "assign_batches": ASSIGN_BATCHES_SQL,
     }

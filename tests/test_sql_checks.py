@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from leadlake.plans import cleaning, coverage, master
+from leadlake.plans import cleaning, coverage, master, outreach
 from leadlake.plans import sql as checks
 
 JOBS = {
@@ -37,6 +37,18 @@ JOBS = {
     "record_completed": coverage.record_completed,
     "reset_ledger": coverage.reset_ledger,
     "read_leads": master.read_leads,
+    "master_status_summary": master.master_status_summary,
+    "new_leads": master.new_leads,
+    "sync_master": master.sync_master,
+    "sync_report": master.sync_report,
+    "mark_contacted": master.mark_contacted,
+    "eligible_leads": outreach.eligible_leads,
+    "dial_keys": outreach.dial_keys,
+    "dedup_dial_key": outreach.dedup_dial_key,
+    "classify_websites": outreach.classify_websites,
+    "queue_items": outreach.queue_items,
+    "outreach_queue": outreach.outreach_queue,
+    "assign_batches": outreach.assign_batches,
 }
 
 
