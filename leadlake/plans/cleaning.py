@@ -316,3 +316,35 @@ SELECT f.feed, count(*), count_if(pp), count_if(pp AND pn), count_if(ep), count_
 FROM flags f LEFT JOIN repeats r ON r.feed = f.feed
 GROUP BY f.feed
 """
+
+LATE_ROWS_REPORT_SQL = CLEANING_STAGES_SQL + """,
+timed AS (
+    SELECT feed, row_id, try_cast(scraped_at AS TIMESTAMP) AS t FROM raw
+),
+prior AS (
+    SELECT *, max(t) OVER (PARTITION BY feed ORDER BY row_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p
+    FROM timed
+),
+lagged AS (
+    SELECT feed, t, CASE WHEN t IS NULL THEN NULL WHEN p IS NULL OR p <= t THEN 0
+                         ELSE epoch_us(p) - epoch_us(t) END AS lag
+    FROM prior
+)
+SELECT feed,
+       CASE WHEN t IS NULL THEN 'bad_time' WHEN lag = 0 THEN 'on_time' WHEN lag < 3600000000 THEN 'under_1h'
+            WHEN lag <= 86400000000 THEN '1h_to_24h' ELSE 'over_24h' END AS bucket,
+       count(*), max(lag) // 1000000
+FROM lagged GROUP BY ALL
+"""
+
+DEDUP_TASK_NAMES_SQL = r"""
+SELECT row_id, city, search_keyword, name_key
+FROM (
+    SELECT row_id, city, search_keyword,
+           lower(regexp_replace(business_name, '^[\t\n\x{0b}\f\r\x{85}\p{Z}]+|[\t\n\x{0b}\f\r\x{85}\p{Z}]+$', '', 'g'))
+               AS name_key
+    FROM map_listings
+)
+WHERE name_key <> ''
+QUALIFY row_number() OVER (PARTITION BY city, search_keyword, name_key ORDER BY row_id) = 1
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadlake.operators import cleaning as C
 from leadlake.operators import coverage as V
+from leadlake.plans.cleaning import CLEANING_STAGES_SQL
 from leadlake.plans.inputs import DEFAULT_RUN_DATE, plan_rules, raw_leads
 from leadlake.sources.tables import table
 
@@ -91,3 +92,51 @@ SELECT '__last_run__', max(completed_at) FROM task_ledger WHERE task_key <> '__l
 RESET_GSEARCH_SQL = """
 SELECT task_key, completed_at FROM task_ledger WHERE NOT starts_with(task_key, 'gsearch')
 """
+
+PLAN_COVERAGE_SQL = f"""
+WITH tasks AS ({EXPAND_TARGETS_SQL}),
+ledger AS (
+    SELECT task_key, max(completed_at) AS last_completed FROM task_ledger GROUP BY task_key
+)
+SELECT t.task_key, t.prefix, t.city, t.keyword, l.task_key IS NOT NULL AS done, l.last_completed,
+       CASE t.prefix
+           WHEN 'gmaps' THEN (SELECT count(*) FROM map_listings m
+                              WHERE m.source = 'google_maps' AND m.city = t.city AND m.search_keyword = t.keyword)
+           WHEN 'justdial' THEN (SELECT count(*) FROM directory_leads d
+                                 WHERE d.city = t.city AND d.search_keyword = t.keyword)
+           WHEN 'gsearch' THEN (SELECT count(*) FROM search_leads s
+                                WHERE starts_with(s.source, 'google_search') AND s.city = t.city
+                                  AND contains(s.search_query, t.keyword))
+           ELSE (SELECT count(*) FROM search_leads s
+                 WHERE s.source IN ('google_search_smm', 'google_search_linkedin') AND s.city = t.city)
+       END AS leads
+FROM tasks t LEFT JOIN ledger l ON l.task_key = t.task_key
+"""
+
+COVERAGE_REPORT_SQL = f"""
+SELECT prefix, count(*), count_if(done), count(*) - count_if(done), sum(leads)
+FROM ({PLAN_COVERAGE_SQL}) GROUP BY prefix
+"""
+
+LEAD_YIELD_BY_TASK_SQL = CLEANING_STAGES_SQL + f""",
+keyed AS (
+    SELECT feed, row_id,
+           CASE WHEN feed = 'map' THEN 'gmaps:' || city || ':' || search_keyword
+                WHEN feed = 'directory' THEN 'justdial:' || city || ':' || search_keyword
+                WHEN feed = 'search' AND source IN ('google_search_smm', 'google_search_linkedin')
+                     THEN 'gsearch_smm:' || city
+           END AS task_key
+    FROM raw
+),
+raw_counts AS (
+    SELECT task_key, count(*) AS raw_rows FROM keyed WHERE task_key IS NOT NULL GROUP BY task_key
+),
+clean_counts AS (
+    SELECT k.task_key, count(*) AS clean_rows
+    FROM after_name a JOIN keyed k ON k.feed = a.feed AND k.row_id = a.row_id
+    WHERE k.task_key IS NOT NULL GROUP BY k.task_key
+)
+SELECT r.task_key, r.raw_rows, coalesce(c.clean_rows, 0),
+       r.task_key IN (SELECT task_key FROM ({EXPAND_TARGETS_SQL}))
+FROM raw_counts r LEFT JOIN clean_counts c ON c.task_key = r.task_key
+"""

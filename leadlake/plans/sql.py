@@ -7,12 +7,15 @@ serve as independent checks of the DataFrame jobs.
 from __future__ import annotations
 
 from leadlake.plans.cleaning import (
-    CITY_REACH_SQL, CLEAN_LEADS_SQL, CLEANING_FUNNEL_SQL, CONTACT_COMPLETENESS_SQL, DAILY_YIELD_SQL, DEDUP_EMAIL_SQL,
+    CITY_REACH_SQL, CLEAN_LEADS_SQL, DEDUP_TASK_NAMES_SQL, LATE_ROWS_REPORT_SQL, CLEANING_FUNNEL_SQL, CONTACT_COMPLETENESS_SQL, DAILY_YIELD_SQL, DEDUP_EMAIL_SQL,
     DEDUP_NAME_CITY_SQL, DEDUP_PHONE_SQL, DUPLICATE_PRESSURE_SQL, FINALIZE_LEADS_SQL, LEADS_BY_CITY_SQL,
     LEADS_BY_SOURCE_SQL, NORMALIZE_PHONES_SQL, QUALITY_REPORT_SQL, READ_RAW_LEADS_SQL, REQUIRE_CONTACT_SQL,
     UNION_FEEDS_SQL, VALIDATE_EMAILS_SQL,
 )
-from leadlake.plans.coverage import EXPAND_TARGETS_SQL, PENDING_TASKS_SQL, RECORD_COMPLETED_SQL, RESET_GSEARCH_SQL
+from leadlake.plans.coverage import (
+    COVERAGE_REPORT_SQL, EXPAND_TARGETS_SQL, LEAD_YIELD_BY_TASK_SQL, PENDING_TASKS_SQL, PLAN_COVERAGE_SQL,
+    RECORD_COMPLETED_SQL, RESET_GSEARCH_SQL,
+)
 from leadlake.plans.master import (
     MARK_CONTACTED_SQL, MASTER_STATUS_SUMMARY_SQL, NEW_LEADS_SQL, READ_NEW_LEADS_SQL, SYNC_MASTER_SQL, SYNC_REPORT_SQL,
 )
@@ -59,4 +62,9 @@ def oracle_queries() -> dict[str, str]:
         "queue_items": QUEUE_ITEMS_SQL,
         "outreach_queue": OUTREACH_QUEUE_SQL,
         "assign_batches": ASSIGN_BATCHES_SQL,
+        "plan_coverage": PLAN_COVERAGE_SQL,
+        "coverage_report": COVERAGE_REPORT_SQL,
+        "lead_yield_by_task": LEAD_YIELD_BY_TASK_SQL,
+        "late_rows_report": LATE_ROWS_REPORT_SQL,
+        "dedup_task_names": DEDUP_TASK_NAMES_SQL,
     }
