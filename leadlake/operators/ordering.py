@@ -47,9 +47,17 @@ def keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame
 
 
 def sorted_checkpoint(df: DataFrame, order: list[Column]) -> DataFrame:
-    """``df`` sorted by ``order`` and saved to the shared checkpoint folder."""
+    """``df`` sorted by ``order`` and saved to the shared checkpoint folder.
+
+    The number of partitions bounds the per-partition tables that the
+    numbering broadcasts; it is checked here, from metadata only.
+    """
     checkpoint_root(df.sparkSession)
-    return df.orderBy(*order).checkpoint(eager=True)
+    ordered = df.orderBy(*order).checkpoint(eager=True)
+    parts = ordered.rdd.getNumPartitions()
+    if parts > MAX_PARTITIONS:
+        raise ValueError(f"{parts} sorted partitions; at most {MAX_PARTITIONS} are supported")
+    return ordered
 
 
 def sequence_rows(df: DataFrame, order: list[Column], name: str, start: int = 1) -> DataFrame:
@@ -64,6 +72,7 @@ def sequence_rows(df: DataFrame, order: list[Column], name: str, start: int = 1)
     counts = with_id.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_p", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    # One row per partition (checked in sorted_checkpoint), so the broadcast is bounded.
     joined = with_id.join(F.broadcast(offsets), part == F.col("_p"))
     rank = F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK)) + F.lit(start)
     return joined.select(*cols, rank.cast("long").alias(name))
@@ -73,19 +82,30 @@ def running_max_before(df: DataFrame, keys: list[str], order: list[Column], valu
     """Add ``name`` = the largest ``value`` among earlier rows (in ``order``) with the same ``keys``.
 
     The rows are sorted by ``keys`` then ``order`` into checkpointed range
-    partitions; each partition computes its own running maximum, and the
-    maxima of earlier partitions of the same key arrive through a broadcast
-    holding one row per (partition, key).
+    partitions, and each partition computes its own running maximum.  A
+    key's rows are contiguous, so only the first key of a partition can have
+    rows in earlier partitions, and every such partition ends with that key.
+    The carry is therefore computed on a table of two rows per partition --
+    its first key, and its last key with that key's largest value in it --
+    ordered by key and partition, and broadcast with one row per partition.
     """
     ordered = sorted_checkpoint(df, [F.col(k) for k in keys] + order)
     cols = ordered.columns
-    with_part = ordered.withColumn("_p", F.spark_partition_id())
-    maxima = with_part.groupBy("_p", *keys).agg(F.max(value).alias("_pmax"))
-    before = Window.partitionBy(*keys).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    carried = maxima.select("_p", *keys, F.max("_pmax").over(before).alias("_carry"))
+    key = F.struct(*[F.col(k) for k in keys])
+    with_part = ordered.withColumns({"_p": F.spark_partition_id(), "_key": key})
+    bounds = with_part.groupBy("_p").agg(F.min("_key").alias("_first"), F.max("_key").alias("_last"))
+    tails = with_part.join(F.broadcast(bounds), "_p").where(F.col("_key") == F.col("_last")) \
+        .groupBy("_p", "_key").agg(F.max(value).alias("_v")).withColumn("_kind", F.lit(1))
+    firsts = bounds.select("_p", F.col("_first").alias("_key"), F.lit(None).cast(ordered.schema[value].dataType)
+                           .alias("_v"), F.lit(0).alias("_kind"))
+    # Within a key, a partition's first-key row comes before its own tail, so
+    # the running maximum there covers exactly the earlier partitions.
+    running = Window.partitionBy("_key").orderBy("_p", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    carried = firsts.unionByName(tails).select("_p", "_key", "_kind", F.max("_v").over(running).alias("_carry")) \
+        .where((F.col("_kind") == 0) & F.col("_carry").isNotNull()).select("_p", "_key", "_carry")
     inside = Window.partitionBy("_p", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = with_part.withColumn("_local", F.max(value).over(inside))
-    joined = local.join(F.broadcast(carried), ["_p", *keys])
+    joined = local.join(F.broadcast(carried), ["_p", "_key"], "left")
     return joined.select(*cols, F.greatest("_local", "_carry").alias(name))
 
 

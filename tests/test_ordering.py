@@ -36,3 +36,28 @@ def test_keep_first_hot_key(spark):
     kept = keep_first(df, ["key"], [F.col("id")])
     assert kept.count() == 1 + sum(1 for r in rows if r[1] is None)
     assert kept.where(F.col("key") == "hot").first()["id"] == 1
+
+
+def test_running_max_before_keys_across_many_partitions(spark):
+    rnd = random.Random(11)
+    # One key holds most rows and spans many sorted partitions; many keys hold a row or two.
+    rows = [("hot", i, rnd.choice([None, rnd.randint(0, 10_000)])) for i in range(3000)]
+    rows += [(f"k{j:03d}", i, rnd.choice([None, rnd.randint(0, 50)])) for j in range(200) for i in range(rnd.randint(1, 3))]
+    df = spark.createDataFrame(rows, "k string, i long, v long").repartition(7)
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
+                                              "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r["k"], r["i"]): r["m"] for r in running_max_before(df, ["k"], [F.col("i")], "v", "m").collect()}
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    best = {}
+    expected = {}
+    for k, i, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        expected[(k, i)] = best.get(k)
+        if v is not None:
+            best[k] = v if best.get(k) is None else max(best[k], v)
+    assert len(got) == len(rows)
+    assert got == expected
