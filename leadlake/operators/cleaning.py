@@ -21,7 +21,9 @@ pass cannot evict anything in a later pass.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -138,71 +140,105 @@ def reachable_keys(raw: DataFrame, rules: list[DialRule], carry: tuple[str, ...]
     return reach.select(*[c for c in dict.fromkeys(CASCADE_COLUMNS + tuple(carry)) if c in reach.columns])
 
 
+@dataclass(frozen=True)
+class CascadePasses:
+    """The outputs of the three keep-first passes, carrying the cascade columns."""
+
+    after_phone: DataFrame
+    after_email: DataFrame
+    after_name: DataFrame
+
+    def persist(self) -> "CascadePasses":
+        """Keep the passes on the executors (memory, spilling to disk) while one job
+        uses them twice; a lost block is recomputed from the lineage."""
+        for df in (self.after_phone, self.after_email, self.after_name):
+            df.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def unpersist(self) -> None:
+        for df in (self.after_phone, self.after_email, self.after_name):
+            df.unpersist()
+
+
+def cascade_passes(raw: DataFrame, rules: list[DialRule], carry: tuple[str, ...] = (),
+                   default_region: str = "IN") -> CascadePasses:
+    after_phone = dedup_phone(reachable_keys(raw, rules, carry, default_region))
+    after_email = dedup_email(after_phone)
+    return CascadePasses(after_phone, after_email, dedup_name_city(after_email))
+
+
+def with_all_columns(survivors: DataFrame, raw: DataFrame, run_date: str) -> DataFrame:
+    """Survivors (cascade columns only) joined back to the rest of their raw
+    columns on the unique ``(feed, row_id)`` key, so the join cannot skew, and
+    stamped."""
+    others = [c for c in raw.columns if c not in CASCADE_COLUMNS]
+    rest = raw.select("feed", "row_id", *[blank_to_null(c).alias(c) if c in RAW_COLUMNS else F.col(c)
+                                          for c in others])
+    return finalize_leads(survivors.join(rest, ["feed", "row_id"]), run_date)
+
+
 def cleaned_survivors(raw: DataFrame, rules: list[DialRule], run_date: str, default_region: str = "IN",
                       carry: tuple[str, ...] | None = None) -> DataFrame:
     """Survivors of the whole cleaning job, stamped, without their final rank.
 
     The cascade moves only its key columns plus ``carry`` through its three
     shuffles.  With ``carry=None`` every other column is joined back once at
-    the end, on the unique ``(feed, row_id)`` key, so the join cannot skew.
+    the end.
     """
     if carry is not None:
         return finalize_leads(dedup_cascade(reachable_keys(raw, rules, carry, default_region)), run_date)
-    survivors = dedup_cascade(reachable_keys(raw, rules, (), default_region))
-    others = [c for c in raw.columns if c not in CASCADE_COLUMNS]
-    rest = raw.select("feed", "row_id", *[blank_to_null(c).alias(c) if c in RAW_COLUMNS else F.col(c)
-                                          for c in others])
-    return finalize_leads(survivors.join(rest, ["feed", "row_id"]), run_date)
+    return with_all_columns(dedup_cascade(reachable_keys(raw, rules, (), default_region)), raw, run_date)
+
+
+def rank_leads(survivors: DataFrame) -> DataFrame:
+    """Number stamped survivors 1..n in the final cascade order as ``lead_rank``."""
+    ranked = sequence_rows(survivors, output_order(), "lead_rank")
+    return ranked.select("feed", "row_id", "lead_rank", *CLEAN_COLUMNS, "feed_rank")
 
 
 def clean_leads(raw: DataFrame, rules: list[DialRule], run_date: str, default_region: str = "IN") -> DataFrame:
     """The clean snapshot: one row per survivor with ``lead_rank`` 1..n in cascade order."""
-    ranked = sequence_rows(cleaned_survivors(raw, rules, run_date, default_region), output_order(), "lead_rank")
-    return ranked.select("feed", "row_id", "lead_rank", *CLEAN_COLUMNS, "feed_rank")
+    return rank_leads(cleaned_survivors(raw, rules, run_date, default_region))
 
 
 FUNNEL_STAGES = ("raw", "valid_phone", "valid_email", "contact", "after_phone", "after_email", "after_name")
+FEED_NAMES = ("map", "search", "directory")
 
 
-def cleaning_funnel(raw: DataFrame, rules: list[DialRule], default_region: str = "IN") -> DataFrame:
+def cleaning_funnel(raw: DataFrame, rules: list[DialRule], default_region: str = "IN",
+                    passes: CascadePasses | None = None) -> DataFrame:
     """Rows at each cleaning stage, per feed and in total.
 
     ``removed`` is the previous filtering stage's count minus this one
     (contact compares with raw; the two validity counts remove nothing).
+    The first four stages come from one aggregation over the normalized
+    feeds; the pass counts from ``passes`` (built here when not given, e.g.
+    when a job has already persisted them).
     """
+    passes = passes or cascade_passes(raw, rules, (), default_region)
     normalized = normalize_contacts(
         raw.select(*[c for c in CASCADE_COLUMNS + ("website", "google_maps_url") if c in raw.columns]),
         rules, default_region)
-    by_feed = [F.count_if(F.col("feed") == f).alias(f"{f}_rows") for f in ("map", "search", "directory")]
+    flags = {"raw": F.lit(True), "valid_phone": F.col("phone").isNotNull(),
+             "valid_email": F.col("email").isNotNull(), "contact": has_contact()}
+    scan = normalized.agg(*[
+        F.count_if(cond & (F.col("feed") == f if f else F.lit(True))).alias(f"{stage}_{f or 'all'}")
+        for stage, cond in flags.items() for f in (None,) + FEED_NAMES
+    ])
+
+    def row(stage: str) -> Column:
+        return F.struct(F.lit(stage).alias("stage"), F.col(f"{stage}_all").alias("rows"),
+                        *[F.col(f"{stage}_{f}").alias(f"{f}_rows") for f in FEED_NAMES])
+
+    first = scan.select(F.explode(F.array(*[row(s) for s in flags])).alias("s")).select("s.*")
 
     def stage(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("rows"), *by_feed).select(F.lit(name).alias("stage"), "*")
+        return df.agg(F.count(F.lit(1)).alias("rows"),
+                      *[F.count_if(F.col("feed") == f).alias(f"{f}_rows") for f in FEED_NAMES]) \
+            .select(F.lit(name).alias("stage"), "*")
 
-    reachable = require_contact(normalized).select(*CASCADE_COLUMNS)
-    after_phone = dedup_phone(reachable)
-    after_email = dedup_email(after_phone)
-    after_name = dedup_name_city(after_email)
-    raw_counts = normalized.agg(
-        F.count(F.lit(1)).alias("raw"),
-        F.count_if(F.col("phone").isNotNull()).alias("valid_phone"),
-        F.count_if(F.col("email").isNotNull()).alias("valid_email"),
-        *[F.count_if(F.col("feed") == f).alias(f"raw_{f}") for f in ("map", "search", "directory")],
-        *[F.count_if((F.col("feed") == f) & F.col("phone").isNotNull()).alias(f"vp_{f}") for f in ("map", "search", "directory")],
-        *[F.count_if((F.col("feed") == f) & F.col("email").isNotNull()).alias(f"ve_{f}") for f in ("map", "search", "directory")],
-    )
-    def row(name: str, total: str, prefix: str) -> Column:
-        return F.struct(F.lit(name).alias("stage"), F.col(total).alias("rows"),
-                        F.col(f"{prefix}_map").alias("map_rows"), F.col(f"{prefix}_search").alias("search_rows"),
-                        F.col(f"{prefix}_directory").alias("directory_rows"))
-
-    first = raw_counts.select(
-        F.explode(F.array(row("raw", "raw", "raw"), row("valid_phone", "valid_phone", "vp"),
-                          row("valid_email", "valid_email", "ve"))).alias("s")
-    ).select("s.*")
-    later = (
-        stage(reachable, "contact").unionByName(stage(after_phone, "after_phone"))
-        .unionByName(stage(after_email, "after_email")).unionByName(stage(after_name, "after_name"))
-    )
+    later = (stage(passes.after_phone, "after_phone").unionByName(stage(passes.after_email, "after_email"))
+             .unionByName(stage(passes.after_name, "after_name")))
     stages = first.unionByName(later)
     previous = {"contact": "raw", "after_phone": "contact", "after_email": "after_phone", "after_name": "after_email"}
     prev_rows = stages.select(F.col("stage").alias("_ps"), F.col("rows").alias("_prev"))

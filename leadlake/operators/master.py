@@ -59,10 +59,12 @@ def max_master_seq(master: DataFrame) -> int:
     return int(row["m"] or 0)
 
 
-def number_new_leads(new: DataFrame, master: DataFrame) -> DataFrame:
-    """``master_seq`` = largest master sequence + rank among new leads in ``lead_rank`` order."""
+def number_new_leads(new: DataFrame, master: DataFrame, order: list[F.Column] | None = None) -> DataFrame:
+    """``master_seq`` = largest master sequence + rank among new leads in ``order``
+    (default ``lead_rank``; the cascade's output order gives the same ranks
+    without numbering every clean lead first)."""
     start = max_master_seq(master) + 1
-    return sequence_rows(new, [F.col("lead_rank")], "master_seq", start=start)
+    return sequence_rows(new, order or [F.col("lead_rank")], "master_seq", start=start)
 
 
 def sync_rows(numbered: DataFrame) -> DataFrame:

@@ -101,9 +101,15 @@ def clean_leads(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE
     out = out or work_dir(spark, "clean")
     raw = raw_leads(spark, base)
     rules = plan_rules(spark, base)
-    leads = C.clean_leads(raw, rules, run_date)
-    snapshot = sinks.write_clean(leads, f"{out}/snapshot")
-    sinks.write_next(C.cleaning_funnel(raw, rules), f"{out}/funnel", "run")
+    # The snapshot and the funnel both need the three passes: they are kept
+    # while the job runs, so the cascade is computed once.
+    passes = C.cascade_passes(raw, rules).persist()
+    try:
+        leads = C.rank_leads(C.with_all_columns(passes.after_name, raw, run_date))
+        snapshot = sinks.write_clean(leads, f"{out}/snapshot")
+        sinks.write_next(C.cleaning_funnel(raw, rules, passes=passes), f"{out}/funnel", "run")
+    finally:
+        passes.unpersist()
     return snapshot.select("feed", "row_id", "lead_rank", *CLEAN_COLUMNS)
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlake.operators import master as M
 from leadlake.operators import outreach as O
-from leadlake.plans.cleaning import CLEAN_LEADS_SQL, clean_lead_table
+from leadlake.operators import cleaning as C
+from leadlake.plans.cleaning import CLEAN_LEADS_SQL, survivors
 from leadlake.plans.inputs import DEFAULT_RUN_DATE, master, plan_rules
 from leadlake.session import work_dir
 from leadlake.sources import sinks
@@ -20,13 +22,14 @@ def read_leads(spark: SparkSession, base: str, status: str | None = "New") -> Da
 
 def new_leads(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Clean leads whose phone and email are both unknown to the master."""
-    fresh = M.new_leads(clean_lead_table(spark, base, run_date), master(spark, base))
+    fresh = M.new_leads(survivors(spark, base, run_date, carry=None), master(spark, base))
     return fresh.select("feed", "row_id", "phone", "email")
 
 
 def numbered_new_leads(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     old = master(spark, base)
-    return M.number_new_leads(M.new_leads(clean_lead_table(spark, base, run_date), old), old)
+    fresh = M.new_leads(survivors(spark, base, run_date, carry=None), old)
+    return M.number_new_leads(fresh, old, C.output_order())
 
 
 def sync_master(spark: SparkSession, base: str, run_id: str = "run0001", run_date: str = DEFAULT_RUN_DATE,
@@ -36,18 +39,24 @@ def sync_master(spark: SparkSession, base: str, run_id: str = "run0001", run_dat
     the sync counts are written beside it.  Returns the appended rows."""
     out = out or work_dir(spark, "sync")
     old = master(spark, base)
-    clean = clean_lead_table(spark, base, run_date)
-    numbered = M.number_new_leads(M.new_leads(clean, old), old)
-    added = M.sync_rows(numbered)
-    sinks.append_master(old, added, f"{out}/master", run_id)
-    sinks.write_version(M.sync_report(old, clean, added), f"{out}/report", run_id)
+    # New leads are numbered straight in the cascade's final order, which is
+    # the clean snapshot's lead_rank order; the survivors are kept while the
+    # job runs because the report counts them too.
+    clean = survivors(spark, base, run_date, carry=None).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        numbered = M.number_new_leads(M.new_leads(clean, old), old, C.output_order())
+        added = M.sync_rows(numbered)
+        sinks.append_master(old, added, f"{out}/master", run_id)
+        sinks.write_version(M.sync_report(old, clean, added), f"{out}/report", run_id)
+    finally:
+        clean.unpersist()
     return added.select("feed", "row_id", "master_seq", *M.SYNC_COLUMNS[:13])
 
 
 def sync_report(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Leads already held, added, skipped and the new total for one sync."""
     old = master(spark, base)
-    clean = clean_lead_table(spark, base, run_date)
+    clean = survivors(spark, base, run_date, carry=None)
     return M.sync_report(old, clean, M.new_leads(clean, old))
 
 

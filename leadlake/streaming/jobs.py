@@ -144,9 +144,9 @@ def stream_ingest(streams: dict[str, DataFrame], master: DataFrame, rules: list[
         history = read_batches(spark, history_root, history_schema)
         current_path = sinks.latest_version(spark, master_root)
         current = spark.read.parquet(current_path) if current_path else master
-        clean = C.clean_leads(history, rules, run_date)
+        clean = C.cleaned_survivors(history, rules, run_date)
         fresh = M.new_leads(clean, current, use_fallback_key=True)
-        added = M.sync_rows(M.number_new_leads(fresh, current))
+        added = M.sync_rows(M.number_new_leads(fresh, current, C.output_order()))
         sinks.append_master(current, added, master_root, version)
         write_batch(added, appended_root, batch_id)
 
