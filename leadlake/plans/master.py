@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -143,3 +145,5 @@ SELECT master_seq, CASE WHEN hit THEN 'contacted' ELSE status END,
        hit AND status IS DISTINCT FROM 'contacted'
 FROM flagged
 """
+
+MASTER_DUPLICATE_PHONES_SQL = (Path(__file__).parent / "master_duplicate_phones.sql").read_text()

@@ -7,6 +7,8 @@ tasks whose pages were usable in a new ledger version.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -243,3 +245,10 @@ def extraction_report(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("pages"), F.count_if("_flagged").alias("flagged"),
         F.sum(rows).cast("long").alias("extracted"), F.count_if("_failed").alias("failed"),
     )
+
+
+# SQL statements (DuckDB dialect) of what some page jobs return, written
+# independently of the DataFrame code as checks of it.
+EXTRACT_EMAILS_SQL = (Path(__file__).parent / "extract_emails.sql").read_text()
+EXTRACT_PHONES_SQL = (Path(__file__).parent / "extract_phones.sql").read_text()
+STAMP_PROVENANCE_SQL = (Path(__file__).parent / "stamp_provenance.sql").read_text()

@@ -17,8 +17,9 @@ from leadlake.plans.coverage import (
     RECORD_COMPLETED_SQL, RESET_GSEARCH_SQL,
 )
 from leadlake.plans.master import (
-    MARK_CONTACTED_SQL, MASTER_STATUS_SUMMARY_SQL, NEW_LEADS_SQL, READ_NEW_LEADS_SQL, SYNC_MASTER_SQL, SYNC_REPORT_SQL,
+    MARK_CONTACTED_SQL, MASTER_DUPLICATE_PHONES_SQL, MASTER_STATUS_SUMMARY_SQL, NEW_LEADS_SQL, READ_NEW_LEADS_SQL, SYNC_MASTER_SQL, SYNC_REPORT_SQL,
 )
+from leadlake.plans.pages import EXTRACT_EMAILS_SQL, EXTRACT_PHONES_SQL, STAMP_PROVENANCE_SQL
 from leadlake.plans.outreach import (
     ASSIGN_BATCHES_SQL, CLASSIFY_WEBSITES_SQL, DEDUP_DIAL_KEY_SQL, DIAL_KEYS_SQL, ELIGIBLE_LEADS_SQL,
     OUTREACH_QUEUE_SQL, QUEUE_ITEMS_SQL,
@@ -67,4 +68,8 @@ def oracle_queries() -> dict[str, str]:
         "lead_yield_by_task": LEAD_YIELD_BY_TASK_SQL,
         "late_rows_report": LATE_ROWS_REPORT_SQL,
         "dedup_task_names": DEDUP_TASK_NAMES_SQL,
+        "master_duplicate_phones": MASTER_DUPLICATE_PHONES_SQL,
+        "extract_emails": EXTRACT_EMAILS_SQL,
+        "extract_phones": EXTRACT_PHONES_SQL,
+        "stamp_provenance": STAMP_PROVENANCE_SQL,
     }

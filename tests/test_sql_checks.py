@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from leadlake.plans import cleaning, coverage, master, outreach
+from leadlake.plans import cleaning, coverage, master, outreach, pages
 from leadlake.plans import sql as checks
 
 JOBS = {
@@ -54,6 +54,10 @@ JOBS = {
     "lead_yield_by_task": coverage.lead_yield_by_task,
     "late_rows_report": cleaning.late_rows_report,
     "dedup_task_names": cleaning.dedup_task_names,
+    "master_duplicate_phones": master.master_duplicate_phones,
+    "extract_emails": pages.extract_emails,
+    "extract_phones": pages.extract_phones,
+    "stamp_provenance": pages.stamp_provenance,
 }
 
 
