@@ -3,9 +3,11 @@
 Each micro-batch of pages is parsed once; the parsed pages (without their
 HTML) are stored under the batch id, because a search hit may be matched to
 a visited page that arrives in another batch.  Map, directory, snippet and
-profile rows come from the batch's own pages; page-visit rows are recomputed
-over all stored pages and only rows not emitted before are added.  Pages
-that fail to parse go to a side table and yield one ``error`` row.
+profile rows come from the batch's own pages.  Page-visit rows can only be
+new for URLs that this batch touched -- through a new search hit or a new
+visit -- so only stored hits and visits of those URLs are matched again, and
+rows emitted before are not repeated.  Pages that fail to parse go to a side
+table and yield one ``error`` row.
 """
 
 from __future__ import annotations
@@ -25,8 +27,12 @@ LEAD_SCHEMA = T.StructType([
 ])
 
 
-def page_leads(parsed: DataFrame, glyph_map: Column, sites: DataFrame | None = None) -> DataFrame:
-    """Lead rows of parsed pages, tagged with feed and position; ``sites`` supplies visited pages."""
+def _as_leads(df: DataFrame) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LEAD_SCHEMA.fields])
+
+
+def page_leads(parsed: DataFrame, glyph_map: Column) -> DataFrame:
+    """Lead rows of parsed pages, tagged with feed and position (page visits excluded)."""
     maps = PG.extract_places(parsed).select(
         F.lit("map").alias("feed"), "page_id", F.lit(0).alias("position"), "business_name", "phone",
         F.lit(None).cast("string").alias("email"))
@@ -34,18 +40,29 @@ def page_leads(parsed: DataFrame, glyph_map: Column, sites: DataFrame | None = N
         F.lit("directory").alias("feed"), "page_id", F.col("card_index").alias("position"),
         F.col("name").alias("business_name"), "phone", F.lit(None).cast("string").alias("email"))
     hits = PG.extract_hits(parsed)
-    search = S.snippet_leads(hits).unionByName(S.profile_leads(hits))
-    if sites is not None:
-        search = search.unionByName(S.deep_leads(hits, PG.page_contacts(sites)).drop("site_page_id"))
-    search_rows = search.select(
+    search_rows = S.snippet_leads(hits).unionByName(S.profile_leads(hits)).select(
         F.lit("search").alias("feed"), "page_id", (F.col("hit_index") * 100 + F.col("lead_index")).alias("position"),
         "business_name", "phone", "email")
     errors = parsed.where(F.col("parse_error").isNotNull()).select(
         F.lit("error").alias("feed"), "page_id", F.lit(0).alias("position"), F.lit(None).cast("string"),
         F.lit(None).cast("string"), F.lit(None).cast("string"))
     out = maps.unionByName(cards).unionByName(search_rows)
-    return out.unionByName(errors.toDF(*out.columns)).select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in LEAD_SCHEMA.fields])
+    return _as_leads(out.unionByName(errors.toDF(*out.columns)))
+
+
+def visit_leads(hits: DataFrame, sites: DataFrame) -> DataFrame:
+    """Page-visit lead rows: hits matched to the latest stored visit of their URL."""
+    deep = S.deep_leads(hits, PG.page_contacts(sites))
+    return _as_leads(deep.select(
+        F.lit("search").alias("feed"), "page_id", (F.col("hit_index") * 100 + F.col("lead_index")).alias("position"),
+        "business_name", "phone", "email"))
+
+
+def touched_urls(batch: DataFrame) -> DataFrame:
+    """URLs of a batch's usable search hits and of its visited pages."""
+    hit_urls = PG.extract_hits(batch).select("url")
+    site_urls = batch.where(F.col("kind") == "site").select("url")
+    return hit_urls.unionByName(site_urls).where(F.col("url").isNotNull()).distinct()
 
 
 def stream_page_leads(pages: DataFrame, glyph_map: Column, out: str) -> DataFrame:
@@ -60,11 +77,12 @@ def stream_page_leads(pages: DataFrame, glyph_map: Column, out: str) -> DataFram
         mine = spark.read.parquet(write_batch(batch, parsed_root, batch_id))
         everything = read_batches(spark, parsed_root, parsed_schema)
         own = page_leads(mine, glyph_map)
-        visits = page_leads(everything.where(F.col("kind") == "serp"), glyph_map,
-                            sites=everything.where(F.col("kind") == "site"))
+        urls = touched_urls(mine)
+        hits = PG.extract_hits(everything.where(F.col("kind") == "serp")).join(urls, "url", "left_semi")
+        sites = everything.where(F.col("kind") == "site").join(urls, "url", "left_semi")
         before = read_batches(spark, leads_root, LEAD_SCHEMA)
         keys = ["feed", "page_id", "position"]
-        new_visits = visits.where(F.col("feed") == "search").join(own.select(keys), keys, "left_anti") \
+        new_visits = visit_leads(hits, sites).join(own.select(keys), keys, "left_anti") \
             .join(before.select(keys), keys, "left_anti")
         write_batch(mine.where(F.col("parse_error").isNotNull()).select("page_id", "kind", "url", "parse_error"),
                     errors_root, batch_id)
