@@ -135,6 +135,21 @@ def daily_yield(raw: DataFrame, survivors: DataFrame) -> DataFrame:
                          F.coalesce(kept.clean_rows, F.lit(0)).cast("long").alias("clean_rows"))
 
 
+def contact_freshness(survivors: DataFrame) -> DataFrame:
+    """Clean leads per city and capture month, with how many can be reached by phone or email.
+
+    Old months in a city are the ones to collect again.  ``month`` is the
+    first day of the month of ``scraped_at`` (NULL when it is not a date);
+    NULL cities are left out.
+    """
+    month = F.trunc(scrape_day(), "month")
+    return survivors.where(F.col("city").isNotNull()).groupBy("city", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.count("phone").alias("with_phone"),
+        F.count("email").alias("with_email"),
+    )
+
+
 def dedup_task_names(listings: DataFrame) -> DataFrame:
     """Map listings: the first row (smallest row_id) per task (city, keyword) and trimmed, lowercased name."""
     keyed = listings.select("row_id", "city", "search_keyword", F.lower(utrim("business_name")).alias("name_key"))

@@ -160,6 +160,11 @@ def daily_yield(spark: SparkSession, base: str) -> DataFrame:
                                                   carry=("scraped_at",)))
 
 
+def contact_freshness(spark: SparkSession, base: str) -> DataFrame:
+    """Clean leads per city and capture month, to see which cities need collecting again."""
+    return R.contact_freshness(survivors(spark, base, carry=("scraped_at",)))
+
+
 def dedup_task_names(spark: SparkSession, base: str) -> DataFrame:
     """First listing per trimmed, lowercased name within one map search task."""
     return R.dedup_task_names(table(spark, base, "map_listings"))
@@ -354,3 +359,9 @@ FROM (
 WHERE name_key <> ''
 QUALIFY row_number() OVER (PARTITION BY city, search_keyword, name_key ORDER BY row_id) = 1
 """
+
+CONTACT_FRESHNESS_SQL = CLEANING_STAGES_SQL + """
+SELECT city, date_trunc('month', try_strptime(substr(scraped_at, 1, 10), '%Y-%m-%d'))::DATE AS month, count(*),
+       count(phone), count(email)
+FROM after_name WHERE city IS NOT NULL GROUP BY ALL
+"""

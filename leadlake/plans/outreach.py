@@ -184,6 +184,19 @@ def drain_outreach(spark: SparkSession, base: str, cycles: int = 4, out: str | N
     return result
 
 
+
+def outbox_history(spark: SparkSession, base: str, cycles: int = 4, out: str | None = None) -> DataFrame:
+    """Every draft handed over across successive cycles, with its cycle, request id, message and link,
+    to audit what was sent to whom and when; read back from the outbox versions the cycles wrote."""
+    out = out or work_dir(spark, "outbox-history")
+    drain_outreach(spark, base, cycles, out)
+    written = [path for _, path in sinks.finished_versions(spark, f"{out}/outbox", "cycle_id")]
+    columns = ("cycle_id", "queue_rank", "master_seq", "request_id", "clean_phone", "message", "wa_link")
+    if not written:
+        return spark.createDataFrame([], "cycle_id string, queue_rank int, master_seq long, request_id string, "
+                                         "clean_phone string, message string, wa_link string")
+    return spark.read.parquet(*written).select(*columns)
+
 # SQL statements (DuckDB dialect) of what the queue jobs return, written
 # independently of the DataFrame code as checks of it: the shared WITH clause
 # of the queue stages, then one SELECT per job.

@@ -7,7 +7,7 @@ serve as independent checks of the DataFrame jobs.
 from __future__ import annotations
 
 from leadlake.plans.cleaning import (
-    CITY_REACH_SQL, CLEAN_LEADS_SQL, DEDUP_TASK_NAMES_SQL, LATE_ROWS_REPORT_SQL, CLEANING_FUNNEL_SQL, CONTACT_COMPLETENESS_SQL, DAILY_YIELD_SQL, DEDUP_EMAIL_SQL,
+    CITY_REACH_SQL, CLEAN_LEADS_SQL, CONTACT_FRESHNESS_SQL, DEDUP_TASK_NAMES_SQL, LATE_ROWS_REPORT_SQL, CLEANING_FUNNEL_SQL, CONTACT_COMPLETENESS_SQL, DAILY_YIELD_SQL, DEDUP_EMAIL_SQL,
     DEDUP_NAME_CITY_SQL, DEDUP_PHONE_SQL, DUPLICATE_PRESSURE_SQL, FINALIZE_LEADS_SQL, LEADS_BY_CITY_SQL,
     LEADS_BY_SOURCE_SQL, NORMALIZE_PHONES_SQL, QUALITY_REPORT_SQL, READ_RAW_LEADS_SQL, REQUIRE_CONTACT_SQL,
     UNION_FEEDS_SQL, VALIDATE_EMAILS_SQL,
@@ -72,4 +72,5 @@ def oracle_queries() -> dict[str, str]:
         "extract_emails": EXTRACT_EMAILS_SQL,
         "extract_phones": EXTRACT_PHONES_SQL,
         "stamp_provenance": STAMP_PROVENANCE_SQL,
+        "contact_freshness": CONTACT_FRESHNESS_SQL,
     }

@@ -1,9 +1,12 @@
 """New-lead detection, status marks, the outreach queue and successive cycles."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from leadlake.operators import master as M
 from leadlake.operators import outreach as O
+from leadlake.plans import outreach as plans_outreach
 from leadlake.plans.outreach import run_cycle
 
 MASTER_SCHEMA = ("master_seq long, business_name string, category string, city string, phone string, email string, "
@@ -60,3 +63,15 @@ def test_cycles_drain_backlog(spark, scratch):
     assert current.where(F.col("status") == "contacted").count() == 25
     again, _ = run_cycle(master, responses, "cyc0001", f"{scratch}/outbox", f"{scratch}/master")
     assert again.count() == 10
+
+
+def test_outbox_history_matches_the_cycles(spark, data_dir, scratch):
+    base = os.path.join(data_dir, "sf0.01")
+    out = os.path.join(scratch, "history")
+    history = plans_outreach.outbox_history(spark, base, cycles=3, out=out).collect()
+    drained = plans_outreach.drain_outreach(spark, base, cycles=3, out=out).collect()
+    assert sorted((r["master_seq"], int(r["cycle_id"][3:]), r["queue_rank"]) for r in history) == \
+        sorted((r["master_seq"], r["cycle"], r["queue_rank"]) for r in drained)
+    assert all(r["request_id"] == f"{r['cycle_id']}:{r['master_seq']}" for r in history)
+    assert all(r["message"] and r["wa_link"].startswith("https://wa.me/" + r["clean_phone"]) for r in history)
+    assert len({r["master_seq"] for r in history}) == len(history) == 30

@@ -58,6 +58,7 @@ JOBS = {
     "extract_emails": pages.extract_emails,
     "extract_phones": pages.extract_phones,
     "stamp_provenance": pages.stamp_provenance,
+    "contact_freshness": cleaning.contact_freshness,
 }
 
 
