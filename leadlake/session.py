@@ -24,6 +24,9 @@ def local_session(cores: int = 8, app: str = "leadlake", checkpoint_dir: str | N
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Pages go to the HTML reader in Arrow batches; a few pages are very
+        # long, so batches are cut by size as well as by row count.
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 << 20))
         .config("spark.driver.memory", "8g")
     )
     if checkpoint_dir:
