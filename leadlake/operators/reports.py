@@ -78,8 +78,11 @@ def quality_report(raw: DataFrame, rules: list[DialRule], default_region: str =
         F.count_if("cm").alias("city_missing"),
     )
     # Exact repeats: rows beyond the first of each group of identical contents.
-    content = ["feed"] + [c for c in RAW_COLUMNS if c in raw.columns]
-    groups = raw.groupBy(*content).agg(F.count(F.lit(1)).alias("n"))
+    # Rows are grouped by a SHA-256 digest of their JSON form (which tells NULL
+    # from ""), so the shuffle moves 32 bytes per distinct row, not its text.
+    content = [c for c in RAW_COLUMNS if c in raw.columns]
+    digest = F.sha2(F.to_json(F.struct(*content)), 256)
+    groups = raw.groupBy("feed", digest.alias("_d")).agg(F.count(F.lit(1)).alias("n"))
     repeats = groups.groupBy("feed").agg(F.sum(F.col("n") - 1).alias("exact_repeats"))
     out = counts.join(repeats, "feed", "left")
     return out.select(
