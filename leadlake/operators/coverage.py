@@ -134,6 +134,16 @@ def plan_coverage(tasks: DataFrame, ledger: DataFrame, raw: DataFrame) -> DataFr
     )
 
 
+def stale_tasks(coverage: DataFrame, as_of: str, max_age_days: int) -> DataFrame:
+    """Done tasks whose latest completion is more than ``max_age_days`` before ``as_of``,
+    or unknown, oldest first in ``age_days``; never-done tasks are pending, not stale."""
+    as_of_ts = F.to_timestamp_ntz(F.lit(as_of))
+    age = F.floor(F.timestamp_diff("MICROSECOND", F.col("last_completed"), as_of_ts) / F.lit(86_400_000_000))
+    done = coverage.where(F.col("done")).withColumn("age_days", age.cast("long"))
+    return done.where(F.col("age_days").isNull() | (F.col("age_days") > max_age_days)).select(
+        "task_key", "prefix", "city", "keyword", "last_completed", "age_days", "leads")
+
+
 def coverage_report(coverage: DataFrame) -> DataFrame:
     """Per prefix: tasks, done, pending and leads."""
     return coverage.groupBy("prefix").agg(

@@ -45,6 +45,12 @@ def plan_coverage(spark: SparkSession, base: str) -> DataFrame:
     return V.plan_coverage(V.expand_targets(targets(spark, base)), ledger(spark, base), raw_leads(spark, base))
 
 
+def stale_tasks(spark: SparkSession, base: str, as_of: str = "2027-01-01 00:00:00",
+                max_age_days: int = 30) -> DataFrame:
+    """Tasks done once but not within ``max_age_days`` of ``as_of`` (or at an unknown time), to schedule re-runs."""
+    return V.stale_tasks(plan_coverage(spark, base), as_of, max_age_days)
+
+
 def coverage_report(spark: SparkSession, base: str) -> DataFrame:
     return V.coverage_report(plan_coverage(spark, base))
 
@@ -140,3 +146,13 @@ SELECT r.task_key, r.raw_rows, coalesce(c.clean_rows, 0),
        r.task_key IN (SELECT task_key FROM ({EXPAND_TARGETS_SQL}))
 FROM raw_counts r LEFT JOIN clean_counts c ON c.task_key = r.task_key
 """
+
+STALE_TASKS_SQL = f"""
+SELECT task_key, prefix, city, keyword, last_completed,
+       CAST(floor((epoch_us(TIMESTAMP '2027-01-01 00:00:00') - epoch_us(last_completed)) / 86400000000) AS BIGINT)
+           AS age_days,
+       leads
+FROM ({PLAN_COVERAGE_SQL})
+WHERE done AND (last_completed IS NULL
+                OR floor((epoch_us(TIMESTAMP '2027-01-01 00:00:00') - epoch_us(last_completed)) / 86400000000) > 30)
+"""

@@ -13,7 +13,7 @@ from leadlake.plans.cleaning import (
     UNION_FEEDS_SQL, VALIDATE_EMAILS_SQL,
 )
 from leadlake.plans.coverage import (
-    COVERAGE_REPORT_SQL, EXPAND_TARGETS_SQL, LEAD_YIELD_BY_TASK_SQL, PENDING_TASKS_SQL, PLAN_COVERAGE_SQL,
+    COVERAGE_REPORT_SQL, EXPAND_TARGETS_SQL, STALE_TASKS_SQL, LEAD_YIELD_BY_TASK_SQL, PENDING_TASKS_SQL, PLAN_COVERAGE_SQL,
     RECORD_COMPLETED_SQL, RESET_GSEARCH_SQL,
 )
 from leadlake.plans.master import (
@@ -26,7 +26,7 @@ from leadlake.plans.outreach import (
 )
 
 
-def oracle_queries() -> dict[str, str]:
+def check_statements() -> dict[str, str]:
     return {
         "expand_targets": EXPAND_TARGETS_SQL,
         "pending_tasks": PENDING_TASKS_SQL,
@@ -73,4 +73,5 @@ def oracle_queries() -> dict[str, str]:
         "extract_phones": EXTRACT_PHONES_SQL,
         "stamp_provenance": STAMP_PROVENANCE_SQL,
         "contact_freshness": CONTACT_FRESHNESS_SQL,
+        "stale_tasks": STALE_TASKS_SQL,
     }

@@ -9,7 +9,7 @@ from leadlake.plans import cleaning
 from leadlake.plans import sql as checks
 
 # Exact distinct normalized phones and rows per city, from the SQL of the phone rule.
-EXACT_REACH = checks.oracle_queries()["normalize_phones"].replace(
+EXACT_REACH = checks.check_statements()["normalize_phones"].replace(
     "SELECT feed, row_id, phone_raw, phone FROM normalized",
     "SELECT r.city, count(*), count(DISTINCT n.phone) FROM normalized n JOIN raw r USING (feed, row_id) "
     "WHERE r.city IS NOT NULL GROUP BY r.city")

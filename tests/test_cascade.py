@@ -49,7 +49,7 @@ def test_golden_cascade(spark):
 
 
 def brute_force(rows):
-    """A plain-Python reading of the cascade rules, used as the reference."""
+    """A plain-Python reading of the cascade rules, giving the expected result."""
     def keep_first(items, key, order):
         seen, kept, keyless = set(), [], []
         for r in sorted(items, key=order):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadlake.operators import coverage as V
 from leadlake.plans import cleaning, coverage, master
-from leadlake.plans.sql import oracle_queries
+from leadlake.plans.sql import check_statements
 from leadlake.streaming import jobs as J
 
 
@@ -37,7 +37,7 @@ def test_jobs_match_sql(spark, data_dir, name):
     con = duckdb.connect()
     for t in ("city_targets", "task_ledger", "master_leads", "map_listings", "search_leads", "directory_leads"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
-    expected = sorted(map(tuple, con.execute(oracle_queries()[name]).fetchall()), key=repr)
+    expected = sorted(map(tuple, con.execute(check_statements()[name]).fetchall()), key=repr)
     got = sorted((tuple(r) for r in JOBS[name](spark, base).collect()), key=repr)
     assert got == expected
 

@@ -59,6 +59,7 @@ JOBS = {
     "extract_phones": pages.extract_phones,
     "stamp_provenance": pages.stamp_provenance,
     "contact_freshness": cleaning.contact_freshness,
+    "stale_tasks": coverage.stale_tasks,
 }
 
 
@@ -76,12 +77,12 @@ def folder(request, data_dir):
 
 
 def test_every_check_names_a_job():
-    assert set(checks.oracle_queries()) <= set(JOBS)
+    assert set(checks.check_statements()) <= set(JOBS)
 
 
-@pytest.mark.parametrize("name", sorted(set(JOBS) & set(checks.oracle_queries())))
+@pytest.mark.parametrize("name", sorted(set(JOBS) & set(checks.check_statements())))
 def test_job_matches_sql(spark, folder, name):
-    expected = sorted((tuple(r) for r in duck(folder).execute(checks.oracle_queries()[name]).fetchall()), key=repr)
+    expected = sorted((tuple(r) for r in duck(folder).execute(checks.check_statements()[name]).fetchall()), key=repr)
     got = sorted((tuple(r) for r in JOBS[name](spark, folder).collect()), key=repr)
     assert len(got) == len(expected)
     assert got == expected
