@@ -223,3 +223,14 @@ FROM (SELECT master_seq, row_number() OVER (ORDER BY master_seq) AS rank FROM qu
 """
 
 CLASSIFY_WEBSITES_SQL = (Path(__file__).parent / "classify_websites.sql").read_text()
+
+ASSIGN_OFFERS_SQL = QUEUE_STAGES_SQL + """
+SELECT master_seq,
+       CASE WHEN has_website = 'NO' THEN 'website'
+            WHEN regexp_matches(lower(category), 'restaurant|cafe|bakery|food') THEN 'order_auto_reply'
+            WHEN regexp_matches(lower(category), 'salon|spa|beauty') THEN 'slot_booking'
+            WHEN regexp_matches(lower(category), 'gym|fitness|yoga') THEN 'membership_auto_reply'
+            WHEN regexp_matches(lower(category), 'dental|doctor|clinic') THEN 'appointment_booking'
+            ELSE 'review_replies' END
+FROM queue
+"""

@@ -21,7 +21,7 @@ from leadlake.plans.master import (
 )
 from leadlake.plans.pages import EXTRACT_EMAILS_SQL, EXTRACT_PHONES_SQL, STAMP_PROVENANCE_SQL
 from leadlake.plans.outreach import (
-    ASSIGN_BATCHES_SQL, CLASSIFY_WEBSITES_SQL, DEDUP_DIAL_KEY_SQL, DIAL_KEYS_SQL, ELIGIBLE_LEADS_SQL,
+    ASSIGN_BATCHES_SQL, ASSIGN_OFFERS_SQL, CLASSIFY_WEBSITES_SQL, DEDUP_DIAL_KEY_SQL, DIAL_KEYS_SQL, ELIGIBLE_LEADS_SQL,
     OUTREACH_QUEUE_SQL, QUEUE_ITEMS_SQL,
 )
 
@@ -74,4 +74,5 @@ def check_statements() -> dict[str, str]:
         "stamp_provenance": STAMP_PROVENANCE_SQL,
         "contact_freshness": CONTACT_FRESHNESS_SQL,
         "stale_tasks": STALE_TASKS_SQL,
+        "assign_offers": ASSIGN_OFFERS_SQL,
     }
