@@ -107,8 +107,3 @@ def running_max_before(df: DataFrame, keys: list[str], order: list[Column], valu
     local = with_part.withColumn("_local", F.max(value).over(inside))
     joined = local.join(F.broadcast(carried), ["_p", "_key"], "left")
     return joined.select(*cols, F.greatest("_local", "_carry").alias(name))
-
-
-def dense_number(df: DataFrame, order: list[Column], name: str) -> DataFrame:
-    """Rank 1..n of a small result (at most a few thousand rows), e.g. a report."""
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
