@@ -50,6 +50,7 @@ def validate_emails(spark: SparkSession, base: str) -> DataFrame:
 
 
 def normalized(spark: SparkSession, base: str, region: str = DEFAULT_REGION) -> DataFrame:
+    """Every feed row with its phone in E.164, its email validated and blank text as NULL."""
     return C.normalize_contacts(raw_leads(spark, base), plan_rules(spark, base), region)
 
 
@@ -93,6 +94,7 @@ def survivors(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE,
 
 
 def clean_lead_table(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The clean snapshot without writing it: cascade survivors numbered by ``lead_rank``."""
     return C.clean_leads(raw_leads(spark, base), plan_rules(spark, base), run_date)
 
 
@@ -122,10 +124,12 @@ def write_clean(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE
 
 
 def cleaning_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Rows at each cleaning stage, per feed and in total, so losses can be traced to a stage."""
     return C.cleaning_funnel(raw_leads(spark, base), plan_rules(spark, base))
 
 
 def contact_completeness(spark: SparkSession, base: str) -> DataFrame:
+    """How many clean leads carry a phone, an email, a website and a map URL."""
     return R.contact_completeness(survivors(spark, base, carry=("website", "google_maps_url")))
 
 
@@ -135,26 +139,32 @@ def city_reach(spark: SparkSession, base: str) -> DataFrame:
 
 
 def leads_by_city(spark: SparkSession, base: str) -> DataFrame:
+    """Clean leads per city, largest first, to see where the pipeline has coverage."""
     return R.leads_by_city(survivors(spark, base))
 
 
 def leads_by_source(spark: SparkSession, base: str) -> DataFrame:
+    """Clean leads per source label, largest first, to compare the collection channels."""
     return R.leads_by_source(survivors(spark, base, carry=("source",)))
 
 
 def quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed: contact data present but unusable, missing names and cities, and exact repeats."""
     return R.quality_report(raw_leads(spark, base), plan_rules(spark, base))
 
 
 def duplicate_pressure(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty phones repeated most across the raw feeds, where dedup work concentrates."""
     return R.duplicate_pressure(raw_leads(spark, base), plan_rules(spark, base))
 
 
 def approx_city_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct valid phones per city (HyperLogLog++), for quick sizing at scale."""
     return R.approx_city_reach(raw_leads(spark, base), plan_rules(spark, base))
 
 
 def daily_yield(spark: SparkSession, base: str) -> DataFrame:
+    """Raw rows captured per day and feed, and how many survive cleaning, as a time series."""
     raw = raw_leads(spark, base)
     return R.daily_yield(raw, C.cleaned_survivors(raw, plan_rules(spark, base), DEFAULT_RUN_DATE,
                                                   carry=("scraped_at",)))

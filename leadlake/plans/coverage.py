@@ -13,35 +13,43 @@ from leadlake.sources.tables import table
 
 
 def targets(spark: SparkSession, base: str) -> DataFrame:
+    """The configured target cities with their keywords."""
     return table(spark, base, "city_targets")
 
 
 def ledger(spark: SparkSession, base: str) -> DataFrame:
+    """The completion ledger, completion times as local timestamps."""
     return table(spark, base, "task_ledger").select("task_key", F.col("completed_at").cast("timestamp_ntz"))
 
 
 def expand_targets(spark: SparkSession, base: str, city: str | None = None, keyword: str | None = None) -> DataFrame:
+    """Expected coverage: one task per source, city and keyword, plus one social-media task per city."""
     return V.expand_targets(targets(spark, base), city, keyword)
 
 
 def expand_queries(spark: SparkSession, base: str) -> DataFrame:
+    """Query text and request URL per task, to tie stored pages to the tasks that asked for them."""
     return V.expand_queries(V.expand_targets(targets(spark, base)), table(spark, base, "query_templates"))
 
 
 def pending_tasks(spark: SparkSession, base: str) -> DataFrame:
+    """Coverage gaps: expected tasks that the ledger has never recorded as done."""
     tasks = V.expand_targets(targets(spark, base))
     return V.pending_tasks(tasks, ledger(spark, base)).select("task_key", "prefix", "city", "keyword")
 
 
 def record_completed(spark: SparkSession, base: str) -> DataFrame:
+    """The ledger reduced to each task's latest completion, plus the time of the last run."""
     return V.record_completed(ledger(spark, base))
 
 
 def reset_ledger(spark: SparkSession, base: str, prefix: str | None = "gsearch") -> DataFrame:
+    """The ledger without one source's tasks (``gsearch`` also removes ``gsearch_smm``); ``ALL`` empties it."""
     return V.reset_ledger(ledger(spark, base), prefix)
 
 
 def plan_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Every expected task with whether it is done, its last completion and its raw lead count."""
     return V.plan_coverage(V.expand_targets(targets(spark, base)), ledger(spark, base), raw_leads(spark, base))
 
 
@@ -52,10 +60,12 @@ def stale_tasks(spark: SparkSession, base: str, as_of: str = "2027-01-01 00:00:0
 
 
 def coverage_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per source: tasks in total, done and pending, and raw leads collected."""
     return V.coverage_report(plan_coverage(spark, base))
 
 
 def lead_yield_by_task(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Raw rows and surviving clean leads per collection task, to see which searches pay off."""
     rules = plan_rules(spark, base)
 
     def survivors(keyed: DataFrame) -> DataFrame:

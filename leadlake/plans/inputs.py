@@ -13,12 +13,15 @@ DEFAULT_REGION = "IN"
 
 
 def plan_rules(spark: SparkSession, base: str) -> list[DialRule]:
+    """The numbering plan as dial rules (a small configuration table, size-checked)."""
     return dial_rules(table(spark, base, "dial_plan"))
 
 
 def raw_leads(spark: SparkSession, base: str) -> DataFrame:
+    """The three raw feeds united by column name, with their feed order key."""
     return read_raw_leads(spark, feed_paths(base))
 
 
 def master(spark: SparkSession, base: str) -> DataFrame:
+    """The stored master lead table."""
     return table(spark, base, "master_leads")

@@ -29,6 +29,7 @@ def new_leads(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE)
 
 
 def numbered_new_leads(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """New leads numbered after the master's largest sequence number, in cascade order."""
     old = master(spark, base)
     fresh = M.new_leads(survivors(spark, base, run_date, carry=None), old)
     return M.number_new_leads(fresh, old, C.output_order())
@@ -81,10 +82,12 @@ def mark_contacted(spark: SparkSession, base: str, version: str = "marks0001", o
 
 
 def master_status_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Master leads and distinct phones per normalized outreach status."""
     return M.master_status_summary(master(spark, base))
 
 
 def master_duplicate_phones(spark: SparkSession, base: str) -> DataFrame:
+    """Normalized phones held by two or more master leads, with first sequence and statuses."""
     return M.master_duplicate_phones(master(spark, base), plan_rules(spark, base))
 
 

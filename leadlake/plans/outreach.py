@@ -27,27 +27,33 @@ DEFAULT_CONFIG = D.DraftConfig()
 
 
 def eligible_leads(spark: SparkSession, base: str) -> DataFrame:
+    """Master leads that may be queued: status exactly ``New`` and a phone of usable length."""
     return O.eligible_leads(master(spark, base)).select("master_seq", "phone")
 
 
 def dial_keys(spark: SparkSession, base: str) -> DataFrame:
+    """A dialable key per eligible lead; keys too short to dial are dropped."""
     return O.dial_keys(O.eligible_leads(master(spark, base))).select("master_seq", "clean_phone")
 
 
 def dedup_dial_key(spark: SparkSession, base: str) -> DataFrame:
+    """The first eligible lead per dial key in master order, so a shared number is contacted once."""
     keyed = O.dial_keys(O.eligible_leads(master(spark, base))).select("master_seq", "clean_phone")
     return O.dedup_dial_key(keyed)
 
 
 def classify_websites(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each master lead has its own website; social, short-link and aggregator URLs are blanked."""
     return O.classify_websites(master(spark, base)).select("master_seq", "has_website", "site")
 
 
 def queue_items(spark: SparkSession, base: str) -> DataFrame:
+    """Deduplicated eligible leads projected to the queue fields, with defaults for gaps."""
     return O.queue_items(master(spark, base))
 
 
 def outreach_queue(spark: SparkSession, base: str, n: int = 10, cap: int = 40) -> DataFrame:
+    """The next outreach batch: the first queue items in master order, with no scoring."""
     q = O.outreach_queue(O.queue_items(master(spark, base)), n, cap)
     return q.select("queue_rank", "master_seq", "business_name", "category", "city", "has_website", "rating",
                     "clean_phone")
@@ -55,14 +61,17 @@ def outreach_queue(spark: SparkSession, base: str, n: int = 10, cap: int = 40) -
 
 def assign_batches(spark: SparkSession, base: str, size: int = 10, start: str = "2027-01-01 00:00:00",
                    every_hours: int = 6) -> DataFrame:
+    """Queue items numbered into fixed-size batches, each with its time slot."""
     return O.assign_batches(O.queue_items(master(spark, base)), size, start, every_hours)
 
 
 def assign_offers(spark: SparkSession, base: str) -> DataFrame:
+    """One of six offers per queued lead, from website presence and category."""
     return D.assign_offers(O.queue_items(master(spark, base))).select("master_seq", "offer")
 
 
 def draft_requests(spark: SparkSession, base: str, cycle_id: str = "cyc0001") -> DataFrame:
+    """One chat-model request per queued lead, as a table to hand to the model service."""
     return D.draft_requests(O.queue_items(master(spark, base)), cycle_id, DEFAULT_CONFIG)
 
 
@@ -77,14 +86,17 @@ def lead_fields(master_df: DataFrame) -> DataFrame:
 
 
 def attach_responses(spark: SparkSession, base: str) -> DataFrame:
+    """Each stored model response paired with its lead, with the generated text pulled out."""
     return D.attach_responses(table(spark, base, "model_responses"), master(spark, base))
 
 
 def sanitize_drafts(spark: SparkSession, base: str, sender: str = DEFAULT_CONFIG.sender) -> DataFrame:
+    """Generated messages repaired: quotes, placeholders, greetings, emoji, punctuation, signature."""
     return D.sanitize_drafts(attach_responses(spark, base), sender)
 
 
 def fallback_drafts(spark: SparkSession, base: str) -> DataFrame:
+    """A template message for each response without generated text, by website presence and category."""
     m = master(spark, base)
     attached = D.attach_responses(table(spark, base, "model_responses"), m)
     return D.fallback_drafts(attached, lead_fields(m).drop("phone"), DEFAULT_CONFIG)
@@ -114,11 +126,13 @@ def draft_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def chat_links(spark: SparkSession, base: str) -> DataFrame:
+    """A chat deep link per draft: the dial key plus the percent-encoded message."""
     d = drafted(table(spark, base, "model_responses"), master(spark, base)).where(F.col("clean_phone").isNotNull())
     return d.select("request_id", D.chat_link("clean_phone", "message").alias("wa_link"))
 
 
 def review_cards(spark: SparkSession, base: str) -> DataFrame:
+    """An HTML card per draft, for a person to review before anything is sent."""
     d = drafted(table(spark, base, "model_responses"), master(spark, base)).where(F.col("clean_phone").isNotNull())
     link = D.chat_link("clean_phone", "message")
     card = D.review_card(D.business_label("business_name"), "category", "city", "rating", "phone", "website",

@@ -29,6 +29,7 @@ MAX_GLYPHS = 10_000
 
 
 def glyph_map(spark: SparkSession, base: str) -> Column:
+    """The directory pages' phone glyph classes as a lookup map (a small, size-checked table)."""
     rows = table(spark, base, "phone_glyphs").select("glyph", "digit").limit(MAX_GLYPHS + 1).collect()
     if len(rows) > MAX_GLYPHS:
         raise ValueError("glyph table is too large to use as a lookup map")
@@ -38,27 +39,33 @@ def glyph_map(spark: SparkSession, base: str) -> Column:
 
 
 def pages(spark: SparkSession, base: str) -> DataFrame:
+    """The stored web pages."""
     return table(spark, base, "web_pages")
 
 
 def flagged(spark: SparkSession, base: str, *kinds: str) -> DataFrame:
+    """Stored pages of the given kinds, parsed once, with the reason each unusable page is set aside."""
     p = pages(spark, base)
     return PG.parse_with_flags(PG.pages_of(p, *kinds) if kinds else p)
 
 
 def flag_unusable_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Stored pages that were blocked or hold no results, with the reason."""
     return PG.flag_unusable_pages(flagged(spark, base, "serp", "cards", "feed"))
 
 
 def extract_places(spark: SparkSession, base: str) -> DataFrame:
+    """One listing per usable place page with a name."""
     return PG.extract_places(flagged(spark, base, "place"))
 
 
 def extract_cards(spark: SparkSession, base: str) -> DataFrame:
+    """Listings from directory result pages, one per named card."""
     return PG.extract_cards(flagged(spark, base, "cards"))
 
 
 def resolve_card_phone(spark: SparkSession, base: str) -> DataFrame:
+    """A phone per directory card, with the method that found it."""
     cards = PG.all_cards(flagged(spark, base, "cards"))
     return PG.resolve_card_phone(cards, glyph_map(spark, base)).select("page_id", "card_index", "phone", "method")
 
@@ -72,44 +79,54 @@ def resolve_website(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extract_hits(spark: SparkSession, base: str) -> DataFrame:
+    """The first ten result blocks of each usable search page, with contacts found before the snippet is cut."""
     hits = PG.extract_hits(flagged(spark, base, "serp"))
     return hits.select("page_id", "hit_index", "title", "url", "snippet", "emails", "phones", "is_linkedin")
 
 
 def extract_emails(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct plausible email addresses in each stored page's raw text."""
     return pages(spark, base).select("page_id", find_emails("html").alias("emails"))
 
 
 def extract_phones(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct Indian mobile numbers in each stored page's raw text."""
     return pages(spark, base).select("page_id", find_phones("html").alias("phones"))
 
 
 def page_contacts(spark: SparkSession, base: str) -> DataFrame:
+    """Emails and phones of each visited business page."""
     return PG.page_contacts(flagged(spark, base, "site")).select("page_id", "url", "emails", "phones")
 
 
 def profile_names(spark: SparkSession, base: str) -> DataFrame:
+    """Which search hits are professional profiles, and the person's name cut from the title."""
     hits = PG.extract_hits(flagged(spark, base, "serp"))
     return PG.profile_names(hits).select("page_id", "hit_index", "is_linkedin", "person_name")
 
 
 def filter_hosts(spark: SparkSession, base: str) -> DataFrame:
+    """Search hits outside the large platforms, leaving pages worth visiting."""
     return PG.filter_hosts(PG.extract_hits(flagged(spark, base, "serp"))).select("page_id", "hit_index", "url", "host")
 
 
 def stamp_provenance(spark: SparkSession, base: str) -> DataFrame:
+    """City, source label, capture time and keyword or cut query of each place, cards and search page."""
     return PG.stamp_provenance(pages(spark, base))
 
 
 def snippet_leads(spark: SparkSession, base: str) -> DataFrame:
+    """Leads from business search hits that show a contact."""
     return S.snippet_leads(PG.extract_hits(flagged(spark, base, "serp")))
 
 
 def profile_leads(spark: SparkSession, base: str) -> DataFrame:
+    """Leads from social-media-manager hits: one per profile hit, other hits fanned out by email."""
     return S.profile_leads(PG.extract_hits(flagged(spark, base, "serp")))
 
 
 def deep_leads(spark: SparkSession, base: str) -> DataFrame:
+    """Leads for business hits without contacts, from the stored visit of the hit's page."""
     hits = PG.extract_hits(flagged(spark, base, "serp"))
     return S.deep_leads(hits, PG.page_contacts(flagged(spark, base, "site"))).select(
         "page_id", "hit_index", "lead_index", "site_page_id", "business_name", "email", "phone", "website", "source")
@@ -142,6 +159,7 @@ def dedup_map_rows(rows: DataFrame) -> DataFrame:
 
 
 def directory_rows(parsed: DataFrame, glyphs: Column) -> DataFrame:
+    """Directory feed rows from parsed directory pages."""
     cards = PG.resolve_card_phone(PG.all_cards(parsed), glyphs).where(F.col("name").isNotNull())
 
     def text(c: str) -> Column:

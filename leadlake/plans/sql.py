@@ -7,26 +7,31 @@ serve as independent checks of the DataFrame jobs.
 from __future__ import annotations
 
 from leadlake.plans.cleaning import (
-    CITY_REACH_SQL, CLEAN_LEADS_SQL, CONTACT_FRESHNESS_SQL, DEDUP_TASK_NAMES_SQL, LATE_ROWS_REPORT_SQL, CLEANING_FUNNEL_SQL, CONTACT_COMPLETENESS_SQL, DAILY_YIELD_SQL, DEDUP_EMAIL_SQL,
-    DEDUP_NAME_CITY_SQL, DEDUP_PHONE_SQL, DUPLICATE_PRESSURE_SQL, FINALIZE_LEADS_SQL, LEADS_BY_CITY_SQL,
-    LEADS_BY_SOURCE_SQL, NORMALIZE_PHONES_SQL, QUALITY_REPORT_SQL, READ_RAW_LEADS_SQL, REQUIRE_CONTACT_SQL,
-    UNION_FEEDS_SQL, VALIDATE_EMAILS_SQL,
+    CITY_REACH_SQL, CLEANING_FUNNEL_SQL, CLEAN_LEADS_SQL, CONTACT_COMPLETENESS_SQL, CONTACT_FRESHNESS_SQL,
+    DAILY_YIELD_SQL, DEDUP_EMAIL_SQL, DEDUP_NAME_CITY_SQL, DEDUP_PHONE_SQL, DEDUP_TASK_NAMES_SQL,
+    DUPLICATE_PRESSURE_SQL, FINALIZE_LEADS_SQL, LATE_ROWS_REPORT_SQL, LEADS_BY_CITY_SQL, LEADS_BY_SOURCE_SQL,
+    NORMALIZE_PHONES_SQL, QUALITY_REPORT_SQL, READ_RAW_LEADS_SQL, REQUIRE_CONTACT_SQL, UNION_FEEDS_SQL,
+    VALIDATE_EMAILS_SQL,
 )
 from leadlake.plans.coverage import (
-    COVERAGE_REPORT_SQL, EXPAND_TARGETS_SQL, STALE_TASKS_SQL, LEAD_YIELD_BY_TASK_SQL, PENDING_TASKS_SQL, PLAN_COVERAGE_SQL,
-    RECORD_COMPLETED_SQL, RESET_GSEARCH_SQL,
+    COVERAGE_REPORT_SQL, EXPAND_TARGETS_SQL, LEAD_YIELD_BY_TASK_SQL, PENDING_TASKS_SQL, PLAN_COVERAGE_SQL,
+    RECORD_COMPLETED_SQL, RESET_GSEARCH_SQL, STALE_TASKS_SQL,
 )
 from leadlake.plans.master import (
-    MARK_CONTACTED_SQL, MASTER_DUPLICATE_PHONES_SQL, MASTER_STATUS_SUMMARY_SQL, NEW_LEADS_SQL, READ_NEW_LEADS_SQL, SYNC_MASTER_SQL, SYNC_REPORT_SQL,
+    MARK_CONTACTED_SQL, MASTER_DUPLICATE_PHONES_SQL, MASTER_STATUS_SUMMARY_SQL, NEW_LEADS_SQL, READ_NEW_LEADS_SQL,
+    SYNC_MASTER_SQL, SYNC_REPORT_SQL,
 )
-from leadlake.plans.pages import EXTRACT_EMAILS_SQL, EXTRACT_PHONES_SQL, STAMP_PROVENANCE_SQL
 from leadlake.plans.outreach import (
-    ASSIGN_BATCHES_SQL, ASSIGN_OFFERS_SQL, CLASSIFY_WEBSITES_SQL, DEDUP_DIAL_KEY_SQL, DIAL_KEYS_SQL, ELIGIBLE_LEADS_SQL,
-    OUTREACH_QUEUE_SQL, QUEUE_ITEMS_SQL,
+    ASSIGN_BATCHES_SQL, ASSIGN_OFFERS_SQL, CLASSIFY_WEBSITES_SQL, DEDUP_DIAL_KEY_SQL, DIAL_KEYS_SQL,
+    ELIGIBLE_LEADS_SQL, OUTREACH_QUEUE_SQL, QUEUE_ITEMS_SQL,
+)
+from leadlake.plans.pages import (
+    EXTRACT_EMAILS_SQL, EXTRACT_PHONES_SQL, STAMP_PROVENANCE_SQL,
 )
 
 
 def check_statements() -> dict[str, str]:
+    """SQL statement (DuckDB dialect) per job name, for checking the jobs over the same stored tables."""
     return {
         "expand_targets": EXPAND_TARGETS_SQL,
         "pending_tasks": PENDING_TASKS_SQL,

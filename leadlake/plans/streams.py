@@ -21,6 +21,7 @@ from leadlake.streaming.pages import stream_page_leads as _stream_page_leads
 
 
 def table_stream(spark: SparkSession, base: str, name: str, files_per_batch: int | None = 1) -> DataFrame:
+    """A stored table read as a stream of its files, ``files_per_batch`` files per micro-batch."""
     schema = table(spark, base, name).schema
     return J.file_stream(spark, base, f"{name}.parquet", schema, files_per_batch)
 
