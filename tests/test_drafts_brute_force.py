@@ -85,3 +85,60 @@ def test_response_kinds_match_plain_python(spark, data_dir, size):
            for r in outreach.attach_responses(spark, folder).collect()}
     assert got == expected
     assert {k for _, k in expected.values()} == {"text", "null", "missing"}
+
+
+# Social, chat, short-link, map, aggregator and app-store hosts that are not a business's own website.
+NOT_A_WEBSITE = ("instagram.com", "facebook.com", "fb.com", "wa.me", "api.whatsapp.com", "whatsapp.com", "youtube.com",
+                 "youtu.be", "twitter.com", "x.com", "linkedin.com", "tiktok.com", "linktr.ee", "linktree.com", "bit.ly",
+                 "g.page", "maps.google.com", "goo.gl", "maps.app.goo.gl", "zomato.com", "swiggy.com", "justdial.com",
+                 "play.google.com", "apps.apple.com")
+
+
+def has_website(site):
+    t = None if site is None else site.strip(WS)
+    return (t is not None and t not in ("", "None", "none", "N/A") and len(t) >= 5
+            and not any(d in t.lower() for d in NOT_A_WEBSITE))
+
+
+def template(lead):
+    if lead is None or not has_website(lead["website"]):
+        return "website"
+    cat = (lead["category"] or "").lower()
+    for name, words in (("food", ("restaurant", "cafe", "bakery", "food", "kitchen")),
+                        ("beauty", ("salon", "spa", "beauty", "parlour"))):
+        if any(w in cat for w in words):
+            return name
+    return "generic"
+
+
+def dial_key(phone):
+    if phone is None:
+        return None
+    p = "".join(ch for ch in phone if ch.isdigit() and ch.isascii() or ch == "+")
+    if p.startswith("+91"):
+        p = p[1:]
+    elif p.startswith("0"):
+        p = "91" + p[1:]
+    elif not p.startswith("91") and len(p) == 10:
+        p = "91" + p
+    return p if len(p) >= 12 else None
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_draft_kinds_templates_and_keys(spark, data_dir, size):
+    folder = os.path.join(data_dir, size)
+    leads = {r["master_seq"]: r for r in pq.read_table(os.path.join(folder, "master_leads.parquet")).to_pylist()}
+    responses = pq.read_table(os.path.join(folder, "model_responses.parquet")).to_pylist()
+    expected = {}
+    for r in responses:
+        tail = r["request_id"].split(":", 1)[1] if ":" in r["request_id"] else ""
+        lead = leads.get(int(tail)) if tail.isdigit() else None
+        kind = "generated" if parse(r["body"])[1] == "text" else "fallback"
+        expected[r["request_id"]] = (kind, None if lead is None else dial_key(lead["phone"]),
+                                     template(lead) if kind == "fallback" else None)
+    drafts = {r["request_id"]: r for r in outreach.draft_messages(spark, folder).collect()}
+    templates = {r["request_id"]: r["template"] for r in outreach.fallback_drafts(spark, folder).collect()}
+    got = {rid: (d["kind"], d["clean_phone"], templates.get(rid)) for rid, d in drafts.items()}
+    assert got == expected
+    assert all(d["message"] for d in drafts.values())
+    assert {t for _, _, t in expected.values()} >= {"website", "generic"}
