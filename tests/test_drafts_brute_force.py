@@ -142,3 +142,50 @@ def test_draft_kinds_templates_and_keys(spark, data_dir, size):
     assert got == expected
     assert all(d["message"] for d in drafts.values())
     assert {t for _, _, t in expected.values()} >= {"website", "generic"}
+
+
+def escape(text):
+    return (text or "").replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;").replace('"', "&quot;")
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_review_cards(spark, data_dir, size):
+    folder = os.path.join(data_dir, size)
+    leads = {r["master_seq"]: r for r in pq.read_table(os.path.join(folder, "master_leads.parquet")).to_pylist()}
+    drafts = {r["request_id"]: r for r in outreach.draft_messages(spark, folder).collect()}
+    links = {r["request_id"]: r["wa_link"] for r in outreach.chat_links(spark, folder).collect()}
+    expected = {}
+    for rid, link in links.items():
+        lead = leads[drafts[rid]["master_seq"]]
+        name = lead["business_name"]
+        name = "Business" if name is None or name.strip(WS) == "" else name
+        site = lead["website"] if has_website(lead["website"]) else ""
+        head = (escape(lead["category"]) or "Business") + " | " + escape(lead["city"])
+        if lead["rating"]:
+            head += " | " + escape(lead["rating"])
+        lines = [f"<b>{escape(name)}</b>", head, escape(lead["phone"]), escape(site) or "None", "",
+                 f"<i>{escape(drafts[rid]['message'])}</i>", "", escape(link)]
+        if lead["google_maps_url"]:
+            lines.append(escape(lead["google_maps_url"]))
+        expected[rid] = "\n".join(lines)
+    got = {r["request_id"]: r["card"] for r in outreach.review_cards(spark, folder).collect()}
+    assert expected and got == expected
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_draft_requests(spark, data_dir, size):
+    folder = os.path.join(data_dir, size)
+    queue = {r["master_seq"]: r for r in outreach.queue_items(spark, folder).collect()}
+    offers = {r["master_seq"]: r["offer"] for r in outreach.assign_offers(spark, folder).collect()}
+    rows = outreach.draft_requests(spark, folder).collect()
+    assert len(rows) == len(queue)
+    for r in rows:
+        q = queue[r["master_seq"]]
+        assert r["request_id"] == f"cyc0001:{r['master_seq']}"
+        assert r["user_content"] == (f"Business: {q['business_name']}\nCategory: {q['category']}\nCity: {q['city']}\n"
+                                     f"Rating: {q['rating']}\nHas website: {q['has_website']}\n"
+                                     f"Offer: {offers[r['master_seq']]}")
+        body = json.loads(r["body"])
+        assert body["stream"] is False
+        assert body["messages"][-1] == {"role": "user", "content": r["user_content"]}
+        assert body["messages"][0]["role"] == "system"
