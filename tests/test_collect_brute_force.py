@@ -1,6 +1,7 @@
-"""The map collection job against a plain-Python composition of its steps:
-listings of place pages, provenance from the stored page, and the first
-listing per trimmed, lowercased name within a task in capture order."""
+"""The map and directory collection jobs against plain-Python compositions of
+their steps: listings or named cards, provenance from the stored page, and for
+maps the first listing per trimmed, lowercased name within a task in capture
+order."""
 
 import os
 
@@ -43,3 +44,23 @@ def test_collect_map_leads(spark, data_dir, scratch, size):
     assert len(got) == len(rows)
     assert len(expected) < len(listings)
     assert got == expected
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_collect_directory_leads(spark, data_dir, scratch, size):
+    folder = os.path.join(data_dir, size)
+    stored = {p["page_id"]: p for p in pq.read_table(
+        os.path.join(folder, "web_pages.parquet"), columns=["page_id", "city", "keyword", "captured_at"]).to_pylist()}
+    phones = {(r["page_id"], r["card_index"]): r["phone"] for r in pages.resolve_card_phone(spark, folder).collect()}
+    expected = {}
+    for c in pages.extract_cards(spark, folder).collect():
+        page = stored[c["page_id"]]
+        expected[(c["page_id"], c["card_index"])] = (
+            c["business_name"], page["keyword"] or "", page["city"] or "", phones[(c["page_id"], c["card_index"])], "",
+            c["address"] or "", c["rating"] or "", "justdial", page["keyword"] or "", iso(page["captured_at"]))
+    rows = pages.collect_directory_leads(spark, folder, out=scratch).collect()
+    got = {(r["page_id"], r["card_index"]): tuple(r[c] for c in (
+        "business_name", "category", "city", "phone", "website", "address", "rating", "source", "search_keyword",
+        "scraped_at")) for r in rows}
+    assert len(got) == len(rows)
+    assert expected and got == expected
