@@ -1,5 +1,5 @@
-"""The map and directory collection jobs against plain-Python compositions of
-their steps: listings or named cards, provenance from the stored page, and for
+"""The collection jobs against plain-Python compositions of their steps:
+listings, named cards or search leads, provenance from the stored page, and for
 maps the first listing per trimmed, lowercased name within a task in capture
 order."""
 
@@ -64,3 +64,28 @@ def test_collect_directory_leads(spark, data_dir, scratch, size):
         "scraped_at")) for r in rows}
     assert len(got) == len(rows)
     assert expected and got == expected
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_collect_search_leads(spark, data_dir, scratch, size):
+    folder = os.path.join(data_dir, size)
+    stored = {p["page_id"]: p for p in pq.read_table(
+        os.path.join(folder, "web_pages.parquet"), columns=["page_id", "city", "query", "captured_at"]).to_pylist()}
+    expected = {}
+    for job in (pages.snippet_leads, pages.profile_leads, pages.deep_leads):
+        for r in job(spark, folder).collect():
+            lead, page = r.asDict(), stored[r["page_id"]]
+            key = (lead["page_id"], lead["hit_index"], lead["lead_index"])
+            assert key not in expected
+            # Page-visit leads carry the search page's city and are never profiles.
+            expected[key] = (lead["business_name"], lead.get("city", page["city"]), lead["email"], lead["phone"],
+                             lead["website"], lead["source"], None if page["query"] is None else page["query"][:100],
+                             lead.get("is_linkedin", "False"), iso(page["captured_at"]))
+    rows = pages.collect_search_leads(spark, folder, out=scratch).collect()
+    got = {(r["page_id"], r["hit_index"], r["lead_index"]): tuple(r[c] for c in (
+        "business_name", "city", "email", "phone", "website", "source", "search_query", "is_linkedin", "scraped_at"))
+        for r in rows}
+    assert len(got) == len(rows)
+    assert {v[5] for v in expected.values()} == {"google_search", "google_search_smm", "google_search_linkedin",
+                                                 "google_search_deep"}
+    assert got == expected
