@@ -208,7 +208,7 @@ def as_dict(value):
     return value
 
 
-@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1", "odd"])
 def test_reader_fields(spark, data_dir, size):
     path = os.path.join(data_dir, size, "web_pages.parquet")
     stored = pq.read_table(path, columns=["page_id", "kind", "html"]).to_pylist()
