@@ -1,0 +1,41 @@
+"""Connected components of a graph given by its links."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A node with very many links is spread over so many tasks.
+SPREAD = 16
+
+
+def _with_lowest(edges: DataFrame) -> DataFrame:
+    """Add ``low``, the smallest neighbour of ``u`` or ``u`` itself, to edges ``u, v``."""
+    low = edges.groupBy("u").agg(F.min("v").alias("low")) \
+        .select("u", F.least("u", "low").alias("low"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("s"))
+    return edges.withColumn("s", F.pmod(F.xxhash64("v"), F.lit(SPREAD)).cast("int")).join(low, ["u", "s"]).drop("s")
+
+
+def _edges(df: DataFrame, u: Column, v: Column) -> DataFrame:
+    return df.select(u.alias("u"), v.alias("v")).where(F.col("u") != F.col("v")).distinct()
+
+
+def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """``node, root`` for every node that has a link; the root is the smallest node it can reach.
+
+    Every round hangs a node's larger neighbours, then its smaller ones, on
+    its smallest neighbour, which turns each component into a star in a
+    number of rounds that grows with the logarithm of its size.
+    """
+    edges = _edges(links, F.greatest(a, b), F.least(a, b)).checkpoint()
+    before = None
+    while True:
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("root")) \
+                .union(edges.select("v", "v").distinct())
+        before = state
+        both = _with_lowest(edges.union(edges.select("v", "u")))
+        larger = _edges(both.where("v > u"), F.col("v"), F.col("low")).checkpoint()
+        smaller = _with_lowest(larger)
+        edges = _edges(smaller.select("v", "low").union(smaller.select("u", "low")), F.col("v"), F.col("low")).checkpoint()
