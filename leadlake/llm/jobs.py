@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.llm import mixing, packing, quality, rows, running, sharding, simhash, toxicity, urlfilter
+from leadlake.llm import mixing, packing, quality, rows, running, sharding, simhash, sketches, toxicity, urlfilter
 from leadlake.operators.ordering import sequence_rows
 from leadlake.sources.tables import table
 
@@ -114,3 +114,22 @@ def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     rows.checkpoints(spark)
     found = simhash.near_duplicate_groups(table(spark, base, "documents").select("doc_id", "text"), "doc_id")
     return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.col("first").alias("component_id"))
+
+
+def fingerprint_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version of it, and how alike they and the next document's are.
+
+    The edited text has its second half replaced by the beginning of the next
+    document in descending order of ids.
+    """
+    texts = table(spark, base, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    paired = sketches.with_next(texts, "doc_id", "text", "next")
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next", F.lit(1), half))
+    cut = paired.withColumn("edited", edited)
+    digests = F.struct(*[sketches.paragraph_digests(F.col(c)).alias(c) for c in ("text", "edited", "next")])
+    found = rows.let(digests, lambda d: F.struct(
+        sketches.fingerprint(d["text"]).alias("fingerprint"), sketches.fingerprint(d["edited"]).alias("edited_fingerprint"),
+        sketches.likeness(d["text"], d["edited"]).alias("near_edited"), sketches.likeness(d["text"], d["next"]).alias("near_next")))
+    return cut.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                      found.alias("found")).select("doc_id", "n_chars", "edited_sha256", "found.*")
