@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.llm import mixing, packing, quality, rows, running, sharding, simhash, sketches, toxicity, urlfilter
+from leadlake.llm import backoff, mixing, packing, quality, rows, running, sharding, simhash, sketches, toxicity, urlfilter
 from leadlake.operators.ordering import sequence_rows
 from leadlake.sources.tables import table
 
@@ -133,3 +133,12 @@ def fingerprint_documents(spark: SparkSession, base: str) -> DataFrame:
         sketches.likeness(d["text"], d["edited"]).alias("near_edited"), sketches.likeness(d["text"], d["next"]).alias("near_next")))
     return cut.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
                       found.alias("found")).select("doc_id", "n_chars", "edited_sha256", "found.*")
+
+
+def score_language(spark: SparkSession, base: str) -> DataFrame:
+    """How well the corpus predicts the words of every document: the mean log score per word."""
+    rows.checkpoints(spark)
+    docs = rows.stored(table(spark, base, "documents"))
+    keyed = docs.select(F.struct("doc_id", rows.row_key(docs).alias("row")).alias("key"), "text")
+    scored = backoff.score_documents(keyed, "key")
+    return scored.select("key.doc_id", "n_words", "log_score")

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from leadlake.llm.rows import let
 
 # Lines longer than this count as several paragraphs.
-PARAGRAPH_CHARS = 128
+PARAGRAPH_CHARS = 256
 PARAGRAPH = rf"[^\n]{{1,{PARAGRAPH_CHARS}}}\n?|\n"
-# Cells of each of the three parts of a table: the published one, then those tried if peeling fails.
-PARTS = (4, 10, 30, 90)
+# Cells of each of the three parts of a table, powers of two: the published one, then those tried if peeling fails.
+PARTS = (4, 8, 32, 128)
 # Digests are dealt into tables by hash, about so many each, to keep tables small.
-TABLE_DIGESTS = 8
+TABLE_DIGESTS = 5
 PEELING_ROUNDS = 12
 
 
@@ -32,34 +32,40 @@ def paragraph_digests(text: Column) -> Column:
 
 def _in_cell(digest: Column, cell: Column, part: int) -> Column:
     """Whether a digest is mixed into a cell: one in each third of the table, chosen by other bits each time."""
-    third = F.floor(cell / part).cast("int")
-    return F.pmod(F.call_function("shiftright", digest, 13 * third), F.lit(part)) == cell % part
+    return F.call_function("shiftright", digest, cell["shift"]).bitwiseAND(F.lit(part - 1)) == cell["slot"]
 
 
-def cells(digests: Column, part: int) -> Column:
+def empty_cells(part: int) -> Column:
+    """A table of ``3 * part`` cells without digests; a cell knows which bits of a digest lead to it."""
+    zero = F.lit(0).cast("long")
+    return F.transform(F.sequence(F.lit(0), F.lit(3 * part - 1)), lambda i: F.struct(
+        F.lit(0).alias("n"), zero.alias("digests"), zero.alias("checks"), (F.floor(i / part) * 13).cast("int").alias("shift"),
+        (i % part).cast("long").alias("slot")))
+
+
+def cells(digests: Column, part: int, empty: Column | None = None) -> Column:
     """The table of ``3 * part`` cells that holds the digests."""
-    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("digests"), F.lit(0).cast("long").alias("checks"))
-    return F.transform(F.sequence(F.lit(0), F.lit(3 * part - 1)), lambda i: F.aggregate(
-        F.filter(digests, lambda d: _in_cell(d, i, part)), empty, lambda s, d: _mixed(s, F.lit(1), d)))
+    return F.transform(empty_cells(part) if empty is None else empty, lambda c: F.aggregate(
+        F.filter(digests, lambda d: _in_cell(d, c, part)), c, lambda s, d: _mixed(s, F.lit(1), d)))
 
 
 def _mixed(cell: Column, n: Column, digest: Column) -> Column:
     return F.struct((cell["n"] + n).alias("n"), cell["digests"].bitwiseXOR(digest).alias("digests"),
-                    cell["checks"].bitwiseXOR(F.xxhash64(digest)).alias("checks"))
+                    cell["checks"].bitwiseXOR(F.xxhash64(digest)).alias("checks"), cell["shift"].alias("shift"), cell["slot"].alias("slot"))
 
 
 def peel(left: Column, right: Column, part: int) -> Column:
     """How many digests two tables differ in, or NULL if the tables are too small to tell."""
     difference = F.zip_with(left, right, lambda a, b: F.struct(
         (a["n"] - b["n"]).alias("n"), a["digests"].bitwiseXOR(b["digests"]).alias("digests"),
-        a["checks"].bitwiseXOR(b["checks"]).alias("checks")))
+        a["checks"].bitwiseXOR(b["checks"]).alias("checks"), a["shift"].alias("shift"), a["slot"].alias("slot")))
 
     def peeled(state: Column, _: Column) -> Column:
         single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["checks"] == F.xxhash64(c["digests"])))
         found = F.array_distinct(F.transform(single, lambda c: F.struct(c["n"].alias("n"), c["digests"].alias("digest"))))
         return let(found, lambda f: F.when(F.size(f) == 0, state).otherwise(F.struct(
-            F.transform(state["cells"], lambda c, i: F.aggregate(f, c, lambda s, x: F.when(
-                _in_cell(x["digest"], i, part), _mixed(s, -x["n"], x["digest"])).otherwise(s))).alias("cells"),
+            F.transform(state["cells"], lambda c: F.aggregate(f, c, lambda s, x: F.when(
+                _in_cell(x["digest"], c, part), _mixed(s, -x["n"], x["digest"])).otherwise(s))).alias("cells"),
             (state["found"] + F.size(f)).alias("found"))))
 
     start = F.struct(difference.alias("cells"), F.lit(0).alias("found"))
@@ -74,19 +80,21 @@ def differing(a: Column, b: Column) -> Column:
     share all their cells, the cell counts of one third give a lower bound.
     """
 
-    def retried(x: Column, y: Column) -> Column:
-        tries = [peel(cells(x, p), cells(y, p), p) for p in PARTS[1:]]
+    def retried(x: Column, y: Column, empty: Column) -> Column:
+        first, *larger = PARTS[1:]
+        tries = [peel(cells(x, first, empty), cells(y, first, empty), first)] + [peel(cells(x, p), cells(y, p), p) for p in larger]
         rest = F.zip_with(cells(x, PARTS[-1]), cells(y, PARTS[-1]), lambda s, t: F.abs(s["n"] - t["n"]))
         return F.coalesce(*tries, F.aggregate(F.slice(rest, 1, PARTS[-1]), F.lit(0), lambda s, n: s + n))
 
     tables = F.ceil(F.greatest(F.size(a), F.size(b), F.lit(1)) / TABLE_DIGESTS).cast("int")
 
-    def dealt(t: Column) -> Column:
+    def dealt(known: Column) -> Column:
+        t = known["tables"]
         mine = lambda digests, i: F.filter(digests, lambda d: F.pmod(F.xxhash64(d, F.lit(3)), t) == i)
         return F.aggregate(F.sequence(F.lit(0), t - 1), F.lit(0), lambda s, i: s + let(
-            F.struct(mine(a, i).alias("a"), mine(b, i).alias("b")), lambda p: retried(p["a"], p["b"])))
+            F.struct(mine(a, i).alias("a"), mine(b, i).alias("b")), lambda p: retried(p["a"], p["b"], known["empty"])))
 
-    return let(tables, dealt)
+    return let(F.struct(tables.alias("tables"), empty_cells(PARTS[1]).alias("empty")), dealt)
 
 
 def likeness(a: Column, b: Column) -> Column:
