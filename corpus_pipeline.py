@@ -16,6 +16,7 @@ from leadlake.sources.tables import table
 STAGES = [
     ("toxicity", stages.drop_toxic),
     ("near-duplicates", stages.drop_near_duplicates),
+    ("repeated passages", stages.cut_repeated_passages),
     ("mixing", stages.mix),
     ("packing", stages.pack),
 ]
@@ -25,7 +26,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed sequences of all documents that the stages keep."""
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = work_dir(spark, name)
+        path = work_dir(spark, name.replace(" ", "-"))
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

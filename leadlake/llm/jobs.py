@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.llm import backoff, mixing, packing, quality, rows, running, sharding, simhash, sketches, toxicity, urlfilter
+from leadlake.llm import backoff, mixing, packing, passages, quality, rows, running, sharding, simhash, sketches, toxicity, urlfilter
 from leadlake.operators.ordering import sequence_rows
 from leadlake.sources.tables import table
 
@@ -142,3 +142,20 @@ def score_language(spark: SparkSession, base: str) -> DataFrame:
     keyed = docs.select(F.struct("doc_id", rows.row_key(docs).alias("row")).alias("key"), "text")
     scored = backoff.score_documents(keyed, "key")
     return scored.select("key.doc_id", "n_words", "log_score")
+
+
+# The place of documents without an id in the reading order.
+UNNAMED = (1 << 63) - 1
+
+
+def in_reading_order(docs: DataFrame) -> DataFrame:
+    """``row, place, text`` of a ``rows.stored`` table, ``place`` being the ``doc_id``; documents without one come last."""
+    return docs.select(F.xxhash64(rows.row_key(docs)).alias("row"), F.coalesce("doc_id", F.lit(UNNAMED)).alias("place"), "text")
+
+
+def remove_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes or more that occur earlier."""
+    rows.checkpoints(spark)
+    cut = passages.remove_repeats(in_reading_order(rows.stored(table(spark, base, "documents"))))
+    return cut.select(F.when(F.col("place") != UNNAMED, F.col("place")).alias("doc_id"), "n_bytes", "n_removed", "n_spans",
+                      F.sha2("kept", 256).alias("kept_sha256"))

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.llm import jobs, packing, rows, simhash, toxicity
+from leadlake.llm import jobs, packing, passages, rows, simhash, toxicity
 from leadlake.sources.tables import table
 
 
@@ -33,6 +33,29 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
     return docs.join(again, rows.row_key(docs) == F.col("_again"), "left_anti")
 
 
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Documents without passages that occur earlier; those of which nothing is left go.
+
+    Half characters at a cut are dropped, too.  ``n_chars``, where there is one, is counted again.
+    """
+    rows.checkpoints(spark)
+    docs = rows.stored(docs)
+    cut = passages.remove_repeats(jobs.in_reading_order(docs)).where("n_removed = 0 OR n_removed < n_bytes") \
+        .select(F.col("row").alias("_row"), F.col("place").alias("_place"), F.col("n_removed").alias("_removed"),
+                F.when(F.col("n_removed") > 0, clean_text("kept")).alias("_kept"))
+    same = (F.xxhash64(rows.row_key(docs)) == F.col("_row")) & (F.coalesce("doc_id", F.lit(jobs.UNNAMED)) == F.col("_place"))
+    whole = docs.join(cut, same)
+    text = F.when(F.col("_removed") > 0, F.col("_kept")).otherwise(F.col("text"))
+    changed = {"text": text, "n_chars": F.when(F.col("_removed") > 0, F.length("_kept")).otherwise(F.col("n_chars"))
+               if "n_chars" in docs.columns else None}
+    return whole.select(*[changed[c].cast(docs.schema[c].dataType).alias(c) if c in changed else F.col(f"`{c}`") for c in docs.columns])
+
+
+def clean_text(kept: str) -> Column:
+    """Text of bytes that may begin or end within a character."""
+    return F.translate(F.make_valid_utf8(F.col(kept).cast("string")), "\ufffd", "")
+
+
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents in training order, each as often as the mix of sources takes it."""
     rows.checkpoints(spark)
