@@ -99,6 +99,16 @@ def repeated_runs(group: pd.DataFrame) -> pd.DataFrame:
                          "length": [f[2] for f in found]})
 
 
+def later_copies(docs: DataFrame) -> DataFrame:
+    """The whole text, as bytes to remove, of every document whose text an earlier one has."""
+    size = F.octet_length("text").cast("long")
+    texts = docs.where(size >= LENGTH).select("row", "place", F.unhex(F.md5("text")).alias("digest"), size.alias("length")).checkpoint()
+    firsts = texts.groupBy("digest").agg(F.min(F.struct("place", "row")).alias("first"), F.count(F.lit(1)).alias("n")) \
+        .where("n > 1").select("digest", "first").checkpoint()
+    return texts.join(firsts, "digest").where(F.struct("place", "row") != F.col("first")) \
+        .select("row", "place", F.lit(0).cast("long").alias("start"), "length")
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``row, place, kept, n_bytes, n_removed, n_spans`` of every document: its text without bytes in repeated runs.
 
@@ -110,14 +120,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, places, hashes, starts = [], [], [], []
-            for row, place, text in zip(batch.column("row").to_pylist(), batch.column("place").to_pylist(), batch.column("text")):
+            rows, texts, hashes, starts = [], [], [], []
+            for row, whole, text in zip(batch.column("row").to_pylist(), batch.column("whole").to_pylist(), batch.column("text")):
                 for hashed, first, _ in anchors(np.frombuffer((text.as_py() or "").encode(), np.uint8)):
-                    for column, value in ((rows, np.full(len(first), row)), (places, np.full(len(first), place)),
+                    for column, value in ((rows, np.full(len(first), row)), (texts, np.full(len(first), whole)),
                                           (hashes, hashed), (starts, first)):
                         column.append(value)
-            columns = [np.concatenate(c) if c else np.zeros(0, np.int64) for c in (rows, places, hashes, starts)]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["row", "place", "anchor", "start"])
+            columns = [np.concatenate(c) if c else np.zeros(0, np.int64) for c in (rows, texts, hashes, starts)]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["row", "whole", "anchor", "start"])
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,15 +157,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("place"), pa.array(out[0], pa.binary()), *[pa.array(c, pa.int64()) for c in out[1:]]],
                                              ["row", "place", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    found = docs.mapInArrow(anchor_rows, "row long, place long, anchor long, start long")
-    again = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    wanted = found.join(again, "anchor").groupBy("row", "place").agg(F.collect_list("start").alias("starts"), F.count(F.lit(1)).alias("n")).checkpoint()
+    found = docs.withColumn("whole", F.xxhash64("text")).mapInArrow(anchor_rows, "row long, whole long, anchor long, start long")
+    # An anchor in the same place of equal texts is no news: copies are dealt with as a whole.
+    at = F.struct("whole", "start")
+    again = found.groupBy("anchor").agg(F.min(at).alias("least"), F.max(at).alias("most")).where("least != most").select("anchor")
+    wanted = found.join(again, "anchor").groupBy("row").agg(F.collect_list("start").alias("starts"), F.count(F.lit(1)).alias("n")).checkpoint()
     tasks = max(1, math.ceil((wanted.agg(F.sum("n")).first()[0] or 0) / TASK_ANCHORS))
-    around = docs.join(wanted.drop("n"), ["row", "place"]).select("row", "place", "text", "starts") \
+    around = docs.join(wanted.drop("n"), "row").select("row", "place", "text", "starts") \
         .mapInArrow(surroundings, "row long, place long, anchor long, start long, around binary")
     spans = around.withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(tasks))) \
         .groupBy("task").applyInPandas(repeated_runs, "row long, place long, start long, length long")
-    removed = spans.groupBy("row", "place").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    removed = spans.unionByName(later_copies(docs)).groupBy("row", "place").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     return docs.join(removed, ["row", "place"], "left").select("row", "place", "text", "spans") \
         .mapInArrow(cut, "row long, place long, kept binary, n_bytes long, n_removed long, n_spans long")
 
