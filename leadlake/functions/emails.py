@@ -13,6 +13,9 @@ from leadlake.functions.text import col_of, utrim
 
 # Address shape used both to find and to validate addresses.
 EMAIL_PATTERN = r"[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9-.]+"
+# The same shape for searching: a match starts where a run of its characters
+# does, and the run is never given back, so long unbroken text costs linear time.
+SEARCH_PATTERN = r"(?:\G|(?<![a-zA-Z0-9_.+-]))[a-zA-Z0-9_.+-]++@[a-zA-Z0-9-]+\.[a-zA-Z0-9-.]+"
 VALID_EMAIL = r"^[a-z0-9_.+-]+@[a-z0-9-]+\.[a-z0-9-.]+$"
 
 # Substrings that mark a stored address as a placeholder or a system address.
@@ -56,6 +59,6 @@ def plausible_found_email(e: Column) -> Column:
 
 def find_emails(text: Column | str) -> Column:
     """Distinct plausible addresses in ``text``, lowercased, in order of first occurrence."""
-    found = F.regexp_extract_all(F.coalesce(col_of(text), F.lit("")), F.lit(EMAIL_PATTERN), 0)
+    found = F.regexp_extract_all(F.coalesce(col_of(text), F.lit("")), F.lit(SEARCH_PATTERN), 0)
     cleaned = F.transform(found, lambda m: F.rtrim(F.lower(m), F.lit(".")))
     return F.array_distinct(F.filter(cleaned, plausible_found_email))

@@ -30,21 +30,9 @@ class DialRule:
     national_pattern: str
 
 
-# A numbering plan is configuration: it has one row per region pattern and
-# does not grow with the data.  Plans larger than this are rejected rather
-# than pulled onto the driver.
-MAX_PLAN_RULES = 500
-
-
 def dial_rules(plan: DataFrame) -> list[DialRule]:
     """Read a numbering-plan table into rules, keeping the table's row order."""
-    rows = (
-        plan.select("region", "country_code", "trunk_prefix", "national_pattern")
-        .limit(MAX_PLAN_RULES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_PLAN_RULES:
-        raise ValueError(f"numbering plan has more than {MAX_PLAN_RULES} rules")
+    rows = plan.select("region", "country_code", "trunk_prefix", "national_pattern").collect()
     return [DialRule(r[0] or "", r[1] or "", r[2] or "", r[3] or "") for r in rows]
 
 

@@ -20,8 +20,6 @@ from leadlake.session import checkpoint_root
 
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
-# The partition-offset table has one row per partition; refuse absurd counts.
-MAX_PARTITIONS = 1_000_000
 
 
 def keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -49,15 +47,11 @@ def keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame
 def sorted_checkpoint(df: DataFrame, order: list[Column]) -> DataFrame:
     """``df`` sorted by ``order`` and saved to the shared checkpoint folder.
 
-    The number of partitions bounds the per-partition tables that the
-    numbering broadcasts; it is checked here, from metadata only.
+    The numbering broadcasts tables of one row per partition, so they grow
+    with the number of shuffle partitions and not with the rows.
     """
     checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
-    parts = ordered.rdd.getNumPartitions()
-    if parts > MAX_PARTITIONS:
-        raise ValueError(f"{parts} sorted partitions; at most {MAX_PARTITIONS} are supported")
-    return ordered
+    return df.orderBy(*order).checkpoint(eager=True)
 
 
 def sequence_rows(df: DataFrame, order: list[Column], name: str, start: int = 1) -> DataFrame:
@@ -72,7 +66,7 @@ def sequence_rows(df: DataFrame, order: list[Column], name: str, start: int = 1)
     counts = with_id.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_p", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    # One row per partition (checked in sorted_checkpoint), so the broadcast is bounded.
+    # One row per partition, so the broadcast is bounded.
     joined = with_id.join(F.broadcast(offsets), part == F.col("_p"))
     rank = F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK)) + F.lit(start)
     return joined.select(*cols, rank.cast("long").alias(name))

@@ -100,7 +100,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
                     row.update({"parse_error": None, **{f.name: parsed.get(f.name) for f in PARSED_FIELDS[1:]}})
                 except Exception as exc:
                     row.update({f.name: None for f in PARSED_FIELDS})
-                    row["parse_error"] = f"{type(exc).__name__}: {exc}"[:500]
+                    row["parse_error"] = f"{type(exc).__name__}: {exc}"
                 rows.append(row)
             yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlake.functions.phones import DialRule, dial_rules
+from leadlake.sources import sinks
 from leadlake.sources.tables import feed_paths, read_raw_leads, table
 
 # Parameters of a cleaning run; jobs take them as arguments so runs repeat exactly.
@@ -25,3 +26,9 @@ def raw_leads(spark: SparkSession, base: str) -> DataFrame:
 def master(spark: SparkSession, base: str) -> DataFrame:
     """The stored master lead table."""
     return table(spark, base, "master_leads")
+
+
+def master_for(spark: SparkSession, base: str, root: str, run_id: str) -> tuple[DataFrame, bool]:
+    """The master as runs before ``run_id`` left it under ``root``, and True; the stored one and False if there were none."""
+    path = sinks.version_before(spark, root, run_id)
+    return (spark.read.parquet(path), True) if path else (master(spark, base), False)

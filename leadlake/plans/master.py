@@ -11,7 +11,7 @@ from leadlake.operators import master as M
 from leadlake.operators import outreach as O
 from leadlake.operators import cleaning as C
 from leadlake.plans.cleaning import CLEAN_LEADS_SQL, survivors
-from leadlake.plans.inputs import DEFAULT_RUN_DATE, master, plan_rules
+from leadlake.plans.inputs import DEFAULT_RUN_DATE, master, master_for, plan_rules
 from leadlake.session import work_dir
 from leadlake.sources import sinks
 from leadlake.sources.tables import table
@@ -28,10 +28,15 @@ def new_leads(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE)
     return fresh.select("feed", "row_id", "phone", "email")
 
 
-def numbered_new_leads(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """New leads numbered after the master's largest sequence number, in cascade order."""
-    old = master(spark, base)
-    fresh = M.new_leads(survivors(spark, base, run_date, carry=None), old)
+def numbered_new_leads(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE,
+                       old: DataFrame | None = None, continued: bool = False) -> DataFrame:
+    """New leads numbered after the largest sequence number of ``old`` (the stored master), in cascade order.
+
+    A master that earlier runs continued also knows leads without phone and
+    email, by name and place, so they aren't added again.
+    """
+    old = master(spark, base) if old is None else old
+    fresh = M.new_leads(survivors(spark, base, run_date, carry=None), old, use_fallback_key=continued)
     return M.number_new_leads(fresh, old, C.output_order())
 
 
@@ -41,13 +46,13 @@ def sync_master(spark: SparkSession, base: str, run_id: str = "run0001", run_dat
     a new master version is written (the one read is never overwritten), and
     the sync counts are written beside it.  Returns the appended rows."""
     out = out or work_dir(spark, "sync")
-    old = master(spark, base)
+    old, continued = master_for(spark, base, f"{out}/master", run_id)
     # New leads are numbered straight in the cascade's final order, which is
     # the clean snapshot's lead_rank order; the survivors are kept while the
     # job runs because the report counts them too.
     clean = survivors(spark, base, run_date, carry=None).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        numbered = M.number_new_leads(M.new_leads(clean, old), old, C.output_order())
+        numbered = M.number_new_leads(M.new_leads(clean, old, use_fallback_key=continued), old, C.output_order())
         added = M.sync_rows(numbered)
         sinks.append_master(old, added, f"{out}/master", run_id)
         sinks.write_version(M.sync_report(old, clean, added), f"{out}/report", run_id)
@@ -67,8 +72,8 @@ def append_master(spark: SparkSession, base: str, run_id: str = "run0001", run_d
                   out: str | None = None) -> DataFrame:
     """The master version after appending this run's new leads (idempotent per run id)."""
     out = out or work_dir(spark, "append-master")
-    old = master(spark, base)
-    added = M.sync_rows(numbered_new_leads(spark, base, run_date))
+    old, continued = master_for(spark, base, f"{out}/master", run_id)
+    added = M.sync_rows(numbered_new_leads(spark, base, run_date, old, continued))
     version = sinks.append_master(old, added, f"{out}/master", run_id)
     return version.select("master_seq", "business_name", "city", "phone", "email", "status")
 

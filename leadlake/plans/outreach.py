@@ -18,7 +18,7 @@ from leadlake.functions.phones import dial_key
 from leadlake.functions.text import utrim
 from leadlake.operators import drafts as D
 from leadlake.operators import outreach as O
-from leadlake.plans.inputs import master
+from leadlake.plans.inputs import master, master_for
 from leadlake.session import work_dir
 from leadlake.sources import sinks
 from leadlake.sources.tables import table
@@ -177,7 +177,8 @@ def run_cycle(master_df: DataFrame, responses: DataFrame, cycle_id: str, outbox_
 def outreach_cycle(spark: SparkSession, base: str, cycle_id: str = "cyc0001", out: str | None = None) -> DataFrame:
     """One cycle over the stored master and responses; returns the cycle's drafts."""
     out = out or work_dir(spark, "outreach")
-    drafts_df, _ = run_cycle(master(spark, base), table(spark, base, "model_responses"), cycle_id,
+    current, _ = master_for(spark, base, f"{out}/master", cycle_id)
+    drafts_df, _ = run_cycle(current, table(spark, base, "model_responses"), cycle_id,
                              f"{out}/outbox", f"{out}/master")
     return drafts_df.select("master_seq", "queue_rank", "request_id", "clean_phone", "message", "wa_link")
 

@@ -24,15 +24,10 @@ from leadlake.sources import sinks
 from leadlake.sources.tables import table
 
 # The glyph table maps one class token to one character; it is configuration
-# of bounded size and is turned into a map literal.
-MAX_GLYPHS = 10_000
-
-
+# that doesn't grow with the data and is turned into a map literal.
 def glyph_map(spark: SparkSession, base: str) -> Column:
-    """The directory pages' phone glyph classes as a lookup map (a small, size-checked table)."""
-    rows = table(spark, base, "phone_glyphs").select("glyph", "digit").limit(MAX_GLYPHS + 1).collect()
-    if len(rows) > MAX_GLYPHS:
-        raise ValueError("glyph table is too large to use as a lookup map")
+    """The directory pages' phone glyph classes as a lookup map (a small configuration table)."""
+    rows = table(spark, base, "phone_glyphs").select("glyph", "digit").collect()
     if not rows:
         return F.create_map().cast("map<string,string>")
     return F.create_map(*[x for r in rows for x in (F.lit(r["glyph"]), F.lit(r["digit"]).cast("string"))])

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from leadlake.operators import coverage as V
 from leadlake.plans.inputs import DEFAULT_RUN_DATE, master, plan_rules
 from leadlake.plans.pages import glyph_map
-from leadlake.session import work_dir
-from leadlake.sources.tables import FEEDS, table
+from leadlake.session import is_folder, work_dir
+from leadlake.sources.tables import FEEDS, table, table_path
 from leadlake.streaming import jobs as J
 from leadlake.streaming.pages import stream_page_leads as _stream_page_leads
 
@@ -23,7 +23,10 @@ from leadlake.streaming.pages import stream_page_leads as _stream_page_leads
 def table_stream(spark: SparkSession, base: str, name: str, files_per_batch: int | None = 1) -> DataFrame:
     """A stored table read as a stream of its files, ``files_per_batch`` files per micro-batch."""
     schema = table(spark, base, name).schema
-    return J.file_stream(spark, base, f"{name}.parquet", schema, files_per_batch)
+    path = table_path(base, name)
+    # Large tables are folders of files, small ones a single file.
+    folder, pattern = (path, "*") if is_folder(spark, path) else (base, f"{name}.parquet")
+    return J.file_stream(spark, folder, pattern, schema, files_per_batch)
 
 
 def stream_first_seen(spark: SparkSession, base: str, delay: str = "24 hours", out: str | None = None) -> DataFrame:

@@ -83,6 +83,16 @@ def latest_version(spark: SparkSession, root: str, key: str = "version") -> str
     return done[-1][1] if done else None
 
 
+def version_before(spark: SparkSession, root: str, value: str, key: str = "version") -> str | None:
+    """Path of the newest finished version under ``root`` that sorts before ``value``.
+
+    A run that continues from it finds the same state when it is repeated,
+    even if its own version was written before it stopped.
+    """
+    done = [path for v, path in finished_versions(spark, root, key) if v < value]
+    return done[-1] if done else None
+
+
 def write_version(df: DataFrame, root: str, value: str | int, key: str = "version", fmt: str = "parquet") -> str:
     """Write ``df`` as version ``value`` unless that version already finished; return its path.
 

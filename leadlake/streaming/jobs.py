@@ -142,7 +142,8 @@ def stream_ingest(streams: dict[str, DataFrame], master: DataFrame, rules: list[
             return
         write_batch(batch, history_root, batch_id)
         history = read_batches(spark, history_root, history_schema)
-        current_path = sinks.latest_version(spark, master_root)
+        # Not the newest version: a batch replayed after a stop may have written its own already.
+        current_path = sinks.version_before(spark, master_root, version)
         current = spark.read.parquet(current_path) if current_path else master
         clean = C.cleaned_survivors(history, rules, run_date)
         fresh = M.new_leads(clean, current, use_fallback_key=True)
