@@ -3,30 +3,89 @@
 The score of a word is its share of what follows its context in the corpus.
 Where the corpus holds the n-gram only once, which is no evidence, the context
 is shortened by a word at a fixed discount.
+
+Scores are worked out once for each different n-gram.  Only then does the
+table of scores meet the n-grams of the documents, in a single join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from collections.abc import Iterator
 
-from leadlake.llm.rows import let, word_array
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 DISCOUNT = 0.4
 MIN_COUNT = 2
+MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def gram_hashes(text: str | None, order: int) -> list[np.ndarray]:
+    """For every word of a text: its hash, then those of the n-grams of two and more words that end with it.
+
+    Words are lower-cased and end at ASCII white space; before the first one stand empty words.
+    """
+    words = (text or "").lower().encode().split()
+    known = {w: xxhash.xxh64_intdigest(w) for w in {b"", *words}}
+    hashes = np.fromiter((known[w] for w in [b""] * (order - 1) + words), np.uint64, len(words) + order - 1)
+    grams = [hashes[order - 1:]]
+    for back in range(1, order):
+        mixed = (grams[-1] ^ (grams[-1] >> np.uint64(29))) * MIX
+        grams.append(mixed + hashes[order - 1 - back:len(hashes) - back])
+    return grams
+
+
+def gram_rows(docs: DataFrame, key: str, order: int) -> DataFrame:
+    """``key, times, gram1, context2, gram2..``: the different longest n-grams of each document and how often it has them.
+
+    ``gram1`` is the word, ``gram2`` the word with the one before it, and
+    ``context2`` what comes before the word in ``gram2``.
+    """
+    names = ["gram1", *[f"{kind}{n}" for n in range(2, order + 1) for kind in ("context", "gram")]]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, text in enumerate(batch.column("text")):
+                grams = gram_hashes(text.as_py(), order)
+                _, first, times = np.unique(grams[-1], return_index=True, return_counts=True)
+                # The context of a word is the n-gram that ends with the word before it.
+                before = [np.append(_start(n), g[:-1])[:len(g)] for n, g in enumerate(grams[:-1], 1)]
+                columns = [grams[0], *[c for n in range(1, order) for c in (before[n - 1], grams[n])]]
+                keys = batch.column(key).take(pa.array(np.full(len(first), at)))
+                yield pa.RecordBatch.from_arrays([keys, pa.array(times), *[pa.array(c[first].view(np.int64)) for c in columns]],
+                                                 [key, "times", *names])
+
+    types = ", ".join(f"{n} long" for n in ["times", *names])
+    return docs.select(key, "text").mapInArrow(rows, f"`{key}` {docs.schema[key].dataType.simpleString()}, {types}")
 
 
-def exploded_words(docs: DataFrame, key: str, order: int) -> DataFrame:
-    """A row for each word: ``key``, the hash ``word`` and ``context1..``, hashes of the one and more words before it."""
-    start = F.array_repeat(F.lit(""), order - 1)
+def _start(n: int) -> np.ndarray:
+    """The n-gram of ``n`` empty words, which stand before a text."""
+    gram = word = np.array([xxhash.xxh64_intdigest(b"")], np.uint64)
+    for _ in range(n - 1):
+        gram = (gram ^ (gram >> np.uint64(29))) * MIX + word
+    return gram
 
-    def placed(w):
-        contexts = lambda i: [F.xxhash64(*[w[i - back] for back in range(1, n + 1)]).alias(f"context{n}") for n in range(1, order)]
-        return F.when(F.size(w) >= order, F.transform(F.sequence(F.lit(order - 1), F.size(w) - 1), lambda i: F.struct(
-            F.xxhash64(w[i]).alias("word"), *contexts(i))))
 
-    words = F.concat(start, word_array(F.lower(F.coalesce("text", F.lit("")))))
-    return docs.select(key, F.inline(let(words, placed)))
+def gram_scores(grams: DataFrame, order: int) -> DataFrame:
+    """``gram, log``: the backed-off log score of every different longest n-gram."""
+    names = [c for c in grams.columns if c.startswith(("gram", "context"))]
+    longest = f"gram{order}"
+    counts = grams.groupBy(longest).agg(F.sum("times").alias("n"), *[F.first(c).alias(c) for c in names if c != longest]).checkpoint()
+    total = counts.agg(F.sum("n")).first()[0] or 1
+    log = F.log(F.col("n") / F.lit(float(total)))
+    scores = counts.groupBy("gram1").agg(F.sum("n").alias("n")).select("gram1", log.alias("log"))
+    for n in range(2, order + 1):
+        shorter, gram, context = f"gram{n - 1}", f"gram{n}", f"context{n}"
+        known = counts.groupBy(gram).agg(F.sum("n").alias("n"), F.first(context).alias(context), F.first(shorter).alias(shorter))
+        follows = known.groupBy(context).agg(F.sum("n").alias("all"))
+        share = F.when(F.col("n") >= MIN_COUNT, F.log(F.col("n") / F.col("all")))
+        scores = known.join(follows, context).join(scores, shorter) \
+            .select(gram, F.coalesce(share, F.col("log") + F.log(F.lit(DISCOUNT))).alias("log"))
+    return scores.select(F.col(longest).alias("gram"), "log")
 
 
 def score_documents(docs: DataFrame, key: str, order: int = 2) -> DataFrame:
@@ -35,28 +94,8 @@ def score_documents(docs: DataFrame, key: str, order: int = 2) -> DataFrame:
     ``key`` is unique and not NULL.  Every n-gram of every text counts.  A
     word that occurs once in the corpus scores as a single occurrence does.
     """
-    words = exploded_words(docs, key, order)
-    total = words.count()
-    left, parts = words.withColumn("times", F.lit(1).cast("long")), []
-    for n in range(order - 1, 0, -1):
-        context = f"context{n}"
-        counts = words.groupBy(context, "word").agg(F.count(F.lit(1)).alias("n"))
-        shares = counts.withColumn("all", F.sum("n").over(Window.partitionBy(context))).where(F.col("n") >= MIN_COUNT) \
-            .select(context, "word", F.log(F.col("n") / F.col("all")).alias("log"))
-        joined = left.join(shares, [context, "word"], "left")
-        found = F.col("log").isNotNull()
-        shorter = [f"context{i}" for i in range(1, n)]
-        discount = F.log(F.lit(DISCOUNT))
-        # One pass: what was found is summed up, the rest goes on with a shorter context.
-        summed = joined.groupBy(key, *[F.when(~found, F.col(c)).alias(c) for c in ["word", *shorter]]).agg(
-            F.sum("times").alias("times"), F.sum(F.coalesce("log", discount) * F.col("times")).alias("sum")).checkpoint()
-        parts.append(summed.groupBy(key).agg(F.sum("sum").alias("sum"), F.sum(F.when(F.col("word").isNull(), F.col("times"))).alias("done")))
-        left = summed.where("word IS NOT NULL").drop("sum")
-    single = words.groupBy("word").agg(F.log(F.count(F.lit(1)) / F.lit(float(max(1, total)))).alias("log"))
-    parts.append(left.join(single, "word").groupBy(key).agg(F.sum(F.col("log") * F.col("times")).alias("sum"), F.sum("times").alias("done")))
-    sums = parts[0]
-    for part in parts[1:]:
-        sums = sums.unionByName(part)
-    sums = sums.groupBy(key).agg(F.sum("sum").alias("sum"), F.sum("done").alias("n_words"))
+    grams = gram_rows(docs, key, order)
+    scored = grams.select(key, "times", F.col(f"gram{order}").alias("gram")).join(gram_scores(grams, order), "gram")
+    sums = scored.groupBy(key).agg(F.sum(F.col("log") * F.col("times")).alias("sum"), F.sum("times").alias("n_words"))
     return docs.select(key).join(sums, key, "left").select(
         key, F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"), (F.col("sum") / F.col("n_words")).alias("log_score"))
