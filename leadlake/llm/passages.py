@@ -9,7 +9,9 @@ anchor, and a suffix array of the different ones puts equal runs side by side.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -62,16 +64,22 @@ def anchors(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
 def repeated_runs(group: pd.DataFrame) -> pd.DataFrame:
     """The runs among the surroundings of some anchors that also start earlier: the bytes to remove.
 
-    Equal surroundings are looked at once: all but the earliest are repeats throughout.
+    Equal surroundings are looked at once: all but the earliest are repeats throughout.  Those without bytes were
+    found to be such repeats before.  Runs are only equal around equal anchors, so the suffix array is built of the
+    anchors that have different surroundings.
     """
-    group = group.sort_values(["place", "row", "start"])
+    known = group[group["around"].isna()]
+    group = group[group["around"].notna()].sort_values(["place", "row", "start"])
     found, different = [], {}
     for number, around in enumerate(group["around"]):
         if around in different:
             found.append((number, 0, len(around)))
         else:
             different[around] = number
-    if len(different) > 1:
+    anchor = group["anchor"].to_numpy()
+    kinds = Counter(anchor[number] for number in different.values())
+    different = {around: number for around, number in different.items() if kinds[anchor[number]] > 1}
+    if different:
         joined = b"".join(different)
         sizes = np.fromiter(map(len, different), np.int64, len(different))
         begins = np.cumsum(sizes) - sizes
@@ -95,8 +103,10 @@ def repeated_runs(group: pd.DataFrame) -> pd.DataFrame:
                 own = part[owner[part] == whose]
                 found.append((numbers[whose], own[0] - begins[whose], own[-1] - own[0] + LENGTH))
     rows = group.iloc[[f[0] for f in found]]
-    return pd.DataFrame({"row": rows["row"].to_numpy(), "place": rows["place"].to_numpy(), "start": rows["start"].to_numpy() + [f[1] for f in found],
-                         "length": [f[2] for f in found]})
+    runs = pd.DataFrame({"row": rows["row"].to_numpy(), "place": rows["place"].to_numpy(),
+                         "start": rows["start"].to_numpy() + np.array([f[1] for f in found], np.int64),
+                         "length": np.array([f[2] for f in found], np.int64)})
+    return pd.concat([known[["row", "place", "start", "length"]], runs])
 
 
 def later_copies(docs: DataFrame) -> DataFrame:
@@ -131,25 +141,32 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: tuple[list, ...] = ([], [], [], [], [])
+            around = []
             for row, place, text, wanted in zip(batch.column("row").to_pylist(), batch.column("place").to_pylist(),
                                                 batch.column("text"), batch.column("starts")):
                 data = text.as_py().encode()
                 wanted = wanted.values.to_numpy()
                 for hashed, first, last in anchors(np.frombuffer(data, np.uint8)):
                     for i in np.flatnonzero(np.isin(first, wanted)):
-                        for column, value in zip(columns, (row, place, hashed[i], first[i], data[first[i]:last[i] + LENGTH])):
-                            column.append(value)
-            types = (*[pa.int64()] * 4, pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["row", "place", "anchor", "start", "around"])
+                        around.append((place, row, int(first[i]), int(hashed[i]), data[first[i]:last[i] + LENGTH]))
+            # Of equal surroundings only the earliest need to travel with their bytes.
+            around.sort(key=itemgetter(0, 1, 2))
+            seen: set[bytes] = set()
+            sent = []
+            for *_, run in around:
+                sent.append(None if run in seen else run)
+                seen.add(run)
+            columns = [[a[i] for a in around] for i in (1, 0, 3, 2)] + [[len(a[4]) for a in around]]
+            yield pa.RecordBatch.from_arrays([*[pa.array(c, pa.int64()) for c in columns], pa.array(sent, pa.binary())],
+                                             ["row", "place", "anchor", "start", "length", "around"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: tuple[list, ...] = ([], [], [], [])
-            for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist()):
+            for place, text, spans in zip(batch.column("place").to_pylist(), batch.column("text"), batch.column("spans").to_pylist()):
                 data = (text.as_py() or "").encode()
                 kept, at, gone, n = [], 0, 0, 0
-                for begin, end in merged(spans or []):
+                for begin, end in merged([s for s in spans or [] if s["place"] == place]):
                     kept.append(data[at:begin])
                     at, gone, n = end, gone + end - begin, n + 1
                 for column, value in zip(out, (b"".join([*kept, data[at:]]), len(data), gone, n)):
@@ -158,17 +175,23 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                                              ["row", "place", "kept", "n_bytes", "n_removed", "n_spans"])
 
     found = docs.withColumn("whole", F.xxhash64("text")).mapInArrow(anchor_rows, "row long, whole long, anchor long, start long")
-    # An anchor in the same place of equal texts is no news: copies are dealt with as a whole.
-    at = F.struct("whole", "start")
+    # An anchor in the same place of equal texts is no news: later copies go as a whole, and the first one stands for them.
+    at = F.xxhash64("whole", "start")
     again = found.groupBy("anchor").agg(F.min(at).alias("least"), F.max(at).alias("most")).where("least != most").select("anchor")
-    wanted = found.join(again, "anchor").groupBy("row").agg(F.collect_list("start").alias("starts"), F.count(F.lit(1)).alias("n")).checkpoint()
-    tasks = max(1, math.ceil((wanted.agg(F.sum("n")).first()[0] or 0) / TASK_ANCHORS))
-    around = docs.join(wanted.drop("n"), "row").select("row", "place", "text", "starts") \
-        .mapInArrow(surroundings, "row long, place long, anchor long, start long, around binary")
-    spans = around.withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(tasks))) \
+    copies = later_copies(docs).checkpoint()
+    copied = copies.groupBy("row").agg(F.collect_set("place").alias("copied"))
+    wanted = found.select("row", "anchor", "start").join(again, "anchor") \
+        .groupBy("row").agg(F.collect_list("start").alias("starts"), F.count(F.lit(1)).alias("n")).join(copied, "row", "left").checkpoint()
+    tasks = max(1, math.ceil((wanted.where("copied IS NULL").agg(F.sum("n")).first()[0] or 0) / TASK_ANCHORS))
+    # Texts are joined by the same key twice, so that they are shuffled once.
+    around = docs.join(wanted, "row").where(~F.coalesce(F.array_contains("copied", F.col("place")), F.lit(False))) \
+        .select("row", "place", "text", "starts") \
+        .mapInArrow(surroundings, "row long, place long, anchor long, start long, length long, around binary")
+    meeting = F.when(F.col("around").isNull(), F.xxhash64("row", "start")).otherwise(F.xxhash64("anchor"))
+    spans = around.withColumn("task", F.pmod(meeting, F.lit(tasks))) \
         .groupBy("task").applyInPandas(repeated_runs, "row long, place long, start long, length long")
-    removed = spans.unionByName(later_copies(docs)).groupBy("row", "place").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    return docs.join(removed, ["row", "place"], "left").select("row", "place", "text", "spans") \
+    removed = spans.unionByName(copies).groupBy("row").agg(F.collect_list(F.struct("place", "start", "length")).alias("spans"))
+    return docs.join(removed, "row", "left").select("row", "place", "text", "spans") \
         .mapInArrow(cut, "row long, place long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
