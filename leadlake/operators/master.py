@@ -3,7 +3,7 @@ numbers, sync counts and master-side reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.functions.phones import DialRule, normalize_phone
@@ -31,6 +31,17 @@ def fallback_key(df: DataFrame) -> F.Column:
     return F.to_json(F.struct(*[F.col(c) for c in ("business_name", "city", "website", "google_maps_url")]))
 
 
+def _known(key: Column) -> Column:
+    return F.struct(F.lit(True).alias("known"), key.alias("key"))
+
+
+def _spread(key: Column, df: DataFrame) -> Column:
+    """A join key equal to ``_known`` of the same text; rows without one get keys of their own that match
+    nothing, so that they don't all land in one task."""
+    own = F.xxhash64(*[df[c] for c in df.columns]).cast("string")
+    return F.struct(key.isNotNull().alias("known"), F.coalesce(key, own).alias("key"))
+
+
 def new_leads(clean: DataFrame, master: DataFrame, use_fallback_key: bool = False) -> DataFrame:
     """Clean leads whose phone and email are both unknown to the master.
 
@@ -41,8 +52,8 @@ def new_leads(clean: DataFrame, master: DataFrame, use_fallback_key: bool = Fals
     """
     phones = master.select(_phone_key(F.col("phone")).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     emails = master.select(_email_key(F.col("email")).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    out = clean.join(phones, _phone_key(clean["phone"]) == phones["_k"], "left_anti")
-    out = out.join(emails, _email_key(out["email"]) == emails["_k"], "left_anti")
+    out = clean.join(phones, _spread(_phone_key(clean["phone"]), clean) == _known(phones["_k"]), "left_anti")
+    out = out.join(emails, _spread(_email_key(out["email"]), out) == _known(emails["_k"]), "left_anti")
     if use_fallback_key:
         def keyless(d: DataFrame) -> F.Column:
             return _phone_key(d["phone"]).isNull() & _email_key(d["email"]).isNull()

@@ -119,7 +119,7 @@ def write_clean(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE
                 fmt: str = "parquet") -> DataFrame:
     """Write the clean snapshot (replacing any earlier one) and read it back."""
     out = out or work_dir(spark, "clean-snapshot")
-    leads = clean_lead_table(spark, base, run_date)
+    leads = clean_lead_table(spark, base, run_date).select(*CLEAN_COLUMNS, "lead_rank")
     return sinks.write_clean(leads, out, fmt).select("lead_rank", "business_name", "phone", "email", "status")
 
 

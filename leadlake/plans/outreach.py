@@ -190,27 +190,26 @@ def drain_outreach(spark: SparkSession, base: str, cycles: int = 4, out: str | N
     responses = table(spark, base, "model_responses")
     parts = []
     for k in range(1, cycles + 1):
+        if O.queue_items(current).isEmpty():
+            break
         cycle_id = f"cyc{k:04d}"
         drafts_df, current = run_cycle(current, responses, cycle_id, f"{out}/outbox", f"{out}/master")
         parts.append(drafts_df.select("master_seq", F.lit(k).alias("cycle"), F.col("queue_rank").cast("int")))
-    result = parts[0]
-    for p in parts[1:]:
+    result = spark.createDataFrame([], "master_seq long, cycle int, queue_rank int")
+    for p in parts:
         result = result.unionByName(p)
     return result
 
 
-
-def outbox_history(spark: SparkSession, base: str, cycles: int = 4, out: str | None = None) -> DataFrame:
-    """Every draft handed over across successive cycles, with its cycle, request id, message and link,
-    to audit what was sent to whom and when; read back from the outbox versions the cycles wrote."""
-    out = out or work_dir(spark, "outbox-history")
-    drain_outreach(spark, base, cycles, out)
+def outbox_history(spark: SparkSession, out: str) -> DataFrame:
+    """Every draft that the finished cycles under ``out`` handed over, with its cycle, request id, message and link,
+    to audit what was sent to whom and when.  Only reads."""
     written = [path for _, path in sinks.finished_versions(spark, f"{out}/outbox", "cycle_id")]
-    columns = ("cycle_id", "queue_rank", "master_seq", "request_id", "clean_phone", "message", "wa_link")
+    columns = "cycle_id string, queue_rank int, master_seq long, request_id string, clean_phone string, message string, wa_link string"
     if not written:
-        return spark.createDataFrame([], "cycle_id string, queue_rank int, master_seq long, request_id string, "
-                                         "clean_phone string, message string, wa_link string")
-    return spark.read.parquet(*written).select(*columns)
+        return spark.createDataFrame([], columns)
+    return spark.read.parquet(*written).select(*[c.split()[0] for c in columns.split(", ")])
+
 
 # SQL statements (DuckDB dialect) of what the queue jobs return, written
 # independently of the DataFrame code as checks of it: the shared WITH clause

@@ -196,9 +196,23 @@ def done_tasks(parsed: DataFrame) -> DataFrame:
         "task_key", F.col("captured_at").cast("timestamp_ntz").alias("completed_at"))
 
 
-def _record(spark: SparkSession, base: str, parsed: DataFrame, out: str, version: str) -> str:
+def finished_tasks(parsed: DataFrame) -> DataFrame:
+    """Ledger rows for tasks none of whose pages was set aside; the others stay pending."""
+    tasks = parsed.where(F.col("task_key").isNotNull()).groupBy("task_key").agg(
+        F.max(F.col("captured_at").cast("timestamp_ntz")).alias("completed_at"), F.bool_and(F.col("reason").isNull()).alias("usable"))
+    return tasks.where("usable").drop("usable")
+
+
+def current_ledger(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """The stored ledger together with what every finished run recorded under ``out``, whichever job it was."""
     ledger = table(spark, base, "task_ledger").select("task_key", F.col("completed_at").cast("timestamp_ntz"))
-    return sinks.write_version(record_completed(ledger.unionByName(done_tasks(parsed))), f"{out}/ledger", version)
+    written = [path for _, path in sinks.finished_versions(spark, f"{out}/ledger")]
+    return record_completed(ledger.unionByName(spark.read.parquet(*written)) if written else ledger)
+
+
+def _record(spark: SparkSession, base: str, done: DataFrame, out: str, version: str) -> str:
+    ledger = record_completed(current_ledger(spark, base, out).unionByName(done))
+    return sinks.write_version(ledger, f"{out}/ledger", version)
 
 
 def collect_map_leads(spark: SparkSession, base: str, run_id: str = "run0001", out: str | None = None) -> DataFrame:
@@ -206,9 +220,9 @@ def collect_map_leads(spark: SparkSession, base: str, run_id: str = "run0001", o
     out = out or work_dir(spark, "collect-map")
     parsed = parsed_once(spark, base, "place", "feed")
     rows = dedup_map_rows(map_rows(parsed)).drop("task_key", "captured_at")
-    sinks.append_raw(rows.withColumn("run_id", F.lit(run_id)), f"{out}/map_feed")
-    _record(spark, base, parsed, out, run_id)
-    return spark.read.parquet(f"{out}/map_feed").where(F.col("run_id") == run_id).select(*MAP_FEED_COLUMNS)
+    stored = sinks.append_run(rows, f"{out}/map_feed", run_id)
+    _record(spark, base, finished_tasks(parsed), out, f"{run_id}-map")
+    return stored.select(*MAP_FEED_COLUMNS)
 
 
 def collect_directory_leads(spark: SparkSession, base: str, run_id: str = "run0001",
@@ -217,10 +231,9 @@ def collect_directory_leads(spark: SparkSession, base: str, run_id: str = "run00
     out = out or work_dir(spark, "collect-directory")
     parsed = parsed_once(spark, base, "cards")
     rows = directory_rows(parsed, glyph_map(spark, base))
-    sinks.append_raw(rows.withColumn("run_id", F.lit(run_id)), f"{out}/directory_feed")
-    _record(spark, base, parsed, out, run_id)
-    return spark.read.parquet(f"{out}/directory_feed").where(F.col("run_id") == run_id).select(
-        *DIRECTORY_FEED_COLUMNS)
+    stored = sinks.append_run(rows, f"{out}/directory_feed", run_id)
+    _record(spark, base, finished_tasks(parsed), out, f"{run_id}-directory")
+    return stored.select(*DIRECTORY_FEED_COLUMNS)
 
 
 def collect_search_leads(spark: SparkSession, base: str, run_id: str = "run0001", out: str | None = None) -> DataFrame:
@@ -228,15 +241,15 @@ def collect_search_leads(spark: SparkSession, base: str, run_id: str = "run0001"
     out = out or work_dir(spark, "collect-search")
     serps = parsed_once(spark, base, "serp")
     rows = search_rows(serps, flagged(spark, base, "site"))
-    sinks.append_raw(rows.withColumn("run_id", F.lit(run_id)), f"{out}/search_feed")
-    _record(spark, base, serps, out, run_id)
-    return spark.read.parquet(f"{out}/search_feed").where(F.col("run_id") == run_id).select(*SEARCH_FEED_COLUMNS)
+    stored = sinks.append_run(rows, f"{out}/search_feed", run_id)
+    _record(spark, base, finished_tasks(serps), out, f"{run_id}-search")
+    return stored.select(*SEARCH_FEED_COLUMNS)
 
 
 def record_progress(spark: SparkSession, base: str, version: str = "run0001", out: str | None = None) -> DataFrame:
     """New ledger version: old ledger plus tasks of usable pages, latest completion per task."""
     out = out or work_dir(spark, "progress")
-    return spark.read.parquet(_record(spark, base, flagged(spark, base), out, version))
+    return spark.read.parquet(_record(spark, base, done_tasks(flagged(spark, base)), out, version))
 
 
 def extraction_report(spark: SparkSession, base: str) -> DataFrame:

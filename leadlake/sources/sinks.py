@@ -28,6 +28,15 @@ def append_raw(df: DataFrame, root: str, fmt: str = "parquet") -> None:
         writer.parquet(root)
 
 
+def append_run(df: DataFrame, root: str, run_id: str) -> DataFrame:
+    """Append one run's rows to a raw feed, partitioned by run and ``source``, and return them as stored.
+
+    A run that finished before is not written again.
+    """
+    path = write_version(df, root, run_id, key="run_id", partition_by=("source",))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_raw(spark: SparkSession, root: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
     if fmt == "csv":
         reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
@@ -93,7 +102,8 @@ def version_before(spark: SparkSession, root: str, value: str, key: str = "versi
     return done[-1] if done else None
 
 
-def write_version(df: DataFrame, root: str, value: str | int, key: str = "version", fmt: str = "parquet") -> str:
+def write_version(df: DataFrame, root: str, value: str | int, key: str = "version", fmt: str = "parquet",
+                  partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as version ``value`` unless that version already finished; return its path.
 
     Nothing is overwritten or removed: an unfinished earlier attempt stays
@@ -106,7 +116,7 @@ def write_version(df: DataFrame, root: str, value: str | int, key: str = "versio
     path = version_path(root, key, value)
     if path_exists(spark, path):
         path = f"{path}{_ATTEMPT_SEP}{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").partitionBy(*partition_by)
     if fmt == "csv":
         writer.option("header", True).csv(path)
     else:

@@ -73,20 +73,24 @@ CLEAN_COLUMNS = (
 def read_feed(spark: SparkSession, path: str, layout: FeedLayout, fmt: str = "parquet") -> DataFrame:
     """Read one feed with its own layout, every column as text.
 
-    CSV is read with its header matched to the layout by name, quotes and
-    embedded newlines honoured, and no type inference, so phones keep their
-    ``+`` and leading zeros.  Unreadable files are skipped.
+    CSV columns are found by the names in the header, quotes and embedded
+    newlines are honoured, and no types are inferred, so phones keep their
+    ``+`` and leading zeros.  Files of one CSV feed must share a header; one
+    that differs stops the read.  Unreadable Parquet files are skipped;
+    ``files_without_rows`` lists them.
+
+    Feeds without a ``row_id`` get one from each row's file and position, so
+    rows keep the order of their file.
     """
     if fmt == "csv":
         df = (
             spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-            .option("enforceSchema", False).option("ignoreCorruptFiles", True)
-            .schema(layout.schema()).csv(path)
+            .option("enforceSchema", False).csv(path)
         )
     else:
         df = spark.read.option("ignoreCorruptFiles", True).parquet(path)
-    cols = [F.col("row_id").cast("long").alias("row_id")]
     present = set(df.columns)
+    cols = [(F.col("row_id").cast("long") if "row_id" in present else F.monotonically_increasing_id()).alias("row_id")]
     cols += [(F.col(c).cast("string") if c in present else F.lit(None).cast("string")).alias(c) for c in layout.columns]
     return df.select(*cols)
 
@@ -129,24 +133,9 @@ def feed_paths(base: str) -> dict[str, str]:
     return {layout.feed: table_path(base, layout.table) for layout in FEEDS}
 
 
-def unreadable_files(spark: SparkSession, path: str, fmt: str = "parquet") -> list[str]:
-    """Data files under ``path`` that a read skipped because they could not be parsed.
-
-    The listing is metadata only; readability is judged by Spark itself
-    (files that contribute rows, plus empty readable files, are fine).
-    """
-    from leadlake.session import list_files
-
-    listed = list_files(spark, path)
-    if not listed:
-        return []
-    bad = []
-    for f in listed:
-        try:
-            if fmt == "csv":
-                spark.read.option("header", True).csv(f).schema
-            else:
-                spark.read.parquet(f).schema
-        except Exception:
-            bad.append(f)
-    return bad
+def files_without_rows(spark: SparkSession, path: str) -> DataFrame:
+    """``path, length`` of the files of a Parquet feed that gave a read no rows: damaged ones, and empty ones."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "length")
+    feed = spark.read.option("ignoreCorruptFiles", True).parquet(path)
+    read = feed.select(F.col("_metadata.file_path").alias("path")).distinct()
+    return files.join(read, "path", "left_anti")

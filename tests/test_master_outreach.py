@@ -68,8 +68,9 @@ def test_cycles_drain_backlog(spark, scratch):
 def test_outbox_history_matches_the_cycles(spark, data_dir, scratch):
     base = os.path.join(data_dir, "sf0.01")
     out = os.path.join(scratch, "history")
-    history = plans_outreach.outbox_history(spark, base, cycles=3, out=out).collect()
+    assert plans_outreach.outbox_history(spark, out).count() == 0
     drained = plans_outreach.drain_outreach(spark, base, cycles=3, out=out).collect()
+    history = plans_outreach.outbox_history(spark, out).collect()
     assert sorted((r["master_seq"], int(r["cycle_id"][3:]), r["queue_rank"]) for r in history) == \
         sorted((r["master_seq"], r["cycle"], r["queue_rank"]) for r in drained)
     assert all(r["request_id"] == f"{r['cycle_id']}:{r['master_seq']}" for r in history)
