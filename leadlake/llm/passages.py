@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from leadlake.llm.suffixes import suffix_array
 
 LENGTH = 100
-PIECE = 24
+# Long enough that pieces rarely agree where runs differ; the sum of two powers of two.
+PIECE = 48
 # Texts are searched in blocks of so many bytes; the low bits of a hash give way to a place in the block.
 PLACE_BITS = 20
 BLOCK = (1 << PLACE_BITS) - LENGTH
