@@ -38,6 +38,17 @@ def row_key(df: DataFrame) -> Column:
     return F.struct(F.xxhash64(meta.getField("file_path")).alias("file"), meta.getField("row_index").alias("at"))
 
 
+def in_stored_order(df: DataFrame) -> DataFrame:
+    """The rows of a ``stored`` table in the order they were written in; reading alone deals files out by size.
+
+    A write numbers its files in order.  Numbers of more than five digits make
+    a name longer, so shorter names come first.
+    """
+    meta = df.metadataColumn("_metadata")
+    name = meta.getField("file_name")
+    return df.orderBy(F.length(name), name, meta.getField("row_index"))
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` is called so."""
     taken = {c.lower() for c in df.columns}

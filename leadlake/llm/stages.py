@@ -66,5 +66,8 @@ def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Packed training sequences with their token ids, one row for each piece of a document."""
-    return packing.pack_documents(docs, os.environ["TOKENIZER_DIR"], jobs.SEQUENCE_TOKENS, with_ids=True)
+    """Packed training sequences with their token ids, one row for each piece of a document.
+
+    ``sequence_id`` follows the order in which the documents are stored.
+    """
+    return packing.pack_documents(rows.in_stored_order(rows.stored(docs)), os.environ["TOKENIZER_DIR"], jobs.SEQUENCE_TOKENS, with_ids=True)

@@ -220,6 +220,29 @@ def test_stages_take_odd_and_empty_tables(spark, corpus):
     assert stages.pack(spark, docs.limit(0), base).count() == 0
 
 
+def test_sequences_follow_the_training_time(spark, tmp_path):
+    rng = random.Random(4)
+    # Made-up documents; their lengths differ so much that the files of the mix do, too.
+    made = [(i, " ".join(["word"] * int(10 ** rng.uniform(0, 4))), rng.choice("ab")) for i in range(120)]
+    spark.createDataFrame(made, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents")
+    docs = spark.read.parquet(f"{tmp_path}/documents")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stages.mix(spark, docs, "").write.parquet(f"{tmp_path}/mix")
+        pieces = stages.pack(spark, spark.read.parquet(f"{tmp_path}/mix"), "").where("start = 0").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    due = [doc_id for _, _, doc_id in sorted((time, r.row, r.doc_id) for r in jobs.mixed(docs).collect() for time in r.times)]
+    tasks = {}
+    for p in pieces:
+        tasks.setdefault(p.sequence_id >> 33, []).append(p.doc_id)
+    assert len(tasks) > 2
+    for _, packed in sorted(tasks.items()):
+        assert sorted(packed) == sorted(due[:len(packed)])
+        due = due[len(packed):]
+    assert not due
+
+
 def test_checksums_of_pieces(spark, corpus):
     from leadlake.llm.packing import END_ID
 
