@@ -47,10 +47,14 @@ def mixed(docs: DataFrame) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, base: str) -> DataFrame:
-    """How many words the training mix takes of every document, repeats counted."""
+    """How many words the training mix takes of every document, repeats counted, and at which ``times`` (0 to 1) of training.
+
+    Documents come in the order in which training first takes them, those left out last.
+    """
     rows.checkpoints(spark)
-    return mixed(rows.stored(table(spark, base, "documents"))).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("times")).alias("taken"))
+    mix = mixed(rows.stored(table(spark, base, "documents")))
+    return mixing.in_training_order(mix, F.get("times", F.lit(0)), F.col("row")).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("times")).alias("taken"), "times")
 
 
 def shard_documents(spark: SparkSession, base: str) -> DataFrame:

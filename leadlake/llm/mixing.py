@@ -69,6 +69,11 @@ def source_targets(sources: DataFrame, budget: float, max_repeats: float) -> Dat
     return sources.withColumn("target", F.least(unfilled, most) if weight else most)
 
 
+def in_training_order(docs: DataFrame, time: Column, row: Column) -> DataFrame:
+    """``docs`` sorted into ranges by training time, equal times by ``row``; those without a time come last."""
+    return docs.orderBy(time.asc_nulls_last(), row)
+
+
 def curriculum_mix(docs: DataFrame, curves: DataFrame, share: float, max_repeats: int) -> DataFrame:
     """How often and when training takes each document: ``docs`` with ``source_size, target, times`` added.
 

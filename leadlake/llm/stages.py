@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.llm import jobs, packing, passages, rows, simhash, toxicity
+from leadlake.llm import jobs, mixing, packing, passages, rows, simhash, toxicity
 from leadlake.sources.tables import table
 
 
@@ -62,7 +62,7 @@ def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     docs = rows.stored(docs)
     times = jobs.mixed(docs).select(F.col("row").alias("_row"), F.explode("times").alias("_time"))
     taken = docs.join(times, rows.row_key(docs) == F.col("_row"))
-    return taken.orderBy("_time", "_row").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return mixing.in_training_order(taken, F.col("_time"), F.col("_row")).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

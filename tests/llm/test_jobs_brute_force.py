@@ -80,7 +80,10 @@ def test_mix_meets_its_targets(spark, corpus):
     assert all(r.taken <= 2 * r["size"] for r in rows)
     targets = {r.source_size: r.target for r in rows}
     assert sum(targets.values()) == pytest.approx(1.5 * sum(r["size"] for r in rows))
-    assert rows_of(jobs.mix_sources(spark, base)) == Counter(map(tuple, rows))
+    assert all(r.taken == len(r.times) * r["size"] for r in rows)
+    first = [min(r.times, default=2) for r in rows]
+    assert first == sorted(first) and 0 <= first[0] < 1
+    assert jobs.mix_sources(spark, base).collect() == rows
 
 
 def test_shards_are_even_and_keep_equal_texts_together(spark, corpus):
