@@ -26,8 +26,15 @@ PEELING_ROUNDS = 12
 
 
 def paragraph_digests(text: Column) -> Column:
-    """The different paragraph digests of a text."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda p: F.xxhash64(p)))
+    """A digest of every paragraph of a text, hashed with the number of equal ones before it, so that copies differ."""
+
+    def numbered(hashes: Column) -> Column:
+        firsts = F.filter(F.transform(hashes, lambda h, i: F.when((i == 0) | (h != F.get(hashes, i - 1)), i)), lambda i: i.isNotNull())
+        return let(firsts, lambda at: F.flatten(F.transform(at, lambda i, k: F.transform(
+            F.slice(hashes, i + 1, F.coalesce(F.get(at, k + 1), F.size(hashes)) - i), lambda h, n: F.xxhash64(h, n)))))
+
+    paragraphs = F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0))
+    return let(F.sort_array(F.transform(paragraphs, lambda p: F.xxhash64(p))), numbered)
 
 
 def _in_cell(digest: Column, cell: Column, part: int) -> Column:

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 import xxhash
 
-from leadlake.llm import jobs, stages
+from leadlake.llm import jobs, sketches, stages
 from leadlake.llm.packing import best_fill
 from leadlake.llm.sharding import difference
 from leadlake.llm.suffixes import suffix_array
@@ -162,6 +162,12 @@ def test_fingerprints_measure_edits(spark, corpus):
     assert by_id[20].near_edited == pytest.approx(1 - len(parts[0] ^ parts[1]) / sum(map(len, parts)))
 
 
+def test_copies_of_a_paragraph_count(spark):
+    texts = spark.createDataFrame([("a\nb\n", "b\na\nb\nb\n"), ("", "\n\n"), ("a\na\n", "a\na\n")], "a string, b string")
+    a, b = (sketches.paragraph_digests(texts[c]) for c in "ab")
+    assert [r[0] for r in texts.select(sketches.likeness(a, b)).collect()] == pytest.approx([1 - 2 / 6, 0, 1])
+
+
 def test_language_scores_back_off(spark, corpus):
     base, documents = corpus
     texts = [WORDS.findall((d[1] or "").lower()) for d in documents]
