@@ -131,8 +131,8 @@ def fingerprint_documents(spark: SparkSession, base: str) -> DataFrame:
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next", F.lit(1), half))
     cut = paired.withColumn("edited", edited)
-    digests = F.struct(*[sketches.paragraph_digests(F.col(c)).alias(c) for c in ("text", "edited", "next")])
-    found = rows.let(digests, lambda d: F.struct(
+    sketched = F.struct(*[sketches.sketch(F.col(c)).alias(c) for c in ("text", "edited", "next")])
+    found = rows.let(sketched, lambda d: F.struct(
         sketches.fingerprint(d["text"]).alias("fingerprint"), sketches.fingerprint(d["edited"]).alias("edited_fingerprint"),
         sketches.likeness(d["text"], d["edited"]).alias("near_edited"), sketches.likeness(d["text"], d["next"]).alias("near_next")))
     return cut.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),

@@ -80,8 +80,15 @@ def peel(left: Column, right: Column, part: int) -> Column:
     return let(end, lambda s: F.when(F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["digests"] == 0)), s["found"]))
 
 
+def sketch(text: Column) -> Column:
+    """The paragraph ``digests`` of a text and the ``cells`` of its fingerprint."""
+    return let(paragraph_digests(text), lambda d: F.struct(d.alias("digests"), cells(d, PARTS[0]).alias("cells")))
+
+
 def differing(a: Column, b: Column) -> Column:
-    """How many of two texts' digests only one of them has, read from their tables alone.
+    """How many digests only one of two sketched texts has, read from their tables alone.
+
+    The fingerprints are tried first, then larger tables made from the digests.
 
     If even the largest tables can't be peeled, which takes digests that
     share all their cells, the cell counts of one third give a lower bound.
@@ -93,26 +100,27 @@ def differing(a: Column, b: Column) -> Column:
         rest = F.zip_with(cells(x, PARTS[-1]), cells(y, PARTS[-1]), lambda s, t: F.abs(s["n"] - t["n"]))
         return F.coalesce(*tries, F.aggregate(F.slice(rest, 1, PARTS[-1]), F.lit(0), lambda s, n: s + n))
 
-    tables = F.ceil(F.greatest(F.size(a), F.size(b), F.lit(1)) / TABLE_DIGESTS).cast("int")
+    tables = F.ceil(F.greatest(F.size(a["digests"]), F.size(b["digests"]), F.lit(1)) / TABLE_DIGESTS).cast("int")
 
     def dealt(known: Column) -> Column:
         t = known["tables"]
         mine = lambda digests, i: F.filter(digests, lambda d: F.pmod(F.xxhash64(d, F.lit(3)), t) == i)
         return F.aggregate(F.sequence(F.lit(0), t - 1), F.lit(0), lambda s, i: s + let(
-            F.struct(mine(a, i).alias("a"), mine(b, i).alias("b")), lambda p: retried(p["a"], p["b"], known["empty"])))
+            F.struct(mine(a["digests"], i).alias("a"), mine(b["digests"], i).alias("b")), lambda p: retried(p["a"], p["b"], known["empty"])))
 
-    return let(F.struct(tables.alias("tables"), empty_cells(PARTS[1]).alias("empty")), dealt)
+    larger = let(F.struct(tables.alias("tables"), empty_cells(PARTS[1]).alias("empty")), dealt)
+    return F.coalesce(peel(a["cells"], b["cells"], PARTS[0]), larger)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """From 0 (nothing in common) to 1 (the same paragraphs)."""
-    total = F.size(a) + F.size(b)
+    """How alike two sketched texts are, from 0 (nothing in common) to 1 (the same paragraphs)."""
+    total = F.size(a["digests"]) + F.size(b["digests"])
     return F.when(total == 0, 1.0).otherwise(1 - differing(a, b) / total)
 
 
-def fingerprint(digests: Column) -> Column:
-    """The smallest table of a text, cell by cell, as hexadecimal text; equal texts have equal fingerprints."""
-    shown = F.transform(cells(digests, PARTS[0]), lambda c: F.concat(
+def fingerprint(sketched: Column) -> Column:
+    """The smallest table of a sketched text, cell by cell, as hexadecimal text; equal texts have equal fingerprints."""
+    shown = F.transform(sketched["cells"], lambda c: F.concat(
         F.lpad(F.hex(c["n"].cast("long")), 4, "0"), F.lpad(F.hex(c["digests"]), 16, "0")))
     return F.lower(F.array_join(shown, ""))
 

@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from leadlake.llm import jobs, sketches, stages
 from leadlake.llm.packing import best_fill
@@ -164,10 +165,18 @@ def test_fingerprints_measure_edits(spark, corpus):
 
 def test_copies_of_a_paragraph_count(spark):
     texts = spark.createDataFrame([("a\nb\n", "b\na\nb\nb\n"), ("", "\n\n"), ("a\na\n", "a\na\n")], "a string, b string")
-    a, b = (sketches.paragraph_digests(texts[c]) for c in "ab")
+    a, b = (sketches.sketch(texts[c]) for c in "ab")
     assert [r[0] for r in texts.select(sketches.likeness(a, b)).collect()] == pytest.approx([1 - 2 / 6, 0, 1])
 
 
+def test_fingerprints_alone_give_small_edits(spark):
+    texts = spark.createDataFrame([("".join(f"{i}\n" for i in range(500)), "".join(f"{i}\n" for i in range(1, 501)))], "a string, b string")
+    a, b = (sketches.sketch(texts[c]) for c in "ab")
+    # Without the digests, only the cells of the fingerprints can tell.
+    cells_only = [F.struct(F.array().cast("array<long>").alias("digests"), s["cells"].alias("cells")) for s in (a, b)]
+    assert texts.select(sketches.differing(*cells_only)).first()[0] == 2
+
+
 def test_language_scores_back_off(spark, corpus):
     base, documents = corpus
     texts = [WORDS.findall((d[1] or "").lower()) for d in documents]
