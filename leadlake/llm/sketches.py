@@ -23,6 +23,8 @@ PARTS = (4, 8, 32, 128)
 # Digests are dealt into tables by hash, about so many each, to keep tables small.
 TABLE_DIGESTS = 5
 PEELING_ROUNDS = 12
+# A new hash fails about once in a million times, so that many in a row never do.
+SEEDS = 16
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -91,14 +93,15 @@ def differing(a: Column, b: Column) -> Column:
     The fingerprints are tried first, then larger tables made from the digests.
 
     If even the largest tables can't be peeled, which takes digests that
-    share all their cells, the cell counts of one third give a lower bound.
+    share all their cells, the digests are hashed anew until they part.
     """
 
     def retried(x: Column, y: Column, empty: Column) -> Column:
         first, *larger = PARTS[1:]
         tries = [peel(cells(x, first, empty), cells(y, first, empty), first)] + [peel(cells(x, p), cells(y, p), p) for p in larger]
-        rest = F.zip_with(cells(x, PARTS[-1]), cells(y, PARTS[-1]), lambda s, t: F.abs(s["n"] - t["n"]))
-        return F.coalesce(*tries, F.aggregate(F.slice(rest, 1, PARTS[-1]), F.lit(0), lambda s, n: s + n))
+        anew = lambda digests, seed: cells(F.transform(digests, lambda d: F.xxhash64(d, seed)), PARTS[-1])
+        return F.coalesce(*tries, F.aggregate(F.sequence(F.lit(1), F.lit(SEEDS)), F.lit(None).cast("int"), lambda n, seed: F.coalesce(
+            n, peel(anew(x, seed), anew(y, seed), PARTS[-1]))))
 
     tables = F.ceil(F.greatest(F.size(a["digests"]), F.size(b["digests"]), F.lit(1)) / TABLE_DIGESTS).cast("int")
 

@@ -177,6 +177,13 @@ def test_fingerprints_alone_give_small_edits(spark):
     assert texts.select(sketches.differing(*cells_only)).first()[0] == 2
 
 
+def test_digests_that_share_all_cells_differ(spark):
+    # Made-up digests whose low bits, which choose the cells, are equal.
+    lists = spark.createDataFrame([([5], [5 + (1 << 40)]), ([5, 9], [5 + (1 << 40), 9])], "a array<long>, b array<long>")
+    a, b = (F.struct(F.col(c).alias("digests"), sketches.cells(F.col(c), sketches.PARTS[0]).alias("cells")) for c in "ab")
+    assert [r[0] for r in lists.select(sketches.differing(a, b)).collect()] == [2, 2]
+
+
 def test_language_scores_back_off(spark, corpus):
     base, documents = corpus
     texts = [WORDS.findall((d[1] or "").lower()) for d in documents]
