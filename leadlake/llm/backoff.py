@@ -88,9 +88,10 @@ def gram_scores(grams: DataFrame, order: int) -> DataFrame:
     return scores.select(F.col(longest).alias("gram"), "log")
 
 
-def score_documents(docs: DataFrame, key: str, order: int = 2) -> DataFrame:
+def score_documents(docs: DataFrame, key: str, order: int = 3) -> DataFrame:
     """``key, n_words, log_score`` of every row: the mean log score of its words, NULL for texts without words.
 
+    A word is judged by the ``order - 1`` words before it.
     ``key`` is unique and not NULL.  Every n-gram of every text counts.  A
     word that occurs once in the corpus scores as a single occurrence does.
     """

@@ -187,13 +187,21 @@ def test_digests_that_share_all_cells_differ(spark):
 def test_language_scores_back_off(spark, corpus):
     base, documents = corpus
     texts = [WORDS.findall((d[1] or "").lower()) for d in documents]
-    single = Counter(w for t in texts for w in t)
-    pairs = Counter(p for t in texts for p in zip(["", *t], t))
-    before = Counter(w for t in texts for w in ["", *t][:len(t)])
+    grams, follows = Counter(), Counter()
+    # Each word with up to two before it; empty words stand before a text.
+    ending = lambda t: [tuple((["", ""] + t)[i:i + 3]) for i in range(len(t))]
+    for gram in (g for t in texts for g in ending(t)):
+        for n in (1, 2, 3):
+            grams[gram[-n:]] += 1
+            follows[n, gram[-n:-1]] += 1
+
+    def score(gram):
+        if len(gram) == 1 or grams[gram] > 1:
+            return math.log(grams[gram] / follows[len(gram), gram[:-1]])
+        return math.log(0.4) + score(gram[1:])
+
     got = sorted((r.doc_id if r.doc_id is not None else -1, r.n_words, r.log_score or 0.0) for r in jobs.score_language(spark, base).collect())
-    total = sum(single.values())
-    score = lambda p: math.log(pairs[p] / before[p[0]]) if pairs[p] > 1 else math.log(0.4 * single[p[1]] / total)
-    expected = sorted((-1 if d[0] is None else d[0], len(t), sum(map(score, zip(["", *t], t))) / max(1, len(t))) for d, t in zip(documents, texts))
+    expected = sorted((-1 if d[0] is None else d[0], len(t), sum(map(score, ending(t))) / max(1, len(t))) for d, t in zip(documents, texts))
     assert [g[:2] for g in got] == [e[:2] for e in expected]
     assert [g[2] for g in got] == pytest.approx([e[2] for e in expected])
 
