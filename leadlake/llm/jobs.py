@@ -11,8 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.llm import backoff, mixing, packing, passages, quality, rows, running, sharding, simhash, sketches, toxicity, urlfilter
+from leadlake.llm import (
+    audit, backoff, mixing, packing, passages, periodic, quality, rows, running, sharding, simhash, sketches, toxicity, urlfilter, warc,
+)
 from leadlake.operators.ordering import sequence_rows
+from leadlake.session import work_dir
 from leadlake.sources.tables import table
 
 SEQUENCE_TOKENS = 2048
@@ -163,3 +166,43 @@ def remove_passages(spark: SparkSession, base: str) -> DataFrame:
     cut = passages.remove_repeats(in_reading_order(rows.stored(table(spark, base, "documents"))))
     return cut.select(F.when(F.col("place") != UNNAMED, F.col("place")).alias("doc_id"), "n_bytes", "n_removed", "n_spans",
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+ARCHIVE_DATE = "2027-01-01T00:00:00Z"
+
+
+def archive_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Stored pages as captures in WARC archives, with what each holds when read back: its payload, or which page it repeats."""
+    pages = rows.stored(table(spark, base, "pages"))
+    path = work_dir(spark, "archives")
+    warc.write_archives(warc.find_revisits(warc.named_captures(pages, "page_id", "url", "html")), path, ARCHIVE_DATE)
+    captures = warc.assemble_captures(warc.read_records(spark, path, with_payload=False))
+    named = captures.withColumn("name", F.regexp_extract(F.col("metadata.payload").cast("string"), r"^capture: (\S+)", 1))
+    page = lambda name: F.when(F.col(name) != "-", F.col(name)).cast("long")
+    return warc.resolve_revisits(named, "name").select(
+        page("name").alias("page_id"), F.when(F.col("type") == "revisit", F.col("http_length")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(F.col("type") == "revisit", F.substring_index("declared_digest", ":", -1)).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        F.col("type").alias("record_type"), page("original").alias("refers_to"))
+
+
+def audit_filters(spark: SparkSession, base: str) -> DataFrame:
+    """What five text filters remove from each source at every step of all 120 orders, and how much of it was good or toxic."""
+    rows.checkpoints(spark)
+    marks = table(spark, base, "labels").where("doc_id IS NOT NULL").groupBy("doc_id") \
+        .agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    judged = audit.judge_texts(table(spark, base, "documents")).join(marks, "doc_id", "left")
+    flags = {c: F.coalesce(c, F.lit(False)) for c in ("good", "toxic")}
+    return audit.audit_filters(judged.withColumns(flags))
+
+
+def report_runs(docs: DataFrame) -> DataFrame:
+    """For every document (``doc_id, text``) its runs of repeated words in brief: how many, the one that repeats most often,
+    and digests of all runs and of the text without the repeats."""
+    found = periodic.find_periodic_runs(docs, "doc_id")
+    times = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("times"), (-r["start"]).alias("start"),
+                                                   (-r["period"]).alias("period"), r["length"].alias("length")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    top = found.withColumn("top", F.array_max(times))
+    return top.select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("top.start")).alias("start"), F.col("top.length").alias("length"),
+                      (-F.col("top.period")).alias("period"), F.floor(1000 * F.col("top.length") / -F.col("top.period")).alias("exponent_milli"),
+                      F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
