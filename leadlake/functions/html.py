@@ -2,7 +2,7 @@
 
 Spark has no HTML function (``xpath`` needs well-formed XML), so each page is
 parsed once with the standard library's tolerant ``html.parser`` inside a
-``mapInPandas`` task.  The parse yields only the few raw fields the jobs need
+``mapInArrow`` task.  The parse yields only the few raw fields the jobs need
 (texts, hrefs, class lists); every rule applied to those fields afterwards
 is a Spark column expression.
 
@@ -24,12 +24,13 @@ NON_TEXT_TAGS = frozenset({"script", "style", "template", "noscript"})
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children")
+    __slots__ = ("tag", "attrs", "children", "parent")
 
-    def __init__(self, tag: str, attrs: dict[str, str]):
+    def __init__(self, tag: str, attrs: dict[str, str], parent: Element | None = None):
         self.tag = tag
         self.attrs = attrs
         self.children: list = []
+        self.parent = parent
 
     def classes(self) -> list[str]:
         return self.attrs.get("class", "").split()
@@ -45,13 +46,13 @@ class _TreeBuilder(HTMLParser):
         self.stack = [self.root]
 
     def handle_starttag(self, tag, attrs):
-        el = Element(tag, {k: (v if v is not None else "") for k, v in attrs})
+        el = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
         self.stack[-1].children.append(el)
         if tag not in VOID_TAGS:
             self.stack.append(el)
 
     def handle_startendtag(self, tag, attrs):
-        self.stack[-1].children.append(Element(tag, {k: (v if v is not None else "") for k, v in attrs}))
+        self.stack[-1].children.append(Element(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1]))
 
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
@@ -111,8 +112,8 @@ def find_all(root: Element, test) -> list[Element]:
     return [el for el in iter_elements(root) if test(el)]
 
 
-def text_of(el: Element | None, sep: str = "") -> str | None:
-    """Descendant text with entities decoded, script and style skipped; None for no element."""
+def text_of(el: Element | None, sep: str = "", skip: frozenset[str] = NON_TEXT_TAGS) -> str | None:
+    """Descendant text with entities decoded, elements in ``skip`` left out; None for no element."""
     if el is None:
         return None
     parts: list[str] = []
@@ -121,7 +122,7 @@ def text_of(el: Element | None, sep: str = "") -> str | None:
         node = stack.pop()
         if isinstance(node, str):
             parts.append(node)
-        elif node.tag not in NON_TEXT_TAGS:
+        elif node.tag not in skip:
             stack.extend(reversed(node.children))
     return sep.join(parts)
 

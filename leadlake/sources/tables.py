@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leadlake.operators.ordering import sequence_rows
+from leadlake.sources import feed_files
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -73,26 +76,30 @@ CLEAN_COLUMNS = (
 def read_feed(spark: SparkSession, path: str, layout: FeedLayout, fmt: str = "parquet") -> DataFrame:
     """Read one feed with its own layout, every column as text.
 
-    CSV columns are found by the names in the header, quotes and embedded
-    newlines are honoured, and no types are inferred, so phones keep their
-    ``+`` and leading zeros.  Files of one CSV feed must share a header; one
-    that differs stops the read.  Unreadable Parquet files are skipped;
-    ``files_without_rows`` lists them.
+    CSV files are read each by its own header (see ``feed_files``), so files
+    with other or fewer columns don't disturb the rest, and phones keep their
+    ``+`` and leading zeros.  Files that can't be read are skipped:
+    ``feed_files.file_report`` lists them for CSV, ``damaged_files`` for
+    Parquet.
 
-    Feeds without a ``row_id`` get one from each row's file and position, so
-    rows keep the order of their file.
+    Feeds without a ``row_id`` get one: their rows are numbered by file name
+    and position in the file, however large the files are.
     """
     if fmt == "csv":
-        df = (
-            spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-            .option("enforceSchema", False).csv(path)
-        )
-    else:
-        df = spark.read.option("ignoreCorruptFiles", True).parquet(path)
+        parsed = feed_files.parse_files(feed_files.csv_files(spark, path))
+        rows = feed_files.file_records(parsed, ["file_name", "file_path"], layout.columns)
+        return sequence_rows(rows, [F.col(c) for c in ("file_name", "file_path", "record_no")], "row_id") \
+            .select("row_id", *layout.columns)
+    df = spark.read.option("ignoreCorruptFiles", True).parquet(path)
     present = set(df.columns)
-    cols = [(F.col("row_id").cast("long") if "row_id" in present else F.monotonically_increasing_id()).alias("row_id")]
-    cols += [(F.col(c).cast("string") if c in present else F.lit(None).cast("string")).alias(c) for c in layout.columns]
-    return df.select(*cols)
+    cols = [(F.col(c).cast("string") if c in present else F.lit(None).cast("string")).alias(c) for c in layout.columns]
+    if "row_id" in present:
+        return df.select(F.col("row_id").cast("long").alias("row_id"), *cols)
+    meta = df.metadataColumn("_metadata")
+    place = [meta.getField(f).alias(f"_{f}") for f in ("file_name", "file_path", "row_index")]
+    placed = df.select(*cols, *place)
+    return sequence_rows(placed, [F.col(c) for c in ("_file_name", "_file_path", "_row_index")], "row_id") \
+        .select("row_id", *layout.columns)
 
 
 def tag_feed(df: DataFrame, layout: FeedLayout) -> DataFrame:
@@ -133,9 +140,21 @@ def feed_paths(base: str) -> dict[str, str]:
     return {layout.feed: table_path(base, layout.table) for layout in FEEDS}
 
 
-def files_without_rows(spark: SparkSession, path: str) -> DataFrame:
-    """``path, length`` of the files of a Parquet feed that gave a read no rows: damaged ones, and empty ones."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "length")
+def damaged_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path, length, declared, readable`` of the files of a Parquet feed that a read skips, wholly or in part.
+
+    ``declared`` is the number of rows that a file says it has, NULL if it
+    can't even say that; ``readable`` is how many of them a read gets.
+    """
     feed = spark.read.option("ignoreCorruptFiles", True).parquet(path)
-    read = feed.select(F.col("_metadata.file_path").alias("path")).distinct()
-    return files.join(read, "path", "left_anti")
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(feed.metadataColumn("_metadata").getField("file_path").alias("path")).agg(F.count(F.lit(1)).alias(name))
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "length")
+    # Counting needs only the footers; a condition on the hash of every column reads all of a file.
+    declared = counted(feed, "declared")
+    readable = counted(feed.where(F.concat(F.lit("row "), F.xxhash64(*[F.col(f"`{c}`") for c in feed.columns])) != ""), "readable")
+    checked = files.join(declared, "path", "left").join(readable, "path", "left") \
+        .select("path", "length", "declared", F.coalesce("readable", F.lit(0)).alias("readable"))
+    return checked.where("declared IS NULL OR readable < declared")

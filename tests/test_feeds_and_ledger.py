@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadlake.plans import cleaning, outreach, pages
 from leadlake.sources import sinks
-from leadlake.sources.tables import CLEAN_COLUMNS, MAP_FEED, files_without_rows, read_feed, table
+from leadlake.sources.tables import CLEAN_COLUMNS, MAP_FEED, damaged_files, read_feed, table
 
 
 def test_csv_feed_without_row_ids_is_read_by_header(spark, scratch):
@@ -26,7 +26,7 @@ def test_damaged_files_are_skipped_and_listed(spark, scratch):
     with open(f"{scratch}/feed/part-damaged.parquet", "w") as f:
         f.write("made up for the test")
     assert read_feed(spark, f"{scratch}/feed", MAP_FEED).count() == 20
-    assert [os.path.basename(r["path"]) for r in files_without_rows(spark, f"{scratch}/feed").collect()] == ["part-damaged.parquet"]
+    assert [os.path.basename(r["path"]) for r in damaged_files(spark, f"{scratch}/feed").collect()] == ["part-damaged.parquet"]
 
 
 def test_collection_runs_share_a_ledger_and_repeat_safely(spark, data_dir, scratch):
