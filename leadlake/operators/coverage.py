@@ -108,10 +108,11 @@ def task_leads(tasks: DataFrame, raw: DataFrame) -> DataFrame:
                     "city", "search_keyword").alias("task_key"))
     exact_counts = exact.groupBy("task_key").agg(F.count(F.lit(1)).alias("leads"))
 
-    search = raw.where((F.col("feed") == "search") & F.col("source").startswith("google_search"))
+    search = raw.where(F.col("feed") == "search")
     per_query = search.groupBy("city", "search_query", "source").agg(F.count(F.lit(1)).alias("n"))
     kw_tasks = tasks.where(F.col("prefix") == "gsearch").select("task_key", "city", "keyword")
-    matched = per_query.join(kw_tasks, "city").where(F.instr(F.col("search_query"), F.col("keyword")) > 0)
+    business = per_query.where(F.col("source").isin("google_search", "google_search_deep"))
+    matched = business.join(kw_tasks, "city").where(F.instr(F.col("search_query"), F.col("keyword")) > 0)
     kw_counts = matched.groupBy("task_key").agg(F.sum("n").alias("leads"))
 
     smm = per_query.where(F.col("source").isin("google_search_smm", "google_search_linkedin")) \

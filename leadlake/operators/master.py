@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from leadlake.functions.phones import DialRule, normalize_phone
 from leadlake.functions.text import is_blank, utrim
 from leadlake.operators.ordering import sequence_rows
+from leadlake.sources.tables import CLEAN_COLUMNS
 
-SYNC_COLUMNS = (
-    "business_name", "category", "city", "phone", "email", "website", "google_maps_url",
-    "address", "rating", "source", "date_added", "status", "search_keyword", "scraped_at",
-)
+# What a new master lead carries over from the clean one.
+SYNC_COLUMNS = CLEAN_COLUMNS
 
 
 def _phone_key(c) -> F.Column:

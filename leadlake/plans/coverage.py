@@ -121,7 +121,7 @@ SELECT t.task_key, t.prefix, t.city, t.keyword, l.task_key IS NOT NULL AS done,
            WHEN 'justdial' THEN (SELECT count(*) FROM directory_leads d
                                  WHERE d.city = t.city AND d.search_keyword = t.keyword)
            WHEN 'gsearch' THEN (SELECT count(*) FROM search_leads s
-                                WHERE starts_with(s.source, 'google_search') AND s.city = t.city
+                                WHERE s.source IN ('google_search', 'google_search_deep') AND s.city = t.city
                                   AND contains(s.search_query, t.keyword))
            ELSE (SELECT count(*) FROM search_leads s
                  WHERE s.source IN ('google_search_smm', 'google_search_linkedin') AND s.city = t.city)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlake.functions.phones import DialRule, dial_rules
-from leadlake.sources import sinks
+from leadlake.sources import master_log
+from leadlake.sources.master_log import Version
 from leadlake.sources.tables import feed_paths, read_raw_leads, table
 
 # Parameters of a cleaning run; jobs take them as arguments so runs repeat exactly.
@@ -28,7 +29,10 @@ def master(spark: SparkSession, base: str) -> DataFrame:
     return table(spark, base, "master_leads")
 
 
-def master_for(spark: SparkSession, base: str, root: str, run_id: str) -> tuple[DataFrame, bool]:
-    """The master as runs before ``run_id`` left it under ``root``, and True; the stored one and False if there were none."""
-    path = sinks.version_before(spark, root, run_id)
-    return (spark.read.parquet(path), True) if path else (master(spark, base), False)
+def master_for(spark: SparkSession, base: str, root: str, run_id: str) -> tuple[DataFrame, Version | None]:
+    """The master that ``run_id`` works on, as the runs before it left it under ``root``, and its version.
+
+    The stored master and None if there were none.
+    """
+    version = master_log.state_for(spark, root, run_id)
+    return (version.read(spark) if version else master(spark, base)), version

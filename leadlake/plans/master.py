@@ -13,7 +13,7 @@ from leadlake.operators import cleaning as C
 from leadlake.plans.cleaning import CLEAN_LEADS_SQL, survivors
 from leadlake.plans.inputs import DEFAULT_RUN_DATE, master, master_for, plan_rules
 from leadlake.session import work_dir
-from leadlake.sources import sinks
+from leadlake.sources import master_log, sinks
 from leadlake.sources.tables import table
 
 
@@ -46,19 +46,19 @@ def sync_master(spark: SparkSession, base: str, run_id: str = "run0001", run_dat
     a new master version is written (the one read is never overwritten), and
     the sync counts are written beside it.  Returns the appended rows."""
     out = out or work_dir(spark, "sync")
-    old, continued = master_for(spark, base, f"{out}/master", run_id)
+    old, parent = master_for(spark, base, f"{out}/master", run_id)
     # New leads are numbered straight in the cascade's final order, which is
     # the clean snapshot's lead_rank order; the survivors are kept while the
     # job runs because the report counts them too.
     clean = survivors(spark, base, run_date, carry=None).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        numbered = M.number_new_leads(M.new_leads(clean, old, use_fallback_key=continued), old, C.output_order())
+        numbered = M.number_new_leads(M.new_leads(clean, old, use_fallback_key=parent is not None), old, C.output_order())
         added = M.sync_rows(numbered)
-        sinks.append_master(old, added, f"{out}/master", run_id)
+        master_log.append(old, added, f"{out}/master", run_id, parent)
         sinks.write_version(M.sync_report(old, clean, added), f"{out}/report", run_id)
     finally:
         clean.unpersist()
-    return added.select("feed", "row_id", "master_seq", *M.SYNC_COLUMNS[:13])
+    return added.select("feed", "row_id", "master_seq", *M.SYNC_COLUMNS)
 
 
 def sync_report(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -72,18 +72,19 @@ def append_master(spark: SparkSession, base: str, run_id: str = "run0001", run_d
                   out: str | None = None) -> DataFrame:
     """The master version after appending this run's new leads (idempotent per run id)."""
     out = out or work_dir(spark, "append-master")
-    old, continued = master_for(spark, base, f"{out}/master", run_id)
-    added = M.sync_rows(numbered_new_leads(spark, base, run_date, old, continued))
-    version = sinks.append_master(old, added, f"{out}/master", run_id)
-    return version.select("master_seq", "business_name", "city", "phone", "email", "status")
+    old, parent = master_for(spark, base, f"{out}/master", run_id)
+    added = M.sync_rows(numbered_new_leads(spark, base, run_date, old, parent is not None))
+    version = master_log.append(old, added, f"{out}/master", run_id, parent)
+    return version.read(spark).select("master_seq", "business_name", "city", "phone", "email", "status")
 
 
-def mark_contacted(spark: SparkSession, base: str, version: str = "marks0001", out: str | None = None) -> DataFrame:
-    """Statuses after applying the outreach marks; the result is written as a new master version."""
+def mark_contacted(spark: SparkSession, base: str, run_id: str = "marks0001", out: str | None = None) -> DataFrame:
+    """Statuses after applying the outreach marks to the newest master; the result is written as a new version."""
     out = out or work_dir(spark, "mark-contacted")
-    marked = O.mark_contacted(master(spark, base), table(spark, base, "outreach_marks"))
-    path = sinks.write_version(marked, f"{out}/master", version)
-    return spark.read.parquet(path).select("master_seq", "status", "changed")
+    old, parent = master_for(spark, base, f"{out}/master", run_id)
+    marked = O.mark_contacted(old, table(spark, base, "outreach_marks"))
+    master_log.write(marked.drop("changed"), f"{out}/master", run_id, parent)
+    return marked.select("master_seq", "status", "changed")
 
 
 def master_status_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -128,7 +129,7 @@ SYNC_MASTER_SQL = f"""
 SELECT feed, row_id,
        (SELECT max(master_seq) FROM master_leads) + row_number() OVER (ORDER BY lead_rank) AS master_seq,
        business_name, category, city, phone, email, website, google_maps_url, address, rating, source, date_added,
-       status, search_keyword
+       status, search_keyword, scraped_at, search_query, is_linkedin
 FROM ({NEW_CLEAN_LEADS_SQL})
 """
 

@@ -20,7 +20,7 @@ from leadlake.operators import drafts as D
 from leadlake.operators import outreach as O
 from leadlake.plans.inputs import master, master_for
 from leadlake.session import work_dir
-from leadlake.sources import sinks
+from leadlake.sources import master_log, sinks
 from leadlake.sources.tables import table
 
 DEFAULT_CONFIG = D.DraftConfig()
@@ -140,18 +140,17 @@ def review_cards(spark: SparkSession, base: str) -> DataFrame:
     return d.select("request_id", card.alias("card"))
 
 
-def run_cycle(master_df: DataFrame, responses: DataFrame, cycle_id: str, outbox_root: str, master_root: str,
-              config: D.DraftConfig = DEFAULT_CONFIG, n: int = 10, cap: int = 40) -> tuple[DataFrame, DataFrame]:
-    """Run one outreach cycle; return (drafts of this cycle, master after the cycle).
+def write_drafts(master_df: DataFrame, responses: DataFrame, cycle_id: str, outbox_root: str,
+                 config: D.DraftConfig = DEFAULT_CONFIG, n: int = 10, cap: int = 40) -> DataFrame:
+    """The drafts of one cycle for the next queued leads, as stored in the outbox.
 
     The queue holds at most ``min(cap, n)`` rows, so it is broadcast to pick
     its responses out of the response table without shuffling that table.
     """
     spark = master_df.sparkSession
     outbox = sinks.finished_version(spark, outbox_root, cycle_id, key="cycle_id")
-    after = sinks.finished_version(spark, master_root, cycle_id)
-    if outbox and after:
-        return spark.read.parquet(outbox), spark.read.parquet(after)
+    if outbox:
+        return spark.read.parquet(outbox)
 
     queue = O.outreach_queue(O.queue_items(master_df), n, cap)
     queued = queue.withColumn("request_id", D.request_id(cycle_id))
@@ -167,34 +166,48 @@ def run_cycle(master_df: DataFrame, responses: DataFrame, cycle_id: str, outbox_
     drafts_df = repaired.select(
         "master_seq", "queue_rank", "request_id", "clean_phone", message.alias("message"),
     ).withColumn("wa_link", D.chat_link("clean_phone", "message")).withColumn("cycle_id", F.lit(cycle_id))
-    written = spark.read.parquet(sinks.write_version(drafts_df, outbox_root, cycle_id, key="cycle_id"))
+    return spark.read.parquet(sinks.write_version(drafts_df, outbox_root, cycle_id, key="cycle_id"))
 
-    marks = written.join(master_df.select("master_seq", "phone"), "master_seq").select(utrim("phone").alias("phone"))
-    updated = O.mark_contacted(master_df, marks).drop("changed")
-    return written, spark.read.parquet(sinks.write_version(updated, master_root, cycle_id))
+
+def mark_drafted(spark: SparkSession, base: str, out: str, cycle_id: str, drafts_df: DataFrame) -> None:
+    """Write the master version in which the leads of a cycle's drafts are contacted."""
+    master_df, parent = master_for(spark, base, f"{out}/master", cycle_id)
+    marks = drafts_df.join(master_df.select("master_seq", "phone"), "master_seq").select(utrim("phone").alias("phone"))
+    master_log.write(O.mark_contacted(master_df, marks).drop("changed"), f"{out}/master", cycle_id, parent)
+
+
+def run_cycle(spark: SparkSession, base: str, cycle_id: str, out: str) -> DataFrame:
+    """Run one outreach cycle on the newest master under ``out``; return its drafts.
+
+    A cycle that stopped between its drafts and its master version is finished
+    first, so that nobody it drafted is drafted again.
+    """
+    done = {v.run for v in master_log.history(spark, f"{out}/master")}
+    for earlier, path in sinks.finished_versions(spark, f"{out}/outbox", "cycle_id"):
+        if earlier not in done:
+            mark_drafted(spark, base, out, earlier, spark.read.parquet(path))
+    current, _ = master_for(spark, base, f"{out}/master", cycle_id)
+    drafts_df = write_drafts(current, table(spark, base, "model_responses"), cycle_id, f"{out}/outbox")
+    if not master_log.version_of(spark, f"{out}/master", cycle_id):
+        mark_drafted(spark, base, out, cycle_id, drafts_df)
+    return drafts_df
 
 
 def outreach_cycle(spark: SparkSession, base: str, cycle_id: str = "cyc0001", out: str | None = None) -> DataFrame:
     """One cycle over the stored master and responses; returns the cycle's drafts."""
     out = out or work_dir(spark, "outreach")
-    current, _ = master_for(spark, base, f"{out}/master", cycle_id)
-    drafts_df, _ = run_cycle(current, table(spark, base, "model_responses"), cycle_id,
-                             f"{out}/outbox", f"{out}/master")
-    return drafts_df.select("master_seq", "queue_rank", "request_id", "clean_phone", "message", "wa_link")
+    return run_cycle(spark, base, cycle_id, out).select("master_seq", "queue_rank", "request_id", "clean_phone", "message", "wa_link")
 
 
 def drain_outreach(spark: SparkSession, base: str, cycles: int = 4, out: str | None = None) -> DataFrame:
     """Successive cycles, each on the master the previous one left, until ``cycles`` or an empty queue."""
     out = out or work_dir(spark, "drain")
-    current = master(spark, base)
-    responses = table(spark, base, "model_responses")
     parts = []
     for k in range(1, cycles + 1):
-        if O.queue_items(current).isEmpty():
-            break
         cycle_id = f"cyc{k:04d}"
-        drafts_df, current = run_cycle(current, responses, cycle_id, f"{out}/outbox", f"{out}/master")
-        parts.append(drafts_df.select("master_seq", F.lit(k).alias("cycle"), F.col("queue_rank").cast("int")))
+        if O.queue_items(master_for(spark, base, f"{out}/master", cycle_id)[0]).isEmpty():
+            break
+        parts.append(run_cycle(spark, base, cycle_id, out).select("master_seq", F.lit(k).alias("cycle"), F.col("queue_rank").cast("int")))
     result = spark.createDataFrame([], "master_seq long, cycle int, queue_rank int")
     for p in parts:
         result = result.unionByName(p)

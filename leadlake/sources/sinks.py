@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,16 +93,6 @@ def latest_version(spark: SparkSession, root: str, key: str = "version") -> str
     return done[-1][1] if done else None
 
 
-def version_before(spark: SparkSession, root: str, value: str, key: str = "version") -> str | None:
-    """Path of the newest finished version under ``root`` that sorts before ``value``.
-
-    A run that continues from it finds the same state when it is repeated,
-    even if its own version was written before it stopped.
-    """
-    done = [path for v, path in finished_versions(spark, root, key) if v < value]
-    return done[-1] if done else None
-
-
 def write_version(df: DataFrame, root: str, value: str | int, key: str = "version", fmt: str = "parquet",
                   partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as version ``value`` unless that version already finished; return its path.
@@ -173,10 +164,6 @@ def align_to(df: DataFrame, target: T.StructType) -> DataFrame:
                        for f in target.fields])
 
 
-def append_master(master: DataFrame, new_rows: DataFrame, root: str, run_id: str) -> DataFrame:
-    """A new master version: every old row unchanged plus ``new_rows`` aligned by name.
-
-    Idempotent per ``run_id``: a finished version for it is returned as is.
-    """
-    combined = master.unionByName(align_to(new_rows, master.schema))
-    return master.sparkSession.read.parquet(write_version(combined, root, run_id))
+def step(spark: SparkSession, root: str, run_id: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """What one step of a run stored under ``root``; ``make`` works it out unless it finished before."""
+    return spark.read.parquet(finished_version(spark, root, run_id) or write_version(make(), root, run_id))

@@ -20,7 +20,7 @@ from leadlake.functions.text import is_blank, utrim
 from leadlake.operators import cleaning as C
 from leadlake.operators import master as M
 from leadlake.operators import outreach as O
-from leadlake.sources import sinks
+from leadlake.sources import master_log, sinks
 from leadlake.sources.tables import FEEDS, RAW_COLUMNS
 
 
@@ -137,18 +137,18 @@ def stream_ingest(streams: dict[str, DataFrame], master: DataFrame, rules: list[
         + [T.StructField(c, T.StringType()) for c in M.SYNC_COLUMNS])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = f"{batch_id:012d}"
+        run = f"ingest-{batch_id:012d}"
         if batch_done(spark, appended_root, batch_id):
             return
         write_batch(batch, history_root, batch_id)
         history = read_batches(spark, history_root, history_schema)
-        # Not the newest version: a batch replayed after a stop may have written its own already.
-        current_path = sinks.version_before(spark, master_root, version)
-        current = spark.read.parquet(current_path) if current_path else master
+        # A batch replayed after a stop may have written its version already; it starts from the one before.
+        parent = master_log.state_for(spark, master_root, run)
+        current = parent.read(spark) if parent else master
         clean = C.cleaned_survivors(history, rules, run_date)
         fresh = M.new_leads(clean, current, use_fallback_key=True)
         added = M.sync_rows(M.number_new_leads(fresh, current, C.output_order()))
-        sinks.append_master(current, added, master_root, version)
+        master_log.append(current, added, master_root, run, parent)
         write_batch(added, appended_root, batch_id)
 
     run_available(united, handle, f"{out}/checkpoint")
@@ -167,17 +167,16 @@ def stream_status_merge(marks: DataFrame, master: DataFrame, out: str) -> DataFr
     master_root = f"{out}/master"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = f"{batch_id:012d}"
-        if sinks.finished_version(spark, master_root, version):
+        run = f"marks-{batch_id:012d}"
+        if master_log.version_of(spark, master_root, run):
             return
-        current_path = sinks.latest_version(spark, master_root)
-        current = spark.read.parquet(current_path) if current_path else master
-        updated = O.mark_contacted(current, batch).drop("changed")
-        sinks.write_version(updated, master_root, version)
+        parent = master_log.state_for(spark, master_root, run)
+        updated = O.mark_contacted(parent.read(spark) if parent else master, batch).drop("changed")
+        master_log.write(updated, master_root, run, parent)
 
     run_available(marks, handle, f"{out}/checkpoint")
-    latest = sinks.latest_version(spark, master_root)
-    return spark.read.parquet(latest) if latest else master
+    versions = master_log.history(spark, master_root)
+    return versions[-1].read(spark) if versions else master
 
 
 # --- coverage -------------------------------------------------------------

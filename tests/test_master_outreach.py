@@ -8,6 +8,7 @@ from leadlake.operators import master as M
 from leadlake.operators import outreach as O
 from leadlake.plans import outreach as plans_outreach
 from leadlake.plans.outreach import run_cycle
+from leadlake.sources import master_log
 
 MASTER_SCHEMA = ("master_seq long, business_name string, category string, city string, phone string, email string, "
                  "website string, google_maps_url string, address string, rating string, source string, "
@@ -54,15 +55,13 @@ def test_queue_dedups_dial_keys_in_master_order(spark):
 def test_cycles_drain_backlog(spark, scratch):
     rows = [(i, f"Shop {i}", f"+9198765{i:05d}", None, "New") for i in range(1, 26)]
     master = master_frame(spark, rows)
-    responses = spark.createDataFrame([], "request_id string, body string")
-    sizes, current = [], master
-    for k in range(1, 5):
-        drafts, current = run_cycle(current, responses, f"cyc{k:04d}", f"{scratch}/outbox", f"{scratch}/master")
-        sizes.append(drafts.count())
+    master.write.parquet(f"{scratch}/master_leads.parquet")
+    spark.createDataFrame([], "request_id string, body string").write.parquet(f"{scratch}/model_responses.parquet")
+    sizes = [run_cycle(spark, scratch, f"cyc{k:04d}", f"{scratch}/out").count() for k in range(1, 5)]
     assert sizes == [10, 10, 5, 0]
-    assert current.where(F.col("status") == "contacted").count() == 25
-    again, _ = run_cycle(master, responses, "cyc0001", f"{scratch}/outbox", f"{scratch}/master")
-    assert again.count() == 10
+    last = master_log.history(spark, f"{scratch}/out/master")[-1].read(spark)
+    assert last.where(F.col("status") == "contacted").count() == 25
+    assert run_cycle(spark, scratch, "cyc0001", f"{scratch}/out").count() == 10
 
 
 def test_outbox_history_matches_the_cycles(spark, data_dir, scratch):
