@@ -101,3 +101,22 @@ def running_max_before(df: DataFrame, keys: list[str], order: list[Column], valu
     local = with_part.withColumn("_local", F.max(value).over(inside))
     joined = local.join(F.broadcast(carried), ["_p", "_key"], "left")
     return joined.select(*cols, F.greatest("_local", "_carry").alias(name))
+
+
+def value_before(df: DataFrame, keys: list[str], order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name`` = ``value`` of the row just before (in ``order``) with the same ``keys``; NULL for the first one.
+
+    Rows are sorted into checkpointed range partitions, so a key with most of
+    the rows is spread over many tasks.  A partition's first row finds the
+    value before it at the end of the last partition that has rows, of which
+    only that one row is passed on.
+    """
+    ordered = sorted_checkpoint(df, [F.col(c) for c in (*keys, *order)])
+    key = F.struct(*[F.col(k) for k in keys])
+    placed = ordered.withColumns({"_p": F.spark_partition_id(), "_key": key})
+    ends = placed.groupBy("_p").agg(F.max_by(F.struct("_key", F.col(value).alias("_value")), F.struct(*keys, *order)).alias("_end"))
+    carried = ends.select("_p", F.lag("_end").over(Window.orderBy("_p")).alias("_end"))
+    inside = Window.partitionBy("_p", *keys).orderBy(*order)
+    local = placed.withColumns({"_at": F.row_number().over(inside), "_local": F.lag(value).over(inside)})
+    before = F.when(F.col("_at") > 1, F.col("_local")).when(F.col("_end._key") == F.col("_key"), F.col("_end._value"))
+    return local.join(F.broadcast(carried), "_p", "left").select(*ordered.columns, before.alias(name))
