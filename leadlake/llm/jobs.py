@@ -176,7 +176,8 @@ def archive_pages(spark: SparkSession, base: str) -> DataFrame:
     pages = rows.stored(table(spark, base, "pages"))
     path = work_dir(spark, "archives")
     warc.write_archives(warc.find_revisits(warc.named_captures(pages, "page_id", "url", "html")), path, ARCHIVE_DATE)
-    captures = warc.assemble_captures(warc.read_records(spark, path, with_payload=False))
+    # Without their payloads the records are small, and the archives are read only once.
+    captures = warc.assemble_captures(warc.read_records(spark, path, with_payload=False).checkpoint())
     named = captures.withColumn("name", F.regexp_extract(F.col("metadata.payload").cast("string"), r"^capture: (\S+)", 1))
     page = lambda name: F.when(F.col(name) != "-", F.col(name)).cast("long")
     return warc.resolve_revisits(named, "name").select(
