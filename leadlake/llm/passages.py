@@ -16,6 +16,7 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,9 @@ BLOCK = (1 << PLACE_BITS) - LENGTH
 # Surroundings of anchors for one suffix array, on average.
 TASK_ANCHORS = 2_000
 FACTOR = 0x9E3779B97F4A7C15
+# The filter of repeated anchors goes to every task, so it stays under 32 MB.  In a corpus with more of them it lets
+# more single ones pass, which the exact join behind it removes.
+FILTER_WORDS = 1 << 22
 
 
 def piece_hashes(data: np.ndarray) -> np.ndarray:
@@ -62,6 +66,41 @@ def anchors(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
         yield hashes[(least[first] & low).astype(np.int64)].view(np.int64), first + begin, last + begin
 
 
+def anchor_filter(repeated: DataFrame) -> np.ndarray:
+    """A blocked Bloom filter of the column ``anchor``: 64-bit words, in one of which every anchor sets two bits."""
+    size = min(FILTER_WORDS, 1 << (repeated.count() // 2).bit_length())
+    bit = lambda shift: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright("anchor", shift).bitwiseAND(F.lit(63)).cast("int"))
+    words = repeated.groupBy(F.shiftright("anchor", 12).bitwiseAND(F.lit(size - 1)).alias("at")) \
+        .agg(F.bit_or(bit(0).bitwiseOR(bit(6))).alias("word")).toArrow()
+    known = np.zeros(size, np.int64)
+    known[words["at"].to_numpy()] = words["word"].to_numpy()
+    return known
+
+
+def may_repeat(anchor: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which anchors pass the filter."""
+    bits = np.left_shift(1, anchor & 63) | np.left_shift(1, anchor >> 6 & 63)
+    return known[anchor >> 12 & len(known) - 1] & bits == bits
+
+
+def sharing_runs(different: dict[bytes, int]) -> dict[bytes, int]:
+    """The surroundings with a run whose hash occurs again.  The others hold no repeats, so no suffix array need sort them."""
+    if not different:
+        return different
+    sizes = np.fromiter(map(len, different), np.int64, len(different))
+    pieces = piece_hashes(np.frombuffer(b"".join(different), np.uint8))
+    runs = len(pieces) - LENGTH + PIECE
+    # Three pieces cover a run.
+    hashes = pieces[:runs] * np.uint64(3) + pieces[PIECE:PIECE + runs] * np.uint64(5) + pieces[LENGTH - PIECE:] * np.uint64(7)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    inside = np.flatnonzero(owner[:runs] == owner[LENGTH - 1:])
+    order = inside[np.argsort(hashes[inside])]
+    again = hashes[order[1:]] == hashes[order[:-1]]
+    shared = np.zeros(len(sizes), bool)
+    shared[owner[order[1:][again]]] = shared[owner[order[:-1][again]]] = True
+    return {around: number for (around, number), kept in zip(different.items(), shared) if kept}
+
+
 def repeated_runs(group: pd.DataFrame) -> pd.DataFrame:
     """The runs among the surroundings of some anchors that also start earlier: the bytes to remove.
 
@@ -80,6 +119,7 @@ def repeated_runs(group: pd.DataFrame) -> pd.DataFrame:
     anchor = group["anchor"].to_numpy()
     kinds = Counter(anchor[number] for number in different.values())
     different = {around: number for around, number in different.items() if kinds[anchor[number]] > 1}
+    different = sharing_runs(different)
     if different:
         joined = b"".join(different)
         sizes = np.fromiter(map(len, different), np.int64, len(different))
@@ -120,20 +160,24 @@ def later_copies(docs: DataFrame) -> DataFrame:
         .select("row", "place", F.lit(0).cast("long").alias("start"), "length")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     """``row, place, kept, n_bytes, n_removed, n_spans`` of every document: its text without bytes in repeated runs.
 
     ``docs`` has ``place`` (a whole number giving the reading order), ``row``
     (another one, to tell documents in the same place apart) and ``text``.  A byte goes if some run of ``LENGTH`` bytes over it also starts
     earlier, in an earlier document or before in its own.  ``kept`` is binary,
-    as a cut may fall within a character; a NULL text is an empty one.
+    as a cut may fall within a character; a NULL text is an empty one.  With
+    ``as_text`` it is text, without the halves of characters at a cut.
     """
 
-    def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def anchor_rows(batches: Iterator[pa.RecordBatch], passing: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, texts, hashes, starts = [], [], [], []
             for row, whole, text in zip(batch.column("row").to_pylist(), batch.column("whole").to_pylist(), batch.column("text")):
                 for hashed, first, _ in anchors(np.frombuffer((text.as_py() or "").encode(), np.uint8)):
+                    if passing is not None:
+                        wanted = may_repeat(hashed, passing.value)
+                        hashed, first = hashed[wanted], first[wanted]
                     for column, value in ((rows, np.full(len(first), row)), (texts, np.full(len(first), whole)),
                                           (hashes, hashed), (starts, first)):
                         column.append(value)
@@ -170,15 +214,22 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 for begin, end in merged([s for s in spans or [] if s["place"] == place]):
                     kept.append(data[at:begin])
                     at, gone, n = end, gone + end - begin, n + 1
-                for column, value in zip(out, (b"".join([*kept, data[at:]]), len(data), gone, n)):
+                kept.append(data[at:])
+                left = "".join(k.decode(errors="ignore") for k in kept) if as_text else b"".join(kept)
+                for column, value in zip(out, (left, len(data), gone, n)):
                     column.append(value)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("place"), pa.array(out[0], pa.binary()), *[pa.array(c, pa.int64()) for c in out[1:]]],
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("place"), pa.array(out[0], pa.string() if as_text else pa.binary()),
+                                              *[pa.array(c, pa.int64()) for c in out[1:]]],
                                              ["row", "place", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    found = docs.withColumn("whole", F.xxhash64("text")).mapInArrow(anchor_rows, "row long, whole long, anchor long, start long")
+    hashed, columns = docs.withColumn("whole", F.xxhash64("text")), "row long, whole long, anchor long, start long"
+    found = hashed.mapInArrow(anchor_rows, columns)
     # An anchor in the same place of equal texts is no news: later copies go as a whole, and the first one stands for them.
     at = F.xxhash64("whole", "start")
-    again = found.groupBy("anchor").agg(F.min(at).alias("least"), F.max(at).alias("most")).where("least != most").select("anchor")
+    again = found.groupBy("anchor").agg(F.min(at).alias("least"), F.max(at).alias("most")).where("least != most").select("anchor").checkpoint()
+    # Most anchors occur once; few of those pass the filter, so the second look at the texts passes little on.
+    passing = docs.sparkSession.sparkContext.broadcast(anchor_filter(again))
+    found = hashed.mapInArrow(lambda batches: anchor_rows(batches, passing), columns)
     copies = later_copies(docs).checkpoint()
     copied = copies.groupBy("row").agg(F.collect_set("place").alias("copied"))
     wanted = found.select("row", "anchor", "start").join(again, "anchor") \
@@ -193,7 +244,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .groupBy("task").applyInPandas(repeated_runs, "row long, place long, start long, length long")
     removed = spans.unionByName(copies).groupBy("row").agg(F.collect_list(F.struct("place", "start", "length")).alias("spans"))
     return docs.join(removed, "row", "left").select("row", "place", "text", "spans") \
-        .mapInArrow(cut, "row long, place long, kept binary, n_bytes long, n_removed long, n_spans long")
+        .mapInArrow(cut, f"row long, place long, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
 
 
 def merged(spans: list[dict]) -> list[tuple[int, int]]:
