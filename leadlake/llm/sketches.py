@@ -106,10 +106,21 @@ def differing(a: Column, b: Column) -> Column:
     tables = F.ceil(F.greatest(F.size(a["digests"]), F.size(b["digests"]), F.lit(1)) / TABLE_DIGESTS).cast("int")
 
     def dealt(known: Column) -> Column:
-        t = known["tables"]
-        mine = lambda digests, i: F.filter(digests, lambda d: F.pmod(F.xxhash64(d, F.lit(3)), t) == i)
-        return F.aggregate(F.sequence(F.lit(0), t - 1), F.lit(0), lambda s, i: s + let(
-            F.struct(mine(a["digests"], i).alias("a"), mine(b["digests"], i).alias("b")), lambda p: retried(p["a"], p["b"], known["empty"])))
+        def placed(digests: Column, side: str) -> Column:
+            return F.transform(digests, lambda d: F.struct(F.pmod(F.xxhash64(d, F.lit(3)), known["tables"]).alias("table"),
+                                                           F.lit(side).alias("side"), d.alias("digest")))
+
+        # Sorted by table, the digests of each are found by where it begins.
+        def counted(all_digests: Column) -> Column:
+            begins = F.filter(F.transform(all_digests, lambda d, i: F.when(
+                (i == 0) | (d["table"] != F.get(all_digests, i - 1)["table"]), i)), lambda i: i.isNotNull())
+            of = lambda digests, side: F.transform(F.filter(digests, lambda d: d["side"] == side), lambda d: d["digest"])
+            counts = let(begins, lambda at: F.transform(at, lambda i, k: let(
+                F.slice(all_digests, i + 1, F.coalesce(F.get(at, k + 1), F.size(all_digests)) - i),
+                lambda mine: retried(of(mine, "a"), of(mine, "b"), known["empty"]))))
+            return F.aggregate(counts, F.lit(0), lambda s, n: s + n)
+
+        return let(F.sort_array(F.concat(placed(a["digests"], "a"), placed(b["digests"], "b"))), counted)
 
     larger = let(F.struct(tables.alias("tables"), empty_cells(PARTS[1]).alias("empty")), dealt)
     return F.coalesce(peel(a["cells"], b["cells"], PARTS[0]), larger)
