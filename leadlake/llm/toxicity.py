@@ -122,7 +122,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     if not toxic or not clean:
         return docs.select(others, F.lit(toxic / max(1, toxic + clean)).alias("score")).select("row.*", "score")
     gather = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    seen = gather.transform(add_features(labelled, lexicon)).coalesce(8).checkpoint()
+    seen = gather.transform(add_features(labelled, lexicon)).checkpoint().coalesce(8)
     held = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(4)) == 0
     trees = GBTClassifier(maxDepth=3, maxIter=8, stepSize=0.3, seed=1).fit(seen.where(~held))
     odds = vector_to_array("probability")[1].alias("odds")
