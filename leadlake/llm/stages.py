@@ -29,8 +29,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
     docs = rows.stored(docs)
     at = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", rows.row_key(docs).alias("row"))
     found = simhash.near_duplicate_groups(docs.select(at.alias("at"), "text"), "at")
-    again = found.where(F.col("at") != F.col("first")).select(F.col("at.row").alias("_again"))
-    return docs.join(again, rows.row_key(docs) == F.col("_again"), "left_anti")
+    again = found.where(F.col("at") != F.col("first")).select("at.row")
+    return named_rows(docs).join(again, "row", "left_anti").select("whole.*")
+
+
+def named_rows(docs: DataFrame) -> DataFrame:
+    """``row, whole``: the rows of a ``rows.stored`` table with their keys, whatever their columns are called."""
+    return docs.select(rows.row_key(docs).alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -40,29 +45,24 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> Da
     """
     rows.checkpoints(spark)
     docs = rows.stored(docs)
-    cut = passages.remove_repeats(jobs.in_reading_order(docs)).where("n_removed = 0 OR n_removed < n_bytes") \
-        .select(F.col("row").alias("_row"), F.col("place").alias("_place"), F.col("n_removed").alias("_removed"),
-                F.when(F.col("n_removed") > 0, clean_text("kept")).alias("_kept"))
-    same = (F.xxhash64(rows.row_key(docs)) == F.col("_row")) & (F.coalesce("doc_id", F.lit(jobs.UNNAMED)) == F.col("_place"))
-    whole = docs.join(cut, same)
-    text = F.when(F.col("_removed") > 0, F.col("_kept")).otherwise(F.col("text"))
-    changed = {"text": text, "n_chars": F.when(F.col("_removed") > 0, F.length("_kept")).otherwise(F.col("n_chars"))
-               if "n_chars" in docs.columns else None}
-    return whole.select(*[changed[c].cast(docs.schema[c].dataType).alias(c) if c in changed else F.col(f"`{c}`") for c in docs.columns])
+    cut = passages.remove_repeats(jobs.in_reading_order(docs), as_text=True).where("n_removed = 0 OR n_removed < n_bytes") \
+        .select("row", "place", F.when(F.col("n_removed") > 0, F.col("kept")).alias("kept"))
+    named = named_rows(docs).select(F.xxhash64("row").alias("row"), F.coalesce("whole.doc_id", F.lit(jobs.UNNAMED)).alias("place"), "whole")
+    new = {"text": F.col("kept"), "n_chars": F.length("kept")}
 
+    def value(c: str) -> Column:
+        old = F.col("whole").getField(c)
+        return F.when(F.col("kept").isNotNull(), new[c].cast(docs.schema[c].dataType)).otherwise(old).alias(c) if c in new else old.alias(c)
 
-def clean_text(kept: str) -> Column:
-    """Text of bytes that may begin or end within a character."""
-    return F.translate(F.make_valid_utf8(F.col(kept).cast("string")), "\ufffd", "")
+    return named.join(cut, ["row", "place"]).select(*[value(c) for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents in training order, each as often as the mix of sources takes it."""
     rows.checkpoints(spark)
     docs = rows.stored(docs)
-    times = jobs.mixed(docs).select(F.col("row").alias("_row"), F.explode("times").alias("_time"))
-    taken = docs.join(times, rows.row_key(docs) == F.col("_row"))
-    return mixing.in_training_order(taken, F.col("_time"), F.col("_row")).select(*[F.col(f"`{c}`") for c in docs.columns])
+    taken = named_rows(docs).join(jobs.mixed(docs).select("row", F.explode("times").alias("time")), "row")
+    return mixing.in_training_order(taken, F.col("time"), F.col("row")).select("whole.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

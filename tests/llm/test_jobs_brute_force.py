@@ -2,16 +2,19 @@
 
 import hashlib
 import math
+import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from leadlake.llm import jobs, sketches, stages
+from leadlake.llm import jobs, rows, sketches, stages
 from leadlake.llm.packing import best_fill
 from leadlake.llm.sharding import difference
 from leadlake.llm.suffixes import suffix_array
@@ -242,9 +245,14 @@ def test_toxicity_on_held_out_labels(spark, data_dir):
     assert sum(r.toxic == r.predicted for r in rows) >= 0.95 * len(rows)
 
 
+# Names that the stages use themselves on the way.
+CLASHING = ("row", "score", "features", "place", "whole", "kept", "time", "times", "size", "file", "at", "first", "spans", "n_removed",
+            "_row", "_place", "_kept", "_removed", "_again", "_time")
+
+
 def test_stages_take_odd_and_empty_tables(spark, corpus):
     base, _ = corpus
-    docs = spark.read.parquet(f"{base}/documents.parquet").selectExpr("*", "1 AS row", "2 AS score", "3 AS features", "4 AS place")
+    docs = spark.read.parquet(f"{base}/documents.parquet").selectExpr("*", *[f"'x' AS {c}" for c in CLASHING])
     for stage in (stages.drop_toxic, stages.drop_near_duplicates, stages.cut_repeated_passages, stages.mix):
         assert stage(spark, docs, base).columns == docs.columns
         assert stage(spark, docs.limit(0), base).count() == 0
@@ -282,3 +290,43 @@ def test_checksums_of_pieces(spark, corpus):
     base, _ = corpus
     empty = [p for p in jobs.pack_sequences(spark, base).collect() if p.doc_tokens == 1]
     assert empty and {p.ids_crc32 for p in empty} == {zlib.crc32(END_ID.to_bytes(4, "little"))}
+
+
+def test_cut_texts_keep_their_own_replacement_characters(spark, tmp_path):
+    # Made up: a passage that begins and ends within a character where it repeats, in a text that holds U+FFFD itself.
+    rng = random.Random(2)
+    passage = "".join(rng.choices("abcdefghij", k=150))
+    texts = [f"é{passage}é", f"odd \ufffd sign ê{passage}ê and more \ufffd"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1).write.parquet(f"{tmp_path}/docs")
+    kept = {r.doc_id: r.text for r in stages.cut_repeated_passages(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()}
+    assert kept[0] == texts[0]
+    assert kept[1] in ("odd \ufffd sign ê and more \ufffd", "odd \ufffd sign êê and more \ufffd", "odd \ufffd sign  and more \ufffd")
+
+
+def test_fingerprints_of_long_texts_take_time_in_proportion(spark):
+    def seconds(lines: int) -> float:
+        # Two invented texts without a line in common.
+        df = spark.range(1).select(*[F.array_join(F.transform(F.sequence(F.lit(1), F.lit(lines)), lambda i: F.concat(F.lit(c), i)), "\n").alias(c)
+                                     for c in "ab"]).checkpoint()
+        began = time.monotonic()
+        a, b = sketches.sketch(F.col("a")), sketches.sketch(F.col("b"))
+        assert df.select(rows.let(F.struct(a.alias("a"), b.alias("b")), lambda d: sketches.likeness(d["a"], d["b"])).alias("near")).first().near == 0
+        return time.monotonic() - began
+
+    seconds(100)
+    assert seconds(8000) < 3.5 * seconds(4000) + 2
+
+
+def test_packed_ids_are_the_tokenizer_s(spark, corpus):
+    base, documents = corpus
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    expected = Counter()
+    for _, text, *_ in documents:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        expected[tuple(ids)] += 1
+    found: dict = {}
+    docs = spark.read.parquet(f"{base}/documents.parquet").where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
+    for p in sorted(stages.pack(spark, docs, base).collect(), key=lambda p: (p.doc_id, p.start)):
+        assert p.start == len(found.setdefault(p.doc_id, []))
+        found[p.doc_id] += p.ids
+    assert len(found) > 70 and all(expected[tuple(ids)] for ids in found.values())
