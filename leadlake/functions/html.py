@@ -197,6 +197,10 @@ def parse_page(kind: str, html: str) -> dict:
             mailtos.append(addr)
         out["body_text"] = text_of(body, " ")
         out["mailtos"] = mailtos
+    elif kind == "feed":
+        lists = find_all(root, matcher(attr="role", value="feed"))
+        links = [a.get("href") for results in lists for a in find_all(results, matcher("a", "plink", attr="href"))]
+        out["place_urls"] = list(dict.fromkeys(links))
     out["card_count"] = len(find_all(root, matcher("div", "card"))) if kind == "cards" else None
     out["has_feed"] = find_first(root, matcher(attr="role", value="feed")) is not None if kind == "feed" else None
     return out

@@ -52,6 +52,7 @@ PARSED_FIELDS = [
     T.StructField("hits", T.ArrayType(HIT_T)),
     T.StructField("body_text", T.StringType()),
     T.StructField("mailtos", T.ArrayType(T.StringType())),
+    T.StructField("place_urls", T.ArrayType(T.StringType())),
     T.StructField("card_count", T.IntegerType()),
     T.StructField("has_feed", T.BooleanType()),
 ]

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from leadlake.operators import cleaning as C
 from leadlake.operators import coverage as V
+from leadlake.operators import task_ranking
 from leadlake.plans.cleaning import CLEANING_STAGES_SQL
 from leadlake.plans.inputs import DEFAULT_RUN_DATE, plan_rules, raw_leads
+from leadlake.session import checkpoint_root
 from leadlake.sources.tables import table
 
 
@@ -74,6 +76,12 @@ def lead_yield_by_task(spark: SparkSession, base: str, run_date: str = DEFAULT_R
     return V.lead_yield_by_task(raw_leads(spark, base), survivors, V.expand_targets(targets(spark, base)))
 
 
+def rank_tasks(spark: SparkSession, base: str) -> DataFrame:
+    """Collection tasks by how many businesses each adds to those before it, to see which slow searches can be dropped."""
+    checkpoint_root(spark)
+    return task_ranking.rank_tasks(raw_leads(spark, base), plan_rules(spark, base))
+
+
 # SQL statements of what some of these jobs return, over the stored tables
 # registered as views under their names; tests compare the jobs with them.
 EXPAND_TARGETS_SQL = """

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from leadlake.functions.phones import dial_key
 from leadlake.functions.text import utrim
 from leadlake.operators import drafts as D
+from leadlake.operators import lead_scores
 from leadlake.operators import outreach as O
 from leadlake.plans.inputs import master, master_for
-from leadlake.session import work_dir
+from leadlake.session import checkpoint_root, work_dir
 from leadlake.sources import master_log, sinks
 from leadlake.sources.tables import table
 
@@ -59,6 +60,12 @@ def outreach_queue(spark: SparkSession, base: str, n: int = 10, cap: int = 40) -
                     "clean_phone")
 
 
+def score_leads(spark: SparkSession, base: str) -> DataFrame:
+    """The open leads ranked by their chance of success, learned from earlier outreach, with the scores of held-out past leads."""
+    checkpoint_root(spark)
+    return lead_scores.score_leads(master(spark, base))
+
+
 def assign_batches(spark: SparkSession, base: str, size: int = 10, start: str = "2027-01-01 00:00:00",
                    every_hours: int = 6) -> DataFrame:
     """Queue items numbered into fixed-size batches, each with its time slot."""

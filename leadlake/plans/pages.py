@@ -127,6 +127,11 @@ def deep_leads(spark: SparkSession, base: str) -> DataFrame:
         "page_id", "hit_index", "lead_index", "site_page_id", "business_name", "email", "phone", "website", "source")
 
 
+def plan_visits(spark: SparkSession, base: str) -> DataFrame:
+    """Pages that stored result pages point to but nobody has fetched yet, to go on with an interrupted collection."""
+    return S.plan_visits(flagged(spark, base, "feed", "serp"), PG.pages_of(pages(spark, base), "place", "site"))
+
+
 # --- collection jobs -------------------------------------------------------
 
 MAP_FEED_COLUMNS = ("page_id", "business_name", "category", "phone", "website", "google_maps_url", "address",
