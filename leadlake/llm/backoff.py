@@ -1,91 +1,102 @@
-"""Language-model scores of documents by stupid backoff, as joins of n-gram tables.
+"""Language-model scores of documents by stupid backoff.
 
 The score of a word is its share of what follows its context in the corpus.
 Where the corpus holds the n-gram only once, which is no evidence, the context
 is shortened by a word at a fixed discount.
 
-Scores are worked out once for each different n-gram.  Only then does the
-table of scores meet the n-grams of the documents, in a single join.
+Most n-grams of a corpus are rare, so a row for each would take many times the
+room of the texts.  Documents are dealt into blocks instead.  A block sends
+each of its n-grams once, packed with those of the same hash range.  Every
+range counts its n-grams over all blocks and answers each block in the order
+it asked in.  So common words cost a range one entry per block, not one per
+use, and blocks and ranges keep their size however large the corpus is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from leadlake.llm.rows import word_count
 
 DISCOUNT = 0.4
 MIN_COUNT = 2
 MIX = np.uint64(0x9E3779B97F4A7C15)
+# Bytes of text in a block; longer texts are blocks of their own size.
+BLOCK_BYTES = 8 << 20
 
 
-def gram_hashes(text: str | None, order: int) -> list[np.ndarray]:
-    """For every word of a text: its hash, then those of the n-grams of two and more words that end with it.
+def gram_hashes(text: str | None, order: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For every word of a text: the n-grams of up to ``order`` words that end with it, and those that end just before it.
 
     Words are lower-cased and end at ASCII white space; before the first one stand empty words.
     """
     words = (text or "").lower().encode().split()
     known = {w: xxhash.xxh64_intdigest(w) for w in {b"", *words}}
-    hashes = np.fromiter((known[w] for w in [b""] * (order - 1) + words), np.uint64, len(words) + order - 1)
+    # One more empty word, so that the n-grams before the first word are whole.
+    hashes = np.fromiter((known[w] for w in [b""] * order + words), np.uint64, len(words) + order)
     grams = [hashes[order - 1:]]
     for back in range(1, order):
         mixed = (grams[-1] ^ (grams[-1] >> np.uint64(29))) * MIX
         grams.append(mixed + hashes[order - 1 - back:len(hashes) - back])
-    return grams
+    return [g[1:] for g in grams], [g[:-1] for g in grams[:-1]]
 
 
-def gram_rows(docs: DataFrame, key: str, order: int) -> DataFrame:
-    """``key, times, gram1, context2, gram2..``: the different longest n-grams of each document and how often it has them.
+def block_grams(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different n-grams of a block, sorted; where each word's n-grams and contexts are among them; and words per text.
 
-    ``gram1`` is the word, ``gram2`` the word with the one before it, and
-    ``context2`` what comes before the word in ``gram2``.
+    The places have a row for each length of n-gram, then one for each length of context.
     """
-    names = ["gram1", *[f"{kind}{n}" for n in range(2, order + 1) for kind in ("context", "gram")]]
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, text in enumerate(batch.column("text")):
-                grams = gram_hashes(text.as_py(), order)
-                _, first, times = np.unique(grams[-1], return_index=True, return_counts=True)
-                # The context of a word is the n-gram that ends with the word before it.
-                before = [np.append(_start(n), g[:-1])[:len(g)] for n, g in enumerate(grams[:-1], 1)]
-                columns = [grams[0], *[c for n in range(1, order) for c in (before[n - 1], grams[n])]]
-                keys = batch.column(key).take(pa.array(np.full(len(first), at)))
-                yield pa.RecordBatch.from_arrays([keys, pa.array(times), *[pa.array(c[first].view(np.int64)) for c in columns]],
-                                                 [key, "times", *names])
-
-    types = ", ".join(f"{n} long" for n in ["times", *names])
-    return docs.select(key, "text").mapInArrow(rows, f"`{key}` {docs.schema[key].dataType.simpleString()}, {types}")
-
-
-def _start(n: int) -> np.ndarray:
-    """The n-gram of ``n`` empty words, which stand before a text."""
-    gram = word = np.array([xxhash.xxh64_intdigest(b"")], np.uint64)
-    for _ in range(n - 1):
-        gram = (gram ^ (gram >> np.uint64(29))) * MIX + word
-    return gram
-
-
-def gram_scores(grams: DataFrame, order: int) -> DataFrame:
-    """``gram, log``: the backed-off log score of every different longest n-gram."""
-    names = [c for c in grams.columns if c.startswith(("gram", "context"))]
-    longest = f"gram{order}"
-    counts = grams.groupBy(longest).agg(F.sum("times").alias("n"), *[F.first(c).alias(c) for c in names if c != longest]).checkpoint()
-    total = counts.agg(F.sum("n")).first()[0] or 1
-    log = F.log(F.col("n") / F.lit(float(total)))
-    scores = counts.groupBy("gram1").agg(F.sum("n").alias("n")).select("gram1", log.alias("log"))
-    for n in range(2, order + 1):
-        shorter, gram, context = f"gram{n - 1}", f"gram{n}", f"context{n}"
-        known = counts.groupBy(gram).agg(F.sum("n").alias("n"), F.first(context).alias(context), F.first(shorter).alias(shorter))
-        follows = known.groupBy(context).agg(F.sum("n").alias("all"))
-        share = F.when(F.col("n") >= MIN_COUNT, F.log(F.col("n") / F.col("all")))
-        scores = known.join(follows, context).join(scores, shorter) \
-            .select(gram, F.coalesce(share, F.col("log") + F.log(F.lit(DISCOUNT))).alias("log"))
-    return scores.select(F.col(longest).alias("gram"), "log")
+    found = [gram_hashes(text.as_py(), order) for text in texts]
+    lengths = np.array([len(grams[0]) for grams, _ in found], np.int64)
+    rows = [np.concatenate(parts) for parts in zip(*(grams + before for grams, before in found))]
+    keys, places = np.unique(np.concatenate(rows), return_inverse=True)
+    return keys, places.reshape(2 * order - 1, -1), lengths
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers with all first bytes together, then all second ones, so that small numbers compress well."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+
+
+def count_grams(blocks: DataFrame, order: int, ranges: int) -> DataFrame:
+    """``block, range, grams, contexts``: how often the corpus has each n-gram that a block has in a hash range, and as a context."""
+    starts = np.array([(r << 64) // ranges for r in range(1, ranges)], np.uint64)
+
+    def ask(table: pa.Table) -> pa.Table:
+        keys, places, _ = block_grams(table.column("text"), order)
+        grams, contexts = (np.bincount(p.ravel(), minlength=len(keys)) for p in (places[:order], places[order:]))
+        ends = [0, *np.searchsorted(keys, starts), len(keys)]
+        asked = [(r, a, b) for r, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+        block = table.column("block")[0].as_py()
+        return pa.table({
+            "block": pa.array([block] * len(asked), pa.int64()), "range": pa.array([r for r, _, _ in asked], pa.int64()),
+            # Sorted hashes are sent as the steps between them.
+            "keys": pa.array([pack(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in asked], pa.binary()),
+            "grams": pa.array([pack(grams[a:b]) for _, a, b in asked], pa.binary()),
+            "contexts": pa.array([pack(contexts[a:b]) for _, a, b in asked], pa.binary())})
+
+    def answer(table: pa.Table) -> pa.Table:
+        keys = [np.cumsum(unpack(k.as_py()), dtype=np.uint64) for k in table.column("keys")]
+        ends = np.cumsum([len(k) for k in keys])[:-1]
+        _, places = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = {}
+        for name in ("grams", "contexts"):
+            counts = np.concatenate([unpack(c.as_py()) for c in table.column(name)])
+            totals[name] = [pack(t) for t in np.split(np.bincount(places, counts)[places], ends)]
+        return pa.table({"block": table.column("block"), "range": table.column("range"),
+                         **{name: pa.array(t, pa.binary()) for name, t in totals.items()}})
+
+    asked = blocks.groupBy("block").applyInArrow(ask, "block long, range long, keys binary, grams binary, contexts binary")
+    return asked.groupBy("range").applyInArrow(answer, "block long, range long, grams binary, contexts binary")
 
 
 def score_documents(docs: DataFrame, key: str, order: int = 3) -> DataFrame:
@@ -95,8 +106,22 @@ def score_documents(docs: DataFrame, key: str, order: int = 3) -> DataFrame:
     ``key`` is unique and not NULL.  Every n-gram of every text counts.  A
     word that occurs once in the corpus scores as a single occurrence does.
     """
-    grams = gram_rows(docs, key, order)
-    scored = grams.select(key, "times", F.col(f"gram{order}").alias("gram")).join(gram_scores(grams, order), "gram")
-    sums = scored.groupBy(key).agg(F.sum(F.col("log") * F.col("times")).alias("sum"), F.sum("times").alias("n_words"))
-    return docs.select(key).join(sums, key, "left").select(
-        key, F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"), (F.col("sum") / F.col("n_words")).alias("log_score"))
+    words, size = docs.agg(F.sum(word_count(F.col("text"))), F.sum(F.octet_length("text"))).first()
+    parts = (size or 0) // BLOCK_BYTES + 1
+    blocks = docs.select(F.pmod(F.xxhash64(key), F.lit(parts)).alias("block"), F.col(key).alias("key"), "text")
+
+    def score(table: pa.Table, counted: pa.Table) -> pa.Table:
+        _, places, lengths = block_grams(table.column("text"), order)
+        counted = counted.sort_by("range")
+        grams, contexts = (np.concatenate([np.zeros(0), *[unpack(c.as_py()) for c in counted.column(name)]]) for name in ("grams", "contexts"))
+        logs = np.log(grams[places[0]] / max(words or 0, 1))
+        for longer, context in zip(places[1:order], places[order:]):
+            seen = grams[longer]
+            logs = np.where(seen >= MIN_COUNT, np.log(seen / contexts[context]), logs + np.log(DISCOUNT))
+        sums = np.bincount(np.repeat(np.arange(len(lengths)), lengths), logs, len(lengths))
+        means = pa.array(sums / np.maximum(lengths, 1), mask=lengths == 0)
+        return pa.table({"key": table.column("key"), "n_words": pa.array(lengths), "log_score": means})
+
+    columns = T.StructType().add("key", docs.schema[key].dataType).add("n_words", "long").add("log_score", "double")
+    scored = blocks.groupBy("block").cogroup(count_grams(blocks, order, parts).groupBy("block")).applyInArrow(score, columns)
+    return scored.withColumnRenamed("key", key)

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from leadlake.llm import jobs, rows, sketches, stages
+from leadlake.llm import backoff, jobs, rows, sketches, stages
 from leadlake.llm.packing import best_fill
 from leadlake.llm.sharding import difference
 from leadlake.llm.suffixes import suffix_array
@@ -187,7 +187,9 @@ def test_digests_that_share_all_cells_differ(spark):
     assert [r[0] for r in lists.select(sketches.differing(a, b)).collect()] == [2, 2]
 
 
-def test_language_scores_back_off(spark, corpus):
+@pytest.mark.parametrize("block_bytes", [8 << 20, 5000])
+def test_language_scores_back_off(spark, corpus, monkeypatch, block_bytes):
+    monkeypatch.setattr(backoff, "BLOCK_BYTES", block_bytes)
     base, documents = corpus
     texts = [WORDS.findall((d[1] or "").lower()) for d in documents]
     grams, follows = Counter(), Counter()
