@@ -15,8 +15,10 @@ use, and blocks and ranges keep their size however large the corpus is.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,79 +32,73 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_BYTES = 8 << 20
 
 
-def gram_hashes(text: str | None, order: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """For every word of a text: the n-grams of up to ``order`` words that end with it, and those that end just before it.
+def gram_hashes(text: str | None, order: int) -> list[np.ndarray]:
+    """Hashes of 56 bits, for each length up to ``order``: the n-gram that ends just before the text, then that of every word.
 
     Words are lower-cased and end at ASCII white space; before the first one stand empty words.
     """
     words = (text or "").lower().encode().split()
     known = {w: xxhash.xxh64_intdigest(w) for w in {b"", *words}}
-    # One more empty word, so that the n-grams before the first word are whole.
     hashes = np.fromiter((known[w] for w in [b""] * order + words), np.uint64, len(words) + order)
     grams = [hashes[order - 1:]]
     for back in range(1, order):
         mixed = (grams[-1] ^ (grams[-1] >> np.uint64(29))) * MIX
         grams.append(mixed + hashes[order - 1 - back:len(hashes) - back])
-    return [g[1:] for g in grams], [g[:-1] for g in grams[:-1]]
+    return [g >> np.uint64(8) for g in grams]
 
 
-def block_grams(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different n-grams of a block, sorted; where each word's n-grams and contexts are among them; and words per text.
-
-    The places have a row for each length of n-gram, then one for each length of context.
-    """
+def block_grams(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``gram_hashes`` of all texts one after the other, a row for each length, and where each text ends."""
     found = [gram_hashes(text.as_py(), order) for text in texts]
-    lengths = np.array([len(grams[0]) for grams, _ in found], np.int64)
-    rows = [np.concatenate(parts) for parts in zip(*(grams + before for grams, before in found))]
-    keys, places = np.unique(np.concatenate(rows), return_inverse=True)
-    return keys, places.reshape(2 * order - 1, -1), lengths
+    return np.stack([np.concatenate(parts) for parts in zip(*found)]), np.cumsum([len(grams[0]) for grams in found])
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers with all first bytes together, then all second ones, so that small numbers compress well."""
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Whole numbers, compressed with all first bytes together, then all second ones: most of these are zero."""
+    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
 
 
 def count_grams(blocks: DataFrame, order: int, ranges: int) -> DataFrame:
-    """``block, range, grams, contexts``: how often the corpus has each n-gram that a block has in a hash range, and as a context."""
-    starts = np.array([(r << 64) // ranges for r in range(1, ranges)], np.uint64)
+    """``block, range, times, ends``: how often the corpus has each n-gram that a block has in a hash range, and ends a text with it."""
+    starts = np.array([(r << 56) // ranges for r in range(1, ranges)], np.uint64)
 
     def ask(table: pa.Table) -> pa.Table:
-        keys, places, _ = block_grams(table.column("text"), order)
-        grams, contexts = (np.bincount(p.ravel(), minlength=len(keys)) for p in (places[:order], places[order:]))
-        ends = [0, *np.searchsorted(keys, starts), len(keys)]
-        asked = [(r, a, b) for r, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+        grams, text_ends = block_grams(table.column("text"), order)
+        keys, times = np.unique(grams, return_counts=True)
+        # The longest n-grams are no contexts, so it doesn't matter where they end.
+        ends = np.bincount(np.searchsorted(keys, grams[:-1, text_ends - 1].ravel()), minlength=len(keys))
+        bounds = [0, *np.searchsorted(keys, starts), len(keys)]
+        asked = [(r, slice(a, b)) for r, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
         block = table.column("block")[0].as_py()
         return pa.table({
-            "block": pa.array([block] * len(asked), pa.int64()), "range": pa.array([r for r, _, _ in asked], pa.int64()),
+            "block": pa.array([block] * len(asked), pa.int64()), "range": pa.array([r for r, _ in asked], pa.int64()),
             # Sorted hashes are sent as the steps between them.
-            "keys": pa.array([pack(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in asked], pa.binary()),
-            "grams": pa.array([pack(grams[a:b]) for _, a, b in asked], pa.binary()),
-            "contexts": pa.array([pack(contexts[a:b]) for _, a, b in asked], pa.binary())})
+            "keys": pa.array([pack(np.diff(keys[part], prepend=np.uint64(0))) for _, part in asked], pa.binary()),
+            "times": pa.array([pack(times[part]) for _, part in asked], pa.binary()),
+            "ends": pa.array([pack(ends[part]) for _, part in asked], pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
         keys = [np.cumsum(unpack(k.as_py()), dtype=np.uint64) for k in table.column("keys")]
-        ends = np.cumsum([len(k) for k in keys])[:-1]
-        _, places = np.unique(np.concatenate(keys), return_inverse=True)
+        bounds = np.cumsum([len(k) for k in keys])[:-1]
+        places, _ = pd.factorize(np.concatenate(keys))
         totals = {}
-        for name in ("grams", "contexts"):
+        for name in ("times", "ends"):
             counts = np.concatenate([unpack(c.as_py()) for c in table.column(name)])
-            totals[name] = [pack(t) for t in np.split(np.bincount(places, counts)[places], ends)]
-        return pa.table({"block": table.column("block"), "range": table.column("range"),
-                         **{name: pa.array(t, pa.binary()) for name, t in totals.items()}})
+            totals[name] = pa.array([pack(t) for t in np.split(np.bincount(places, counts)[places], bounds)], pa.binary())
+        return pa.table({"block": table.column("block"), "range": table.column("range"), **totals})
 
-    asked = blocks.groupBy("block").applyInArrow(ask, "block long, range long, keys binary, grams binary, contexts binary")
-    return asked.groupBy("range").applyInArrow(answer, "block long, range long, grams binary, contexts binary")
+    asked = blocks.groupBy("block").applyInArrow(ask, "block long, range long, keys binary, times binary, ends binary")
+    return asked.groupBy("range").applyInArrow(answer, "block long, range long, times binary, ends binary")
 
 
 def score_documents(docs: DataFrame, key: str, order: int = 3) -> DataFrame:
     """``key, n_words, log_score`` of every row: the mean log score of its words, NULL for texts without words.
 
-    A word is judged by the ``order - 1`` words before it.
+    A word is judged by the ``order - 1`` words before it, at least one.
     ``key`` is unique and not NULL.  Every n-gram of every text counts.  A
     word that occurs once in the corpus scores as a single occurrence does.
     """
@@ -111,13 +107,22 @@ def score_documents(docs: DataFrame, key: str, order: int = 3) -> DataFrame:
     blocks = docs.select(F.pmod(F.xxhash64(key), F.lit(parts)).alias("block"), F.col(key).alias("key"), "text")
 
     def score(table: pa.Table, counted: pa.Table) -> pa.Table:
-        _, places, lengths = block_grams(table.column("text"), order)
+        grams, text_ends = block_grams(table.column("text"), order)
+        places, keys = pd.factorize(grams.ravel())
+        # Answers come in the order of the sorted hashes.
+        rank = np.empty(len(keys), np.int64)
+        rank[np.argsort(keys)] = np.arange(len(keys))
+        places = rank[places].reshape(order, -1)
         counted = counted.sort_by("range")
-        grams, contexts = (np.concatenate([np.zeros(0), *[unpack(c.as_py()) for c in counted.column(name)]]) for name in ("grams", "contexts"))
-        logs = np.log(grams[places[0]] / max(words or 0, 1))
-        for longer, context in zip(places[1:order], places[order:]):
-            seen = grams[longer]
-            logs = np.where(seen >= MIN_COUNT, np.log(seen / contexts[context]), logs + np.log(DISCOUNT))
+        times, ends = (np.concatenate([unpack(c.as_py()) for c in counted.column(name)]).astype(float) for name in ("times", "ends"))
+        # Each text begins with what stands before it, which is a context but no word.
+        lengths = np.diff(text_ends, prepend=0) - 1
+        at = np.delete(np.arange(places.shape[1]), text_ends - lengths - 1)
+        logs = np.log(times[places[0, at]] / max(words or 0, 1))
+        for n in range(1, order):
+            seen, context = times[places[n, at]], places[n - 1, at - 1]
+            share = seen / (times[context] - ends[context])
+            logs = np.where(seen >= MIN_COUNT, np.log(share), logs + np.log(DISCOUNT))
         sums = np.bincount(np.repeat(np.arange(len(lengths)), lengths), logs, len(lengths))
         means = pa.array(sums / np.maximum(lengths, 1), mask=lengths == 0)
         return pa.table({"key": table.column("key"), "n_words": pa.array(lengths), "log_score": means})
