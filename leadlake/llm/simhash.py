@@ -1,18 +1,22 @@
 """Near-duplicate texts by SimHash, found through the Golay code.
 
 A fingerprint is cut into three segments.  If two fingerprints differ in at
-most three bits, some two of their segments differ in at most one bit each.
+most three bits, then either every segment differs in at most one bit, or one
+segment differs in two or three, and of the others one is equal and one
+differs in at most one bit.
 The binary Golay code puts every 23-bit word within three bits of exactly one
 codeword, so words one bit apart have a codeword in common: the nearest one of
-either is within four bits of the other.  The indices of these codewords, for
-two segments together, are the keys under which fingerprints meet.
+either is within four bits of the other.  Fingerprints meet under the indices
+of such codewords for all three segments, or under one whole segment and the
+index for another.  These keys have 33 bits or more, so that even among
+billions of fingerprints few meet by chance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +31,6 @@ MAX_BITS = 3
 SEED = 42
 # Bits of the three segments; the Golay code takes words of up to 23 bits.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
-PAIRS = ((0, 1), (0, 2), (1, 2))
 GENERATOR = 0b101011100011
 # Shingles hashed at once, so that memory doesn't grow with the text.
 CHUNK = 1 << 16
@@ -75,19 +78,32 @@ def golay_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def meeting_keys(prints: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
     """The keys of fingerprints on one side of the join, and the position of each key's fingerprint.
 
-    One side takes the nearest codeword of a pair's first segment and all
-    near codewords of its second, the other side the reverse.
+    Where one side takes only the nearest codeword of a segment, the other
+    takes all near ones.
     """
     nearest, error_of, more = golay_tables()
+    words = [((prints >> np.uint64(start)) & np.uint64((1 << bits) - 1)).astype(np.int64) for start, bits in SEGMENTS]
+
+    def codes(segment: int, all_near: bool) -> np.ndarray:
+        """A row of codeword indices per fingerprint, -1 where it has fewer."""
+        first = nearest[words[segment]][:, None].astype(np.int64)
+        if not all_near:
+            return first
+        steps = more[error_of[words[segment]]]
+        return np.hstack([first, np.where(steps > 0, first ^ steps, -1)])
+
+    # What a key begins with, and the 12-bit codeword indices that follow.
+    none = np.zeros((len(prints), 1), np.int64)
+    kinds = [(none, [codes(0, side == 0), codes(1, side == 1), codes(2, side == 1)])]
+    for number, (same, other) in enumerate(permutations(range(len(SEGMENTS)), 2), 1):
+        kinds.append((number << 24 | words[same][:, None], [codes(other, side == 1)]))
     keys, places = [], []
-    for number, pair in enumerate(PAIRS):
-        words = [(prints >> np.uint64(SEGMENTS[s][0])) & np.uint64((1 << SEGMENTS[s][1]) - 1) for s in pair]
-        one, many = words if side == 0 else words[::-1]
-        near = nearest[many][:, None] ^ np.hstack([np.zeros((len(prints), 1), np.uint16), more[error_of[many]]])
-        single = np.broadcast_to(nearest[one][:, None], near.shape)
-        first, second = (single, near) if side == 0 else (near, single)
-        wanted = np.hstack([np.ones((len(prints), 1), bool), more[error_of[many]] != 0])
-        keys.append((np.int64(number) << 24 | first.astype(np.int64) << 12 | second)[wanted])
+    for key, parts in kinds:
+        wanted = key >= 0
+        for part in parts:
+            key = (key[:, :, None] << 12 | part[:, None]).reshape(len(prints), -1)
+            wanted = (wanted[:, :, None] & (part >= 0)[:, None]).reshape(len(prints), -1)
+        keys.append(key[wanted])
         places.append(np.nonzero(wanted)[0])
     return np.concatenate(keys), np.concatenate(places)
 

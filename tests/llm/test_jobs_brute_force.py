@@ -8,13 +8,15 @@ import re
 import time
 import zlib
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from leadlake.llm import backoff, jobs, rows, sketches, stages
+from leadlake.llm import backoff, jobs, rows, simhash, sketches, stages
 from leadlake.llm.packing import best_fill
 from leadlake.llm.sharding import difference
 from leadlake.llm.suffixes import suffix_array
@@ -129,6 +131,16 @@ def test_near_duplicate_groups_are_what_links_connect(spark, corpus):
     assert rows_of(jobs.group_near_duplicates(spark, base)) == expected
 
 
+def test_prints_up_to_three_bits_apart_share_a_key():
+    """Each of the 43,744 ways in which up to three bits can differ, from a few random fingerprints."""
+    errors = np.array([sum(1 << b for b in bits) for n in range(1, 4) for bits in combinations(range(64), n)], np.uint64)
+    for bits in np.random.default_rng(4).integers(0, 1 << 64, 5, np.uint64):
+        for side in (0, 1):
+            own, _ = simhash.meeting_keys(np.array([bits]), side)
+            keys, places = simhash.meeting_keys(bits ^ errors, 1 - side)
+            assert len(np.unique(places[np.isin(keys, own)])) == len(errors) == 43_744
+
+
 def test_suffix_array_sorts_suffixes():
     rng = random.Random(3)
     for _ in range(500):
