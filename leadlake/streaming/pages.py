@@ -3,11 +3,12 @@
 Each micro-batch of pages is parsed once; the parsed pages (without their
 HTML) are stored under the batch id, because a search hit may be matched to
 a visited page that arrives in another batch.  Map, directory, snippet and
-profile rows come from the batch's own pages.  Page-visit rows can only be
-new for URLs that this batch touched -- through a new search hit or a new
-visit -- so only stored hits and visits of those URLs are matched again, and
-rows emitted before are not repeated.  Pages that fail to parse go to a side
-table and yield one ``error`` row.
+profile rows come from the batch's own pages.  Page-visit rows can only
+change for URLs that this batch touched -- through a new search hit or a new
+visit -- so only stored hits and visits of those URLs are matched again.  The
+batch stores all page-visit rows of these URLs, which replace those of earlier
+batches.  Pages that fail to parse go to a side table and yield one ``error``
+row.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ LEAD_SCHEMA = T.StructType([
 ])
 
 
+# Page-visit rows per batch that touched their URL; a URL without any has one row without a feed.
+VISIT_SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField("batch", T.LongType()), *LEAD_SCHEMA.fields])
+
+
 def _as_leads(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LEAD_SCHEMA.fields])
 
@@ -51,11 +56,19 @@ def page_leads(parsed: DataFrame, glyph_map: Column) -> DataFrame:
 
 
 def visit_leads(hits: DataFrame, sites: DataFrame) -> DataFrame:
-    """Page-visit lead rows: hits matched to the latest stored visit of their URL."""
+    """Page-visit lead rows with their ``url``: hits matched to the latest stored visit of it."""
     deep = S.deep_leads(hits, PG.page_contacts(sites))
-    return _as_leads(deep.select(
-        F.lit("search").alias("feed"), "page_id", (F.col("hit_index") * 100 + F.col("lead_index")).alias("position"),
-        "business_name", "phone", "email"))
+    return deep.select(
+        F.col("website").alias("url"), F.lit("search").alias("feed"), "page_id",
+        (F.col("hit_index") * 100 + F.col("lead_index")).cast("int").alias("position"), "business_name", "phone", "email")
+
+
+def stored_leads(spark: SparkSession, out: str) -> DataFrame:
+    """All lead rows under ``out``: page-visit rows are those of the last batch that touched their URL."""
+    visits = read_batches(spark, f"{out}/visits", VISIT_SCHEMA)
+    last = visits.groupBy("url").agg(F.max("batch").alias("batch"))
+    current = visits.where(F.col("feed").isNotNull()).join(last, ["url", "batch"], "left_semi")
+    return read_batches(spark, f"{out}/leads", LEAD_SCHEMA).unionByName(_as_leads(current))
 
 
 def touched_urls(batch: DataFrame) -> DataFrame:
@@ -76,17 +89,14 @@ def stream_page_leads(pages: DataFrame, glyph_map: Column, out: str) -> DataFram
             return
         mine = spark.read.parquet(write_batch(batch, parsed_root, batch_id))
         everything = read_batches(spark, parsed_root, parsed_schema)
-        own = page_leads(mine, glyph_map)
         urls = touched_urls(mine)
         hits = PG.extract_hits(everything.where(F.col("kind") == "serp")).join(urls, "url", "left_semi")
         sites = everything.where(F.col("kind") == "site").join(urls, "url", "left_semi")
-        before = read_batches(spark, leads_root, LEAD_SCHEMA)
-        keys = ["feed", "page_id", "position"]
-        new_visits = visit_leads(hits, sites).join(own.select(keys), keys, "left_anti") \
-            .join(before.select(keys), keys, "left_anti")
+        visits = urls.withColumn("batch", F.lit(batch_id).cast("long")).join(visit_leads(hits, sites), "url", "left")
+        write_batch(visits, f"{out}/visits", batch_id)
         write_batch(mine.where(F.col("parse_error").isNotNull()).select("page_id", "kind", "url", "parse_error"),
                     errors_root, batch_id)
-        write_batch(own.unionByName(new_visits), leads_root, batch_id)
+        write_batch(page_leads(mine, glyph_map), leads_root, batch_id)
 
     run_available(parsed_stream, handle, f"{out}/checkpoint")
-    return read_batches(spark, leads_root, LEAD_SCHEMA)
+    return stored_leads(spark, out)

@@ -1,6 +1,8 @@
-"""Streaming page extraction against a full recompute after every micro-batch."""
+"""Streaming page extraction against one batch over all pages."""
 
 import os
+from collections import Counter
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,10 +10,8 @@ from pyspark.sql import functions as F
 
 from leadlake.operators import pages as PG
 from leadlake.plans.pages import glyph_map
-from leadlake.streaming.jobs import file_stream, read_batches
-from leadlake.streaming.pages import LEAD_SCHEMA, page_leads, stream_page_leads, visit_leads
-
-KEYS = ["feed", "page_id", "position"]
+from leadlake.streaming.jobs import file_stream
+from leadlake.streaming.pages import page_leads, stream_page_leads, visit_leads
 
 
 def split_pages(src, folder, parts):
@@ -25,33 +25,36 @@ def split_pages(src, folder, parts):
         pq.write_table(table.take(pa.array(idx)), os.path.join(folder, f"part-{k:02d}.parquet"))
 
 
-def test_incremental_visits_equal_full_recompute(spark, data_dir, scratch):
+def test_streamed_leads_equal_one_batch_over_all_pages(spark, data_dir, scratch):
     base = os.path.join(data_dir, "sf0.01")
     landing = os.path.join(scratch, "landing")
     split_pages(os.path.join(base, "web_pages.parquet"), landing, 4)
-    schema = spark.read.parquet(os.path.join(base, "web_pages.parquet")).schema
+    pages = spark.read.parquet(os.path.join(base, "web_pages.parquet"))
     glyphs = glyph_map(spark, base)
+    got = stream_page_leads(file_stream(spark, landing, "*.parquet", pages.schema, files_per_batch=1), glyphs,
+                            os.path.join(scratch, "out"))
+
+    parsed = PG.parse_with_flags(pages)
+    visits = visit_leads(PG.extract_hits(parsed), parsed.where(F.col("kind") == "site")).drop("url")
+    assert visits.count() > 0
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, page_leads(parsed, glyphs).unionByName(visits).collect()))
 
-    out = os.path.join(scratch, "out")
-    stream_page_leads(file_stream(spark, landing, "*.parquet", schema, files_per_batch=1), glyphs, out)
-    got = {(r["feed"], r["page_id"], r["position"]): tuple(r)
-           for r in read_batches(spark, f"{out}/leads", LEAD_SCHEMA).collect()}
-
-    # The same batches, recomputing every page-visit row over all pages seen so far.
-    expected = {}
-    visit_keys = set()
-    files = sorted(os.listdir(landing))
-    for k in range(len(files)):
-        seen = PG.parse_with_flags(spark.read.schema(schema).parquet(*[os.path.join(landing, f)
-                                                                        for f in files[:k + 1]]))
-        mine = PG.parse_with_flags(spark.read.schema(schema).parquet(os.path.join(landing, files[k])))
-        own = page_leads(mine, glyphs)
-        visits = visit_leads(PG.extract_hits(seen), seen.where(F.col("kind") == "site"))
-        for r in own.collect():
-            expected.setdefault((r["feed"], r["page_id"], r["position"]), tuple(r))
-        for r in visits.collect():
-            visit_keys.add((r["feed"], r["page_id"], r["position"]))
-            expected.setdefault((r["feed"], r["page_id"], r["position"]), tuple(r))
-
-    assert visit_keys and visit_keys <= set(got)
-    assert got == expected
+
+def test_a_newer_visit_replaces_the_contacts_of_the_older(spark, data_dir, scratch):
+    """Made-up pages: one search hit, then three visits of its page, the last of which shows no email."""
+    base = os.path.join(data_dir, "sf0.01")
+    schema = spark.read.parquet(os.path.join(base, "web_pages.parquet")).schema
+    url, landing, out = "https://shop.example/contact", os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    hit = f'<div class="hit"><a href="{url}"><h3>Shop</h3></a><div class="snip">Open daily</div></div>'
+    site = "<html><body>{}</body></html>"
+    steps = [
+        (dict(kind="serp", url="https://search.example/?q=shop", html=hit, query="shop", query_family="business"), []),
+        (dict(kind="site", url=url, html=site.format("old@shop.example and more@shop.example")), ["old@shop.example", "more@shop.example"]),
+        (dict(kind="site", url=url, html=site.format("new@shop.example")), ["new@shop.example"]),
+        (dict(kind="site", url=url, html=site.format("closed")), []),
+    ]
+    for n, (page, emails) in enumerate(steps):
+        row = dict.fromkeys(schema.names) | page | {"page_id": n, "captured_at": datetime(2026, 3, 1 + n), "city": "Pune"}
+        spark.createDataFrame([tuple(row[c] for c in schema.names)], schema).coalesce(1).write.mode("append").parquet(landing)
+        leads = stream_page_leads(file_stream(spark, landing, "*.parquet", schema), glyph_map(spark, base), out)
+        assert sorted(r.email for r in leads.collect()) == sorted(emails)
