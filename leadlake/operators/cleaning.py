@@ -24,7 +24,7 @@ import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlake.functions.emails import validate_email
@@ -103,8 +103,13 @@ def dedup_phone(df: DataFrame) -> DataFrame:
 
 
 def dedup_email(df: DataFrame) -> DataFrame:
-    """Second pass, on the first pass's survivors: the first row per email."""
-    return keep_first(df, ["email"], email_pass_order())
+    """Second pass, on the first pass's survivors: the first row per email.
+
+    Most rows have no email, as only search results show one.  They all
+    survive, so they pass by without being shuffled or sorted.
+    """
+    emailed = keep_first(df.where(F.col("email").isNotNull()), ["email"], email_pass_order())
+    return emailed.unionByName(df.where(F.col("email").isNull()))
 
 
 def dedup_name_city(df: DataFrame) -> DataFrame:
@@ -168,10 +173,9 @@ def cascade_passes(raw: DataFrame, rules: list[DialRule], carry: tuple[str, ...]
 
 
 def with_all_columns(survivors: DataFrame, raw: DataFrame, run_date: str) -> DataFrame:
-    """Survivors (cascade columns only) joined back to the rest of their raw
-    columns on the unique ``(feed, row_id)`` key, so the join cannot skew, and
-    stamped."""
-    others = [c for c in raw.columns if c not in CASCADE_COLUMNS]
+    """Survivors joined back to the raw columns they lack on the unique
+    ``(feed, row_id)`` key, so the join cannot skew, and stamped."""
+    others = [c for c in raw.columns if c not in survivors.columns]
     rest = raw.select("feed", "row_id", *[blank_to_null(c).alias(c) if c in RAW_COLUMNS else F.col(c)
                                           for c in others])
     return finalize_leads(survivors.join(rest, ["feed", "row_id"]), run_date)
@@ -240,13 +244,15 @@ def cleaning_funnel(raw: DataFrame, rules: list[DialRule], default_region: str =
     later = (stage(passes.after_phone, "after_phone").unionByName(stage(passes.after_email, "after_email"))
              .unionByName(stage(passes.after_name, "after_name")))
     stages = first.unionByName(later)
-    previous = {"contact": "raw", "after_phone": "contact", "after_email": "after_phone", "after_name": "after_email"}
-    prev_rows = stages.select(F.col("stage").alias("_ps"), F.col("rows").alias("_prev"))
-    link = F.create_map(*[x for k, v in previous.items() for x in (F.lit(k), F.lit(v))])
-    with_prev = stages.withColumn("_ps", F.try_element_at(link, F.col("stage"))).join(prev_rows, "_ps", "left")
-    return with_prev.select(
+    # A window over the seven stages, not over their rows.
+    position = F.array_position(F.array(*[F.lit(s) for s in FUNNEL_STAGES]), F.col("stage"))
+    in_order = Window.orderBy(position)
+    contact = FUNNEL_STAGES.index("contact")
+    before = F.when(F.col("stage") == "contact", F.lag("rows", contact).over(in_order)) \
+        .when(position > contact + 1, F.lag("rows").over(in_order))
+    return stages.select(
         "stage", F.col("rows").cast("long").alias("rows"),
-        F.coalesce(F.col("_prev") - F.col("rows"), F.lit(0)).cast("long").alias("removed"),
+        F.coalesce(before - F.col("rows"), F.lit(0)).cast("long").alias("removed"),
         F.col("map_rows").cast("long").alias("map_rows"), F.col("search_rows").cast("long").alias("search_rows"),
         F.col("directory_rows").cast("long").alias("directory_rows"),
     )

@@ -11,7 +11,7 @@ from leadlake.operators import master as M
 from leadlake.operators import outreach as O
 from leadlake.operators import cleaning as C
 from leadlake.plans.cleaning import CLEAN_LEADS_SQL, survivors
-from leadlake.plans.inputs import DEFAULT_RUN_DATE, master, master_for, plan_rules
+from leadlake.plans.inputs import DEFAULT_RUN_DATE, master, master_for, plan_rules, raw_leads
 from leadlake.session import work_dir
 from leadlake.sources import master_log, sinks
 from leadlake.sources.tables import table
@@ -24,10 +24,15 @@ def read_leads(spark: SparkSession, base: str, status: str | None = "New") -> Da
 
 def new_leads(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Clean leads whose phone and email are both unknown to the master."""
-    fresh = M.new_leads(survivors(spark, base, run_date, carry=None), master(spark, base))
+    fresh = M.new_leads(survivors(spark, base, run_date), master(spark, base))
     return fresh.select("feed", "row_id", "phone", "email")
 
 
+def comparable_leads(spark: SparkSession, base: str, raw: DataFrame) -> DataFrame:
+    """Cleaning survivors with only what the comparison with the master needs; new ones get their other columns later."""
+    return C.dedup_cascade(C.reachable_keys(raw, plan_rules(spark, base), ("website", "google_maps_url")))
+
+
 def numbered_new_leads(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE,
                        old: DataFrame | None = None, continued: bool = False) -> DataFrame:
     """New leads numbered after the largest sequence number of ``old`` (the stored master), in cascade order.
@@ -36,8 +41,9 @@ def numbered_new_leads(spark: SparkSession, base: str, run_date: str = DEFAULT_R
     email, by name and place, so they aren't added again.
     """
     old = master(spark, base) if old is None else old
-    fresh = M.new_leads(survivors(spark, base, run_date, carry=None), old, use_fallback_key=continued)
-    return M.number_new_leads(fresh, old, C.output_order())
+    raw = raw_leads(spark, base)
+    fresh = M.new_leads(comparable_leads(spark, base, raw), old, use_fallback_key=continued)
+    return M.number_new_leads(C.with_all_columns(fresh, raw, run_date), old, C.output_order())
 
 
 def sync_master(spark: SparkSession, base: str, run_id: str = "run0001", run_date: str = DEFAULT_RUN_DATE,
@@ -50,9 +56,11 @@ def sync_master(spark: SparkSession, base: str, run_id: str = "run0001", run_dat
     # New leads are numbered straight in the cascade's final order, which is
     # the clean snapshot's lead_rank order; the survivors are kept while the
     # job runs because the report counts them too.
-    clean = survivors(spark, base, run_date, carry=None).persist(StorageLevel.MEMORY_AND_DISK)
+    raw = raw_leads(spark, base)
+    clean = comparable_leads(spark, base, raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        numbered = M.number_new_leads(M.new_leads(clean, old, use_fallback_key=parent is not None), old, C.output_order())
+        fresh = C.with_all_columns(M.new_leads(clean, old, use_fallback_key=parent is not None), raw, run_date)
+        numbered = M.number_new_leads(fresh, old, C.output_order())
         added = M.sync_rows(numbered)
         master_log.append(old, added, f"{out}/master", run_id, parent)
         sinks.write_version(M.sync_report(old, clean, added), f"{out}/report", run_id)
@@ -64,7 +72,7 @@ def sync_master(spark: SparkSession, base: str, run_id: str = "run0001", run_dat
 def sync_report(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Leads already held, added, skipped and the new total for one sync."""
     old = master(spark, base)
-    clean = survivors(spark, base, run_date, carry=None)
+    clean = survivors(spark, base, run_date)
     return M.sync_report(old, clean, M.new_leads(clean, old))
 
 
