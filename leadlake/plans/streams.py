@@ -20,13 +20,18 @@ from leadlake.streaming import jobs as J
 from leadlake.streaming.pages import stream_page_leads as _stream_page_leads
 
 
-def table_stream(spark: SparkSession, base: str, name: str, files_per_batch: int | None = 1) -> DataFrame:
-    """A stored table read as a stream of its files, ``files_per_batch`` files per micro-batch."""
+# Every micro-batch has costs of its own, such as a whole new version of the
+# master.  So its files are limited by size: many small files make one batch.
+BATCH_BYTES = 256 << 20
+
+
+def table_stream(spark: SparkSession, base: str, name: str, bytes_per_batch: int | None = BATCH_BYTES) -> DataFrame:
+    """A stored table read as a stream of its files, about ``bytes_per_batch`` of them per micro-batch."""
     schema = table(spark, base, name).schema
     path = table_path(base, name)
     # Large tables are folders of files, small ones a single file.
     folder, pattern = (path, "*") if is_folder(spark, path) else (base, f"{name}.parquet")
-    return J.file_stream(spark, folder, pattern, schema, files_per_batch)
+    return J.file_stream(spark, folder, pattern, schema, bytes_per_batch=bytes_per_batch)
 
 
 def stream_first_seen(spark: SparkSession, base: str, delay: str = "24 hours", out: str | None = None) -> DataFrame:
@@ -40,7 +45,7 @@ def stream_ingest(spark: SparkSession, base: str, run_date: str = DEFAULT_RUN_DA
     out = out or work_dir(spark, "stream-ingest")
     # All files that have landed go into one micro-batch, so a first run
     # appends exactly what one sync over all feed rows would.
-    streams = {layout.feed: table_stream(spark, base, layout.table, files_per_batch=None) for layout in FEEDS}
+    streams = {layout.feed: table_stream(spark, base, layout.table, bytes_per_batch=None) for layout in FEEDS}
     added = J.stream_ingest(streams, master(spark, base), plan_rules(spark, base), out, run_date)
     return added.select("feed", "row_id", "master_seq", "business_name", "city", "phone", "email")
 

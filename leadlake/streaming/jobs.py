@@ -25,11 +25,13 @@ from leadlake.sources.tables import FEEDS, RAW_COLUMNS
 
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
-                files_per_batch: int | None = None) -> DataFrame:
-    """Files matching ``pattern`` in ``folder`` as a stream, optionally a few files per micro-batch."""
+                files_per_batch: int | None = None, bytes_per_batch: int | None = None) -> DataFrame:
+    """Files matching ``pattern`` in ``folder`` as a stream, optionally a few files or so many bytes of them per micro-batch."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(folder)
 
 
@@ -91,7 +93,8 @@ def stream_first_seen(listings: DataFrame, out: str, delay: str = "24 hours") ->
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_done(spark, sink, batch_id):
             return
-        seen = read_batches(spark, sink, schema)
+        # Keys seen before grow with the stream, so they are never broadcast through the driver.
+        seen = read_batches(spark, sink, schema).hint("merge")
         fresh = batch.select("city", "search_keyword", "name_key").dropDuplicates()
         write_batch(fresh.join(seen, fresh.columns, "left_anti"), sink, batch_id)
 
