@@ -11,6 +11,7 @@ from leadlake.sources.tables import table
 # The streamed table of each job, the other table it reads, and the folder that gets an entry per micro-batch.
 JOBS = {
     "stream_first_seen": ("map_listings", "city_targets", "first_seen"),
+    "stream_status_merge": ("outreach_marks", "master_leads", "master"),
 }
 
 
