@@ -1,7 +1,8 @@
 """One record per business from rows that share a phone or an email, also through other rows.
 
-Contacts are the nodes of a graph and rows with both contacts its links.  A
-call-centre number on a tenth of all rows is one node with one link per
+Rows with the same phone and email are one node of a graph, known by a number.
+Each is linked to the first node with its phone and to the first with its
+email, so a call-centre number on a tenth of all rows gives one link per
 different email, however many rows carry it.
 """
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.functions.text import is_blank
-from leadlake.operators.components import connected_components
+from leadlake.operators.components import connected_components, with_lowest
 
 # Columns of which a business gets the first value that isn't blank.
 FIRST_VALUES = ("business_name", "city", "category", "website", "address")
@@ -38,12 +39,11 @@ def merge_businesses(rows: DataFrame) -> DataFrame:
     records = rows.select("phone", "email", place.alias("first"), F.lit(1).alias("rows"), *[first(c) for c in FIRST_VALUES])
     alone = records.where("phone IS NULL AND email IS NULL") \
         .select("first", "rows", *FIRST_VALUES, *[F.array().cast("array<string>").alias(c) for c in ("phones", "emails")])
-    # Rows with the same contacts are combined before anything is joined.
-    pairs = _combined(records.where("phone IS NOT NULL OR email IS NOT NULL"), "phone", "email").drop("phones", "emails").checkpoint()
-    phone, email = F.concat(F.lit("phone "), "phone"), F.concat(F.lit("email "), "email")
-    links = pairs.where("phone IS NOT NULL AND email IS NOT NULL").select(phone.alias("a"), email.alias("b"))
-    # Emails are shared by fewer rows than phones, so they make the better join key.
-    named = pairs.withColumn("node", F.coalesce(email, phone)).join(connected_components(links, "a", "b"), "node", "left") \
+    # Rows with the same contacts are combined before anything is joined; the checkpoint keeps their numbers the same.
+    pairs = _combined(records.where("phone IS NOT NULL OR email IS NOT NULL"), "phone", "email").drop("phones", "emails").checkpoint() \
+        .withColumn("node", F.monotonically_increasing_id())
+    links = [with_lowest(pairs.select("node", c), c, "node", "other").select("node", "other") for c in ("phone", "email")]
+    named = pairs.join(connected_components(links[0].union(links[1]), "node", "other"), "node", "left") \
         .withColumn("root", F.coalesce("root", "node"))
     merged = _combined(named, "root").select(*alone.columns)
     return merged.unionByName(alone).select(

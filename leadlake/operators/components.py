@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A node with very many links is spread over so many tasks.
-SPREAD = 16
+# A key with more rows than this is looked up in a broadcast table, so that its
+# rows stay where they are instead of meeting in one task.
+HUB_ROWS = 1000
+
+
+def with_lowest(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Add ``name``, the smallest ``value`` among the rows with the same ``key``; rows without a key are dropped."""
+    lowest = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(value).alias(name), F.count(F.lit(1)).alias("_rows"))
+    hubs = F.broadcast(lowest.where(F.col("_rows") > HUB_ROWS).drop("_rows"))
+    others = lowest.where(F.col("_rows") <= HUB_ROWS).drop("_rows")
+    return rows.join(hubs, key).unionByName(rows.join(hubs, key, "left_anti").join(others, key))
 
 
 def _with_lowest(edges: DataFrame) -> DataFrame:
     """Add ``low``, the smallest neighbour of ``u`` or ``u`` itself, to edges ``u, v``."""
-    low = edges.groupBy("u").agg(F.min("v").alias("low")) \
-        .select("u", F.least("u", "low").alias("low"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("s"))
-    return edges.withColumn("s", F.pmod(F.xxhash64("v"), F.lit(SPREAD)).cast("int")).join(low, ["u", "s"]).drop("s")
+    return with_lowest(edges, "u", "v", "low").withColumn("low", F.least("u", "low"))
 
 
 def _edges(df: DataFrame, u: Column, v: Column) -> DataFrame:

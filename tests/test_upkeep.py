@@ -13,6 +13,7 @@ from leadlake.functions.phones import normalize_phone
 from leadlake.functions.web import is_real_website, resolve_website
 from leadlake.operators.businesses import FIRST_VALUES
 from leadlake.operators.businesses import merge_businesses as merge
+from leadlake.operators.components import HUB_ROWS, with_lowest
 from leadlake.operators.ordering import value_before
 from leadlake.plans import cleaning, outreach, pages, upkeep
 from leadlake.plans.inputs import plan_rules, raw_leads
@@ -225,3 +226,11 @@ def test_outreach_gaps(spark, base):
     expected = {(*k, "handover", tuple(sorted(ids)), open_leads[k[1]]) for k, ids in drafts.items() if k not in handed}
     expected |= {(*k, "mark", tuple(sorted(drafts.get(k, ()))), open_leads[k[1]]) for k in handed if open_leads[k[1]]}
     assert as_set(upkeep.reconcile_outreach(spark, base)) == expected and expected
+
+
+def test_lowest_value_of_frequent_and_rare_keys(spark):
+    """A key with very many rows gets the same answer as a rare one, and no row is copied to find it."""
+    n = 2 * HUB_ROWS
+    rows = spark.range(n).selectExpr("'often' AS k", "id + 5 AS v").union(spark.sql("SELECT * FROM VALUES ('once', 7L), ('twice', 9L), ('twice', 8L), (NULL, 1L)"))
+    got = with_lowest(rows, "k", "v", "low").groupBy("k", "low").count().collect()
+    assert sorted(map(tuple, got)) == [("often", 5, n), ("once", 7, 1), ("twice", 8, 2)]
