@@ -12,6 +12,7 @@ from leadlake.sources.tables import table
 JOBS = {
     "stream_first_seen": ("map_listings", "city_targets", "first_seen"),
     "stream_status_merge": ("outreach_marks", "master_leads", "master"),
+    "stream_coverage": ("task_ledger", "city_targets", "keys"),
     "stream_page_leads": ("web_pages", "phone_glyphs", "leads"),
 }
 
