@@ -9,6 +9,10 @@ finished step, and a finished run that is repeated changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,24 +58,50 @@ def extend_feed(spark: SparkSession, base: str, parsed: DataFrame, layout: FeedL
     return sequence_rows(rows, [F.col(c) for c in ("captured_at", *ORIGIN)], "row_id", start=start).drop("captured_at")
 
 
-def extended_feeds(spark: SparkSession, base: str, out: str, run_id: str) -> DataFrame:
-    """All stored feed rows and everything that the runs under ``out`` up to ``run_id`` have collected, with ``ORIGIN``."""
-    origin = {c: F.lit(None).cast(t) for c, t in zip(ORIGIN, ("long", "int", "int"))}
-    parts = [raw_leads(spark, base).withColumns(origin)]
+def collected_feeds(spark: SparkSession, out: str, run_id: str) -> DataFrame:
+    """All feed rows that the runs under ``out`` up to ``run_id`` have collected, with ``ORIGIN``."""
+    parts = []
     for layout in FEEDS:
         runs = sinks.finished_versions(spark, f"{out}/{layout.feed}_feed")
         parts.append(tag_feed(spark.read.parquet(*[path for run, path in runs if run <= run_id]), layout))
     return union_feeds(*parts).select("feed", F.col("feed_rank").cast("int").alias("feed_rank"), "row_id", *RAW_COLUMNS, *ORIGIN)
 
 
+@dataclass(frozen=True)
+class StoredFeeds:
+    """Rows of the stored feeds, and the cleaning keys of those that can be reached."""
+
+    rows: DataFrame
+    keys: DataFrame
+
+
+def stored_feeds(spark: SparkSession, base: str) -> StoredFeeds:
+    rows = raw_leads(spark, base)
+    return StoredFeeds(rows, C.reachable_keys(rows, plan_rules(spark, base)))
+
+
+def lasting_feeds(spark: SparkSession, base: str) -> StoredFeeds:
+    """The stored feeds for several cleanings, each with more collected rows than the one before.
+
+    A row that another one with its phone precedes is dropped by all of them.
+    So it is left out here, and contacts are normalized only once.
+    """
+    feeds, path = stored_feeds(spark, base), work_dir(spark, "lasting-feeds")
+    C.dedup_phone(feeds.keys).write.parquet(f"{path}/keys")
+    keys = spark.read.parquet(f"{path}/keys")
+    feeds.rows.join(keys.select("feed", "row_id"), ["feed", "row_id"], "left_semi").write.parquet(f"{path}/rows")
+    return StoredFeeds(spark.read.parquet(f"{path}/rows"), keys)
+
+
 def refresh(spark: SparkSession, base: str, pages: DataFrame, run_id: str, out: str, run_date: str = DEFAULT_RUN_DATE,
-            known_by_name: bool | None = None) -> DataFrame:
+            known_by_name: bool | None = None, stored: Callable[[], StoredFeeds] | None = None) -> DataFrame:
     """Collect leads from ``pages``, add them to the feeds, clean the feeds and add unseen leads to the newest master.
 
     Returns the added leads.  Runs under one ``out`` have ids that sort in the
     order in which they run.  A lead without phone and email is compared by
     name and place where ``known_by_name`` says so, by default on masters
-    that earlier runs have continued.
+    that earlier runs have continued.  Several runs can share what ``stored``
+    gives for the stored feeds.
     """
     done = sinks.finished_version(spark, f"{out}/report", run_id)
     if done:
@@ -84,12 +114,15 @@ def refresh(spark: SparkSession, base: str, pages: DataFrame, run_id: str, out:
         P.current_ledger(spark, base, out).unionByName(P.finished_tasks(parsed))))
 
     def add() -> DataFrame:
-        raw = extended_feeds(spark, base, out, run_id)
-        leads = C.clean_leads(raw.drop(*ORIGIN), plan_rules(spark, base), run_date)
+        feeds = stored() if stored else stored_feeds(spark, base)
+        collected = collected_feeds(spark, out, run_id)
+        rows = collected.drop(*ORIGIN)
+        survivors = C.dedup_cascade(feeds.keys.unionByName(C.reachable_keys(rows, plan_rules(spark, base))))
+        leads = C.rank_leads(C.with_all_columns(survivors, feeds.rows.unionByName(rows), run_date))
         snapshot = sinks.write_clean(leads, f"{out}/snapshot")
         by_name = parent is not None if known_by_name is None else known_by_name
         fresh = M.number_new_leads(M.new_leads(snapshot, old, use_fallback_key=by_name), old)
-        origins = raw.where("page_id IS NOT NULL").select("feed", F.col("row_id").alias("feed_row_id"), *ORIGIN)
+        origins = collected.select("feed", F.col("row_id").alias("feed_row_id"), *ORIGIN)
         return fresh.withColumnRenamed("row_id", "feed_row_id").join(origins, ["feed", "feed_row_id"], "left") \
             .withColumn("row_id", F.when(F.col("page_id").isNull(), F.col("feed_row_id")))
 
@@ -123,9 +156,10 @@ def run_season(spark: SparkSession, base: str, out: str | None = None) -> DataFr
     out = out or work_dir(spark, "season")
     periods = range(1, len(PERIOD_ENDS) + 2)
     added, drafted = [], []
+    stored = cache(lambda: lasting_feeds(spark, base))
     for period in periods:
         pages = P.pages(spark, base).where(period_of(F.col("captured_at")) == period)
-        new = refresh(spark, base, pages, f"run{period:04d}", out, known_by_name=True)
+        new = refresh(spark, base, pages, f"run{period:04d}", out, known_by_name=True, stored=stored)
         added.append(new.select("master_seq", F.lit(period).alias("added")))
         drafts = outreach.run_cycle(spark, base, f"cyc{period:04d}", out)
         drafted.append(drafts.select("master_seq", F.lit(period).alias("drafted")))

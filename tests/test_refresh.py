@@ -5,8 +5,10 @@ import os
 import duckdb
 import pytest
 
+from leadlake.operators import cleaning as C
 from leadlake.plans import master, outreach, pages, refresh
 from leadlake.plans.cleaning import CLEAN_LEADS_SQL
+from leadlake.plans.inputs import DEFAULT_RUN_DATE, plan_rules, raw_leads
 from leadlake.plans.master import SYNC_MASTER_SQL
 from leadlake.sources import master_log, sinks
 from leadlake.sources.tables import FEEDS, table
@@ -162,3 +164,20 @@ def test_a_season_keeps_every_lead_and_mark(spark, base, scratch):
     for earlier, later in zip(history, history[1:]):
         assert earlier.read(spark).select("master_seq").exceptAll(later.read(spark).select("master_seq")).isEmpty()
     assert {r.master_seq: r for r in refresh.run_season(spark, base, out=scratch).collect()} == rows
+
+
+def test_a_season_normalizes_the_stored_feeds_once_and_cleans_them_whole(spark, base, scratch, monkeypatch):
+    normalized, reachable_keys = [], C.reachable_keys
+
+    def watched(raw, *args):
+        normalized.extend(os.path.basename(path) for path in raw.inputFiles())
+        return reachable_keys(raw, *args)
+
+    monkeypatch.setattr(C, "reachable_keys", watched)
+    refresh.run_season(spark, base, out=scratch)
+    assert all(normalized.count(f"{f.table}.parquet") == 1 for f in FEEDS)
+    # The last snapshot is that of one cleaning over all stored and collected rows.
+    collected = refresh.collected_feeds(spark, scratch, "run0004").drop(*refresh.ORIGIN)
+    rows = raw_leads(spark, base).unionByName(collected)
+    whole = C.clean_leads(rows, plan_rules(spark, base), DEFAULT_RUN_DATE)
+    assert sorted(map(repr, sinks.read_clean(spark, f"{scratch}/snapshot").collect())) == sorted(map(repr, whole.collect()))
